@@ -34,14 +34,16 @@ def with_previous(df: DataFrame, key: str = "id", seq: str = "seq",
 
 
 def jump_alerts(df: DataFrame, threshold: float = JUMP_THRESHOLD, mode: str = "alerts",
-                key: str = "id", seq: str = "seq", value: str = "temperature") -> DataFrame:
+                key: str = "id", seq: str = "seq", value: str = "temperature",
+                keep: list[str] | None = None) -> DataFrame:
     """``(seq, id, previous, current)`` when a reading differs from the key's previous
     reading by more than ``threshold`` (strictly).
 
     ``mode``: ``alerts`` compares a key's first reading with 0.0; ``padded`` emits every
     reading, with ``(0.0, 0.0)`` where there is no alert; ``skip_first`` lets the first
-    reading only seed the state.
+    reading only seed the state.  ``keep`` names further input columns to carry.
     """
+    keep = list(keep or [])
     rows = with_previous(df, key, seq, value)
     cur = F.col(value)
     if mode == "skip_first":
@@ -51,8 +53,8 @@ def jump_alerts(df: DataFrame, threshold: float = JUMP_THRESHOLD, mode: str = "a
     alert = F.abs(cur - prev) > threshold
     if mode == "padded":
         return rows.select(seq, key, F.when(alert, prev).otherwise(F.lit(0.0)).alias("previous"),
-                           F.when(alert, cur).otherwise(F.lit(0.0)).alias("current"))
-    return rows.where(alert).select(seq, key, prev.alias("previous"), cur.alias("current"))
+                           F.when(alert, cur).otherwise(F.lit(0.0)).alias("current"), *keep)
+    return rows.where(alert).select(seq, key, prev.alias("previous"), cur.alias("current"), *keep)
 
 
 def control_gate(readings: DataFrame, controls: DataFrame, key: str = "id", seq: str = "seq") -> DataFrame:

@@ -50,14 +50,19 @@ def split_lateral(df: DataFrame, column: str, separator: str, keep: list[str]) -
             .select(*keep, F.col("pos").cast("int").alias("pos"), "word", utf16_length("word").alias("length")))
 
 
+def non_empty_tokens(df: DataFrame, line: str = "line", separator: str = " ") -> int:
+    """Number of non-empty tokens over all lines: one scalar from a map-side sum."""
+    pieces = split_drop_trailing(F.col(line), separator)
+    total = df.select(F.sum(F.size(F.filter(pieces, lambda w: w != ""))).alias("n")).first()["n"]
+    return int(total or 0)
+
+
 def frequent_words(df: DataFrame, share: float = 0.001, line: str = "line", separator: str = " ") -> DataFrame:
     """Words holding at least ``share`` of all non-empty tokens, with their counts.
 
-    The per-word counts are exact (combined per partition before the shuffle); the
-    total is a one-row aggregate joined by broadcast, so no count returns to the driver.
+    The per-word counts are exact (combined per partition before the shuffle), which
+    is within any error bound; only the token total, one number, reaches the driver.
     """
+    n = non_empty_tokens(df, line, separator)
     counts = word_count(df, line, separator, drop_empty=True)
-    total = counts.agg(F.sum("cnt").alias("_n"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("cnt") >= F.col("_n") * share)
-            .select("word", F.col("cnt").alias("est_count")))
+    return counts.where(F.col("cnt") >= F.lit(share * n)).select("word", F.col("cnt").alias("est_count"))

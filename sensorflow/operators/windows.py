@@ -87,7 +87,8 @@ def hourly_stats(df: DataFrame) -> DataFrame:
                  F.min(temp).alias("min_temp"), F.max(temp).alias("max_temp"),
                  F.sum(temp.cast(SUM_TYPE)).alias("_sum"))
             .select("id", F.col("window.start").alias("hour_start"), "cnt", "n_temp", "min_temp",
-                    "max_temp", (F.col("_sum").cast("double") / F.col("n_temp")).alias("avg_temp")))
+                    "max_temp", F.when(F.col("n_temp") > 0, F.col("_sum").cast("double") / F.col("n_temp"))
+                    .alias("avg_temp")))
 
 
 def _distinct_times(df: DataFrame, key: str, ts: str, value: str | None) -> DataFrame:

@@ -16,12 +16,21 @@ CSV_READING_SCHEMA = T.StructType([
 ])
 
 
+LINE_SEP = "\n"
+
+
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of every text file under ``path``: ``file_name, line``."""
-    return (spark.read.text(path)
+    """One row per line of every text file under ``path``: ``file_name, line``.
+    Lines end at a line feed only, so a carriage return inside a line is kept."""
+    return (spark.read.option("lineSep", LINE_SEP).text(path)
             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
 
 
+def write_text_folder(lines: DataFrame, path: str, line: str = "line") -> None:
+    """Write the ``line`` column as plain text files, one line each, into ``path``."""
+    lines.select(line).write.mode("overwrite").option("lineSep", LINE_SEP).text(path)
+
+
 def stream_text_folder(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A replayable line stream: new files in ``path`` become new lines."""
     return (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(path)

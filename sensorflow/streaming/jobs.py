@@ -23,10 +23,17 @@ from sensorflow.streaming.sinks import (
 DEDUP_HORIZON = "1 hour"
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the parquet files of a stored table (a folder, or one file)."""
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1,
+                 file_pattern: str | None = None) -> DataFrame:
+    """Stream the parquet files of stored table ``name`` found in ``folder``.
+
+    New files that arrive in the folder are new input.  ``file_pattern`` (a glob on
+    file names, default ``<name>.parquet`` and ``<name>-*.parquet``) picks the table's
+    files when several tables share a folder.
+    """
+    pattern = file_pattern or f"{{{name}.parquet,{name}-*.parquet}}"
     return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+            .option("pathGlobFilter", pattern).parquet(folder))
 
 
 def distinct_messages(feed: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
@@ -66,6 +73,14 @@ def run_ingest(feed: DataFrame, typed: str, quarantine: str, checkpoint: str) ->
     run_to_end(start(distinct_messages(feed), ingest_handler(typed, quarantine), checkpoint))
 
 
+def typed_table(spark: SparkSession, typed: str) -> DataFrame:
+    """The loaded readings: one row per message.  A copy re-delivered after the
+    de-duplication horizon can land in two batches; it is the same message, so the
+    table keeps one row per ``(topic_partition, msg_offset)``."""
+    return (read_batches(spark, typed).drop(BATCH)
+            .dropDuplicates(["topic_partition", "msg_offset"]))
+
+
 # --- per-sensor count over the topic ------------------------------------------------
 
 def topic_counts_stream(feed: DataFrame) -> DataFrame:
