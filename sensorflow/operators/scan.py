@@ -32,7 +32,7 @@ BUCKET = "_bucket"
 # Target rows per bucket and the most buckets one scan will use.  The bucket table
 # that is prefix-scanned and joined back has at most max_buckets rows per key.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 16_384
+MAX_BUCKETS = 65_536
 
 _COMBINE = {"sum": "sum", "count": "sum", "max": "max", "min": "min"}
 
@@ -41,29 +41,48 @@ def _agg(kind: str, value: Column) -> Column:
     return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind](value)
 
 
-def add_buckets(df: DataFrame, order_key: Column | str, *, rows_per_bucket: int = ROWS_PER_BUCKET,
+ROWS_PER_BUCKET_CONF = "sensorflow.scan.rowsPerBucket"
+
+
+def add_buckets(df: DataFrame, order_key: Column | str, *, rows_per_bucket: int | None = None,
                 max_buckets: int = MAX_BUCKETS, bucket: str = BUCKET) -> DataFrame:
     """Add ``bucket``: an integer that never decreases as ``order_key`` grows, with about
-    ``rows_per_bucket`` rows per value.
+    ``rows_per_bucket`` rows per value (default: the session setting
+    ``sensorflow.scan.rowsPerBucket``, else 2 million).
 
     Runs two small jobs (a count and an approximate-quantile pass over the one order
     column); the cut points return to the driver and are bounded by ``max_buckets``.
     """
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
     key = F.col(order_key) if isinstance(order_key, str) else order_key
     keyed = df.withColumn("_order_key", key.cast("double"))
     n = keyed.count()
     nb = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
     if nb <= 1:
-        return keyed.drop("_order_key").withColumn(bucket, F.lit(0))
+        return _single_bucket(keyed.drop("_order_key"), bucket)
     probs = [i / nb for i in range(1, nb)]
     cuts = sorted(set(c for c in keyed.approxQuantile("_order_key", probs, 1.0 / (4 * nb))
                       if c is not None and math.isfinite(c)))
     if not cuts:
-        return keyed.drop("_order_key").withColumn(bucket, F.lit(0))
+        return _single_bucket(keyed.drop("_order_key"), bucket)
     splits = [float("-inf")] + cuts + [float("inf")]
     out = Bucketizer(splits=splits, inputCol="_order_key", outputCol=bucket,
                      handleInvalid="keep").transform(keyed)
-    return out.withColumn(bucket, F.col(bucket).cast("int")).drop("_order_key")
+    return out.withColumn(bucket, F.col(bucket).cast("int").alias(
+        bucket, metadata={BUCKETS_META: len(splits) - 1})).drop("_order_key")
+
+
+BUCKETS_META = "scan_buckets"
+
+
+def _single_bucket(df: DataFrame, bucket: str) -> DataFrame:
+    return df.withColumn(bucket, F.lit(0).alias(bucket, metadata={BUCKETS_META: 1}))
+
+
+def is_single_bucket(df: DataFrame, bucket: str = BUCKET) -> bool:
+    """True when every row is in bucket 0 (the input was small enough for one scan)."""
+    return df.schema[bucket].metadata.get(BUCKETS_META) == 1
 
 
 def lexicographic_key(major: str, minor: str, minor_max: int) -> Column:
@@ -86,6 +105,19 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
     """
     keys = list(keys)
     part = keys + [bucket]
+    if is_single_bucket(df, bucket):
+        # no earlier buckets: the scan is one window per key
+        local = Window.partitionBy(*part).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, -1 if exclusive else 0)
+        out = df
+        for name, (kind, value) in aggs.items():
+            loc = _agg(kind, value).over(local)
+            if kind == "count":
+                loc = F.coalesce(loc, F.lit(0))
+            elif kind == "sum" and sum_cast:
+                loc = loc.cast(sum_cast)
+            out = out.withColumn(name, loc)
+        return out
     partials = df.groupBy(*part).agg(
         *[_agg(kind, value).alias(f"_p_{name}") for name, (kind, value) in aggs.items()])
     prior = Window.orderBy(bucket) if not keys else Window.partitionBy(*keys).orderBy(bucket)
@@ -130,6 +162,11 @@ def previous_rows(df: DataFrame, *, keys: Sequence[str], order: Sequence[str],
     part = keys + [bucket]
     row = F.struct(*[F.col(c) for c in list(order) + list(values)])
     asc = Window.partitionBy(*part).orderBy(*order)
+    if is_single_bucket(df, bucket):
+        out = df
+        for i in range(1, k + 1):
+            out = out.withColumn(f"{prefix}{i}", F.lag(row, i).over(asc))
+        return out
     desc = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
     tail = (df.select(*part, row.alias("_row"), F.row_number().over(desc).alias("_rk"))
             .where(F.col("_rk") <= k))
