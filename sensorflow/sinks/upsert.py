@@ -43,20 +43,29 @@ def merge_sql(table: str, staging: str, key: str, value: str) -> str:
 
 def upsert_jdbc(winners: DataFrame, url: str, table: str, *, key: str = "sensor", value: str = "temp",
                 staging: str | None = None, properties: dict[str, str] | None = None) -> None:
-    """Apply one row per key to a JDBC table: write a staging table, then run one
-    ``MERGE`` in the database.  Re-running after a failure is harmless because the
-    staging table is overwritten and the merge sets values rather than adding them."""
+    """Apply one row per key to a JDBC table: the executors write a staging table in
+    bulk, then one ``MERGE`` statement runs in the database.  Re-running after a
+    failure is harmless: the staging table is overwritten and the merge sets values
+    rather than adding to them."""
     props = dict(properties or {})
     staging = staging or f"{table}_staging"
     (winners.select(F.col(key), F.col(value)).write.mode("overwrite")
      .jdbc(url, staging, properties=props))
-    spark = winners.sparkSession
-    # the statement runs once when the one-row probe query opens its connection
-    (spark.read.format("jdbc").option("url", url)
-     .option("query", f"SELECT COUNT(*) AS n FROM {staging}")
-     .option("sessionInitStatement", merge_sql(table, staging, key, value))
-     .options(**props).load().collect())
+    execute_jdbc(winners.sparkSession, url, merge_sql(table, staging, key, value), props)
 
 
-def key_value(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def execute_jdbc(spark, url: str, statement: str, properties: dict[str, str] | None = None) -> None:
+    """Run one statement on a JDBC connection opened by the driver."""
+    jvm = spark.sparkContext._jvm
+    info = jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        info.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, info)
+    try:
+        stmt = conn.createStatement()
+        try:
+            stmt.executeUpdate(statement)
+        finally:
+            stmt.close()
+    finally:
+        conn.close()
