@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+# Spark's CSV writer trims values by default; ids such as " sensor_5" must survive.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 class UpdatingResultError(ValueError):
     """Raised when an updating result is sent to an append-only sink."""
 
@@ -27,7 +31,7 @@ def write_csv(df: DataFrame, path: str, names: Sequence[str] | None = None, mode
     (the sink's schema binds by position, not by name)."""
     _refuse_changelog(df)
     out = df.toDF(*names) if names else df
-    out.write.mode(mode).option("header", "false").csv(path)
+    (out.write.mode(mode).option("header", "false").options(**KEEP_SPACES).csv(path))
 
 
 def stream_csv(df: DataFrame, path: str, checkpoint: str, names: Sequence[str] | None = None,
@@ -36,7 +40,8 @@ def stream_csv(df: DataFrame, path: str, checkpoint: str, names: Sequence[str] |
     aggregates without a watermark, i.e. results that would update earlier rows."""
     _refuse_changelog(df)
     out = df.toDF(*names) if names else df
-    writer = (out.writeStream.format("csv").option("header", "false").option("path", path)
+    writer = (out.writeStream.format("csv").option("header", "false").options(**KEEP_SPACES)
+              .option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
