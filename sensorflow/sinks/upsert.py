@@ -34,24 +34,36 @@ def merge_latest(stored: DataFrame, updates: DataFrame, *, stored_key: str = "se
                          F.when(F.col("_hit"), F.col("_v")).otherwise(F.col("_old")).alias(stored_value))
 
 
-def merge_sql(table: str, staging: str, key: str, value: str) -> str:
-    """A standard SQL ``MERGE`` applying ``staging`` to ``table``."""
-    return (f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
-            f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
-            f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})")
+def merge_sql(table: str, staging: str, key: str, value: str, quote: str = '"') -> str:
+    """A standard SQL ``MERGE`` applying ``staging`` to ``table``.
+
+    Spark creates the staging table with quoted column names, so they are referenced
+    quoted (``quote`` is the database's identifier quote); the target's columns are
+    used as the caller names them.
+    """
+    sk, sv = f"{quote}{key}{quote}", f"{quote}{value}{quote}"
+    return (f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{sk} "
+            f"WHEN MATCHED THEN UPDATE SET {value} = s.{sv} "
+            f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{sk}, s.{sv})")
 
 
 def upsert_jdbc(winners: DataFrame, url: str, table: str, *, key: str = "sensor", value: str = "temp",
-                staging: str | None = None, properties: dict[str, str] | None = None) -> None:
+                staging: str | None = None, properties: dict[str, str] | None = None,
+                quote: str = '"', key_type: str = "VARCHAR(255)") -> None:
     """Apply one row per key to a JDBC table: the executors write a staging table in
     bulk, then one ``MERGE`` statement runs in the database.  Re-running after a
     failure is harmless: the staging table is overwritten and the merge sets values
-    rather than adding to them."""
+    rather than adding to them.  The staging key column is created as ``key_type`` so
+    that it compares with the target's key (a text key would otherwise become a CLOB
+    or TEXT column on some databases).  Databases that compare text with trailing
+    spaces padded treat ``'a'`` and ``'a '`` as one key; use a binary key type there
+    when such keys must stay apart."""
     props = dict(properties or {})
     staging = staging or f"{table}_staging"
     (winners.select(F.col(key), F.col(value)).write.mode("overwrite")
+     .option("createTableColumnTypes", f"{key} {key_type}")
      .jdbc(url, staging, properties=props))
-    execute_jdbc(winners.sparkSession, url, merge_sql(table, staging, key, value), props)
+    execute_jdbc(winners.sparkSession, url, merge_sql(table, staging, key, value, quote), props)
 
 
 def execute_jdbc(spark, url: str, statement: str, properties: dict[str, str] | None = None) -> None:

@@ -96,7 +96,10 @@ def test_jdbc_upsert_on_embedded_derby(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "odd")
     stored = spark.read.parquet(f"{folder}/temperatures.parquet")
     stored.write.mode("append").jdbc(url, "temperatures")
-    readings = spark.read.parquet(f"{folder}/readings.parquet").where("temperature IS NOT NULL")
+    # Derby compares VARCHAR keys with trailing spaces padded, so 'a' and 'a ' would be
+    # one key there; such ids are left out of this round trip
+    readings = (spark.read.parquet(f"{folder}/readings.parquet")
+                .where("temperature IS NOT NULL AND id = rtrim(id)"))
     winners = latest_per_key(readings, "id", "temperature", ["seq"]).select(
         F.col("id").alias("sensor"), F.col("temperature").alias("temp"))
     upsert_jdbc(winners, url, "temperatures")
