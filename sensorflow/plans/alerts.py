@@ -146,3 +146,40 @@ tagged AS (
   WHERE timestamp IS NOT NULL AND abs(temperature - coalesce(prev, 0.0)) > 10)
 SELECT id, day, sum(rising)::BIGINT AS rising, sum(jumps)::BIGINT AS jumps FROM tagged GROUP BY id, day
 """
+
+
+# --- live forms on the wall clock -------------------------------------------------
+
+
+def wallclock_rising_alert(spark: SparkSession, folder: str, interval_ms: int = 10_000) -> DataFrame:
+    """The rising alert with timers on the wall clock, over the readings replayed as a
+    stream; the query keeps running one interval past the end of its input so that
+    pending timers fire.  Alert times are wall-clock times."""
+    from sensorflow.session import scratch_path
+    from sensorflow.streaming.jobs import stream_table
+    from sensorflow.streaming.sinks import batch_writer, read_batches
+    from sensorflow.streaming.wallclock import rising_alerts_live, run_live
+
+    run = scratch_path(spark, "wallclock_rising_alert")
+    alerts_stream = rising_alerts_live(stream_table(spark, folder, "readings"), interval_ms)
+    query = (alerts_stream.writeStream.foreachBatch(batch_writer(f"{run}/out")).outputMode("append")
+             .option("checkpointLocation", f"{run}/checkpoint").trigger(processingTime="1 second").start())
+    run_live(query, settle_s=interval_ms / 1000 + 3)
+    return read_batches(spark, f"{run}/out").select("id", "armed_at", "fired_at")
+
+
+def wallclock_control_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """The control gate with open periods on the wall clock from each control's arrival,
+    over readings and controls replayed as one stream."""
+    from sensorflow.session import scratch_path
+    from sensorflow.streaming.jobs import stream_table
+    from sensorflow.streaming.sinks import batch_writer, read_batches
+    from sensorflow.streaming.wallclock import control_gate_live, run_live
+
+    run = scratch_path(spark, "wallclock_control_gate")
+    passed = control_gate_live(stream_table(spark, folder, "readings"),
+                               stream_table(spark, folder, "gate_controls"))
+    query = (passed.writeStream.foreachBatch(batch_writer(f"{run}/out")).outputMode("append")
+             .option("checkpointLocation", f"{run}/checkpoint").trigger(processingTime="1 second").start())
+    run_live(query, settle_s=2)
+    return read_batches(spark, f"{run}/out").select("seq", "id", "timestamp", "temperature", "passed_at")

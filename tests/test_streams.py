@@ -104,3 +104,22 @@ def test_changelog_applied_in_order_gives_counts(spark, data_dir):
     counts = {r["id"]: r["cnt"] for r in rolling.count_per_key(df).collect()}
     assert net == counts
     assert changes.count() == 2 * df.count() - len(counts)
+
+
+def test_wallclock_gate_passes_only_gated_sensors(spark, data_dir):
+    from sensorflow.plans import alerts
+    folder = os.path.join(data_dir, "sf0.001")
+    passed = alerts.wallclock_control_gate(spark, folder)
+    controls = spark.read.parquet(f"{folder}/gate_controls.parquet").where("duration_ms > 0")
+    gated = {r["id"] for r in controls.select("id").distinct().collect()}
+    ids = {r["id"] for r in passed.select("id").distinct().collect()}
+    assert ids <= gated
+    assert passed.count() == passed.dropDuplicates(["seq"]).count()
+
+
+def test_wallclock_rising_alert_fires_after_interval(spark, data_dir):
+    from sensorflow.plans import alerts
+    got = alerts.wallclock_rising_alert(spark, os.path.join(data_dir, "sf0.001"), interval_ms=2000)
+    rows = got.collect()
+    assert rows
+    assert all((r["fired_at"] - r["armed_at"]).total_seconds() == 2 for r in rows)
