@@ -1,6 +1,7 @@
 """User-defined functions, registered under names that SQL can call.
 
-* ``hash_code(s, factor)``: scalar; a SQL function, so it stays inside generated code.
+* ``hash_code(s, factor)``: scalar; an Arrow-batched function that hashes each
+  distinct value of a batch once (ids repeat heavily).
 * ``split_words(s, sep)``: table function giving ``(pos, word, length)`` rows; a SQL
   table function over ``posexplode``, usable with ``LATERAL``.
 * ``max_temperature(t)``: aggregate; a grouped pandas function for SQL.  Its DataFrame
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +25,50 @@ from pyspark.sql import types as T
 from sensorflow.functions.strings import HASH_CODE_SQL, JVM_HASH_SQL, quote_regex
 
 
+def jvm_hash(s: str, factor: int = 1) -> int:
+    """The JVM string hash of ``s`` (31-fold over UTF-16 units, 32-bit) times ``factor``,
+    as a signed 32-bit int."""
+    h = 0
+    for unit in np.frombuffer(s.encode("utf-16-be"), dtype=">u2").tolist():
+        h = (31 * h + unit) & 0xFFFFFFFF
+    h = (h * factor) & 0xFFFFFFFF
+    return h - (1 << 32) if h >= (1 << 31) else h
+
+
+def _hash_codes(s: pd.Series, factor: pd.Series) -> pd.Series:
+    # keys repeat heavily (sensor ids), so each distinct (string, factor) of the Arrow
+    # batch is hashed once and the results are mapped back
+    pairs = pd.DataFrame({"s": s, "f": factor})
+    known = pairs.dropna().drop_duplicates()
+    codes = {(a, int(b)): jvm_hash(a, int(b)) for a, b in known.itertuples(index=False)}
+    out = [codes.get((a, int(b))) if a is not None and b == b else None
+           for a, b in pairs.itertuples(index=False)]
+    return pd.Series(out, dtype="Int32")
+
+
+hash_code_udf = F.pandas_udf(_hash_codes, T.IntegerType())
+hash_code_udf.__doc__ = "hash_code(s, factor): the JVM string hash of s times factor, as an int."
+
+
+def hash_code(c: Column | str, factor: int) -> Column:
+    """Column form of ``hash_code``: Arrow-batched, hashing each distinct value once."""
+    col = F.col(c) if isinstance(c, str) else c
+    return hash_code_udf(col, F.lit(factor))
+
+
 def register_hash_code(spark: SparkSession, name: str = "hash_code") -> str:
-    """Register ``name(s STRING, factor INT) -> INT``: the JVM string hash times factor."""
+    """Register ``name(s STRING, factor INT) -> INT``: the JVM string hash times factor.
+
+    The Arrow-batched function is registered; :func:`register_hash_code_sql` offers the
+    same function as a pure SQL body, which stays in the JVM but folds each string
+    with interpreted higher-order functions (several times slower on sensor ids).
+    """
+    spark.udf.register(name, hash_code_udf)
+    return name
+
+
+def register_hash_code_sql(spark: SparkSession, name: str = "hash_code_sql") -> str:
+    """Register the SQL-bodied form of the hash as ``name(s STRING, factor INT)``."""
     helper = f"{name}_jvm_hash"
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {helper}(s STRING) RETURNS BIGINT "
               f"RETURN {JVM_HASH_SQL}")

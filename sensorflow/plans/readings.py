@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorflow.functions.strings import java_string_hash
 from sensorflow.functions.udfs import (
-    max_of, register_hash_code, register_max_temperature, rich_map, user_aggregate,
+    hash_code, max_of, register_hash_code, register_max_temperature, rich_map, user_aggregate,
 )
 from sensorflow.operators import quality, routing
 from sensorflow.operators.text import split_lateral
@@ -173,7 +172,7 @@ def scalar_hash(spark: SparkSession, folder: str) -> DataFrame:
     32 bits.  Also registered for SQL as ``hash_code(s, factor)``."""
     register_hash_code(spark)
     df = readings(spark, folder)
-    return df.select("seq", "id", java_string_hash("id", HASH_FACTOR).alias("hash_code"))
+    return df.select("seq", "id", hash_code("id", HASH_FACTOR).alias("hash_code"))
 
 
 def scalar_hash_sql(spark: SparkSession, folder: str) -> DataFrame:

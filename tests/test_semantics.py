@@ -231,3 +231,16 @@ def test_word_count_counts_empty_tokens(spark):
     assert got == {"hello": 2, "xenia": 1, "loky": 1, "": 2, "a": 1}
     non_empty = {r["word"] for r in text.word_count(lines, drop_empty=True).collect()}
     assert "" not in non_empty
+
+
+def test_hash_function_forms_agree(spark):
+    from sensorflow.functions.udfs import hash_code, register_hash_code, register_hash_code_sql
+    words = ["sensor_1", "", "a\U0001F600", " SENSOR_5", None, "sensor_10"]
+    df = spark.createDataFrame([(w,) for w in words], "s STRING")
+    register_hash_code(spark)
+    register_hash_code_sql(spark)
+    df.createOrReplaceTempView("words")
+    rows = spark.sql("SELECT s, hash_code(s, 10) AS a, hash_code_sql(s, 10) AS b FROM words").collect()
+    assert all(r["a"] == r["b"] for r in rows)
+    col = df.select(hash_code("s", 10).alias("h"), java_string_hash("s", 10).alias("j")).collect()
+    assert all(r["h"] == r["j"] for r in col)
