@@ -41,16 +41,20 @@ class RisingAlertProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues):
         now = timerValues.getCurrentProcessingTimeInMs()
         last, due, armed = self.state.get() if self.state.exists() else (0.0, None, None)
+        before = due
         batch = pd.concat(list(rows)).sort_values("seq")
         for v in batch["temperature"].tolist():
             if v >= last:
                 if due is None:
                     due, armed = now + self.interval_ms, now
-                    self.handle.registerTimer(due)
-            elif due is not None:
-                self.handle.deleteTimer(due)
+            else:
                 due = armed = None
             last = v
+        # one timer change per sensor and micro-batch, not one per reading
+        if before is not None and before != due:
+            self.handle.deleteTimer(before)
+        if due is not None and due != before:
+            self.handle.registerTimer(due)
         self.state.update((float(last), due, armed))
         yield pd.DataFrame({"id": [], "armed_at": [], "fired_at": []}).astype(
             {"id": "object", "armed_at": "datetime64[ns]", "fired_at": "datetime64[ns]"})
@@ -125,20 +129,20 @@ def control_gate_live(readings: DataFrame, controls: DataFrame) -> DataFrame:
         ControlGateProcessor(), GATE_OUTPUT, "append", "ProcessingTime")
 
 
-def run_live(query, settle_s: float, timeout_s: float = 600) -> None:
+def run_live(query, settle_s: float, timeout_s: float = 600, stop_wait_s: float = 10) -> None:
     """Let a processing-time query consume its input, keep it running ``settle_s``
-    longer so that pending wall-clock timers fire, then stop it."""
+    longer so that pending wall-clock timers fire, then stop it (between triggers if
+    one ends within ``stop_wait_s``)."""
     deadline = time.time() + timeout_s
     try:
         while time.time() < deadline and query.isActive:
             progress = query.recentProgress
-            if progress and not query.status["isDataAvailable"] and progress[-1]["numInputRows"] == 0 \
-                    and any(p["numInputRows"] > 0 for p in progress):
+            if any(p["numInputRows"] > 0 for p in progress) and not query.status["isDataAvailable"]:
                 break
             time.sleep(0.5)
         time.sleep(settle_s)
-        # stop between triggers, so that no micro-batch is cut off half-way
-        while query.isActive and query.status["isTriggerActive"] and time.time() < deadline:
+        until = time.time() + stop_wait_s
+        while query.isActive and query.status["isTriggerActive"] and time.time() < until:
             time.sleep(0.05)
     finally:
         query.stop()
