@@ -28,14 +28,15 @@ def hourly_active(df: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = E
     """Per UTC hour, the approximate number of distinct sensors.
 
     A HyperLogLog sketch per hour is merged across tasks; hours whose estimate is small
-    are recounted exactly over only their rows (a semi-join with the small hours), so
-    small counts are exact and large ones stay within a few percent.
+    are recounted exactly over only their rows (a semi-join with the small hours, which
+    adaptive execution broadcasts when it is small), so small counts are exact and
+    large ones stay within a few percent.
     """
     rows = df.where(F.col("timestamp").isNotNull()).select(
         F.window(F.timestamp_seconds("timestamp"), "1 hour").start.alias("hour_start"), "id")
     est = rows.groupBy("hour_start").agg(F.approx_count_distinct("id", rsd).alias("_est"))
     small = est.where(F.col("_est") < exact_below).select("hour_start")
-    exact = (rows.join(F.broadcast(small), on="hour_start", how="left_semi")
+    exact = (rows.join(small, on="hour_start", how="left_semi")
              .groupBy("hour_start").agg(F.count_distinct("id").alias("_exact")))
     return (est.join(exact, on="hour_start", how="left")
             .select("hour_start", F.coalesce("_exact", "_est").cast("bigint").alias("active")))
