@@ -244,3 +244,14 @@ def test_hash_function_forms_agree(spark):
     assert all(r["a"] == r["b"] for r in rows)
     col = df.select(hash_code("s", 10).alias("h"), java_string_hash("s", 10).alias("j")).collect()
     assert all(r["h"] == r["j"] for r in col)
+
+
+def test_wall_clock_sliding_windows_hold_every_row_three_times(sample):
+    counts = windows.live_sliding_counts(sample, "15 minutes", "5 minutes")
+    assert counts.agg(F.sum("cnt")).first()[0] == 3 * sample.count()
+
+
+def test_console_label_is_first_column(sample):
+    from sensorflow.sinks.console import labelled
+    assert labelled(sample, "high").columns[0] == "label"
+    assert labelled(sample, None).columns == sample.columns

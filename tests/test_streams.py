@@ -177,3 +177,19 @@ def test_control_gate_stream_matches_batch(spark, data_dir, scratch):
     want = sorted(tuple(r) for r in control_gate(spark.read.parquet(f"{folder}/readings.parquet"),
                                                  spark.read.parquet(f"{folder}/gate_controls.parquet")).collect())
     assert got == want and len(got) > 0
+
+
+def test_changelog_stream_matches_batch(spark, data_dir, scratch, staged):
+    from sensorflow.streaming.sinks import batch_writer, run_to_end, start
+    from sensorflow.streaming.timers import count_changelog_stream
+    paths = staged("readings", parts=3)
+    source, out, ckpt = (os.path.join(scratch, d) for d in ("source", "out", "ckpt"))
+    for i, p in enumerate(paths):
+        os.utime(p, (1_000_000 + i, 1_000_000 + i))
+    arrive(paths, source)
+    run_to_end(start(count_changelog_stream(jobs.stream_table(spark, source, "readings")),
+                     batch_writer(out), ckpt))
+    got = sorted(tuple(r) for r in read_batches(spark, out).select("seq", "is_add", "id", "cnt").collect())
+    batch = spark.read.parquet(os.path.join(data_dir, "sf0.001", "readings.parquet"))
+    want = sorted(tuple(r) for r in rolling.count_changelog(batch).collect())
+    assert got == want
