@@ -82,3 +82,34 @@ def narrow_to_int(c: Column | str) -> Column:
 def jvm_double_string(c: Column | str) -> Column:
     """A double printed the JVM way: ``36.0``, ``35.8``, ``1.0E7``, ``1.0E-4``."""
     return _col(c).cast("string")
+
+
+def plain_double_string(c: Column | str) -> Column:
+    """A double as the shortest decimal that reads back to it, never in exponent form:
+    ``36.0``, ``35.8``, ``10000000.0``, ``0.0001``.
+
+    Starts from the JVM form (shortest digits, exponent at 1e7 and above or below 1e-3)
+    and moves the decimal point of the exponent forms.
+    """
+    jvm = _col(c).cast("string")
+    has_exp = jvm.contains("E")
+    mantissa = F.substring_index(jvm, "E", 1)
+    exp = F.substring_index(jvm, "E", -1).cast("int")
+    negative = mantissa.startswith("-")
+    digits = F.regexp_replace(F.regexp_replace(mantissa, "-", ""), r"\.", "")
+    # drop the trailing zero of a one-digit mantissa such as "1.0"
+    digits = F.when(F.length(digits) > 1, F.regexp_replace(digits, "0+$", "")).otherwise(digits)
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    return _plain(jvm, has_exp, exp, negative, digits, F.length(digits))
+
+
+def _plain(jvm: Column, has_exp: Column, exp: Column, negative: Column, digits: Column,
+           n: Column) -> Column:
+    int_part = F.when(exp >= n - 1, F.concat(digits, F.repeat(F.lit("0"), exp - n + 1)))
+    big = F.when(exp >= n - 1, F.concat(int_part, F.lit(".0"))).otherwise(
+        F.concat(F.substring(digits, F.lit(1), exp + 1), F.lit("."),
+                 F.substring(digits, exp + 2, F.lit(1000))))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    body = F.when(exp >= 0, big).otherwise(small)
+    signed = F.when(negative, F.concat(F.lit("-"), body)).otherwise(body)
+    return F.when(has_exp, signed).otherwise(jvm)

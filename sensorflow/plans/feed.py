@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.functions.strings import plain_double_string
 from sensorflow.operators import quality
 from sensorflow.plans.common import readings, table
 from sensorflow.session import scratch_path
@@ -77,10 +78,11 @@ FROM m GROUP BY topic_partition
 
 
 def topic_sensor_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid messages of sensor_1 re-encoded as ``sensor_1,<temperature>`` bodies."""
+    """Valid messages of sensor_1 re-encoded as ``sensor_1,<temperature>`` bodies, the
+    temperature as its shortest plain decimal (``23.0``, ``35.8``, never ``1.0E7``)."""
     valid = quality.valid_readings(_feed(spark, folder)).where(F.col("id") == "sensor_1")
     return valid.select("topic_partition", "msg_offset",
-                        F.concat(F.col("id"), F.lit(","), F.col("temperature").cast("string")).alias("value"))
+                        F.concat(F.col("id"), F.lit(","), plain_double_string("temperature")).alias("value"))
 
 
 TOPIC_SENSOR_FILTER_SQL = _PARSED + """

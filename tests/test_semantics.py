@@ -255,3 +255,13 @@ def test_console_label_is_first_column(sample):
     from sensorflow.sinks.console import labelled
     assert labelled(sample, "high").columns[0] == "label"
     assert labelled(sample, None).columns == sample.columns
+
+
+@pytest.mark.parametrize("value,text", [
+    (36.0, "36.0"), (35.8, "35.8"), (1e7, "10000000.0"), (12345678901.0, "12345678901.0"),
+    (0.0001, "0.0001"), (-0.0005, "-0.0005"), (123456789.5, "123456789.5"), (1e-7, "0.0000001"),
+])
+def test_plain_double_text(spark, value, text):
+    from sensorflow.functions.strings import plain_double_string
+    df = spark.createDataFrame([(value,)], "v DOUBLE")
+    assert df.select(plain_double_string("v")).first()[0] == text
