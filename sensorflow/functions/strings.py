@@ -94,7 +94,7 @@ def plain_double_string(c: Column | str) -> Column:
     jvm = _col(c).cast("string")
     has_exp = jvm.contains("E")
     mantissa = F.substring_index(jvm, "E", 1)
-    exp = F.substring_index(jvm, "E", -1).cast("int")
+    exp = F.substring_index(jvm, "E", -1).try_cast("int")
     negative = mantissa.startswith("-")
     digits = F.regexp_replace(F.regexp_replace(mantissa, "-", ""), r"\.", "")
     # drop the trailing zero of a one-digit mantissa such as "1.0"
