@@ -38,6 +38,7 @@ from sensorflow.session import scratch_path
 
 END_ID = 2
 NO_KEY = -(1 << 63)
+ROWS_PER_READ = 256
 WIDTH = "<u2"  # the vocabulary has fewer than 65,536 ids
 SHARD_SCHEMA = "path string, first_key long, documents long, tokens long"
 
@@ -126,12 +127,28 @@ class Shard:
         known[known] = self.fingerprints[slots[known]] == (mix(keys[known], -2) >> np.uint64(32)).astype("<u4")
         return np.where(known, self.row[slots], 0), np.where(known, self.copies[slots], 0)
 
-    def read(self, row: int) -> np.ndarray:
-        """The ids of one row."""
+    def read(self, row: int, rows: int = 1) -> np.ndarray:
+        """The ids of one row, or of several that follow one another."""
         size = np.dtype(WIDTH).itemsize
-        first, last = self.ends[row:row + 2].tolist()
+        first, last = int(self.ends[row]), int(self.ends[row + rows])
         return np.frombuffer(self.ids.read_at((last - first) * size, first * size), WIDTH)
 
+    def read_all(self, keys: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Key, first position and ids of every stored row of sorted ``keys``.
+
+        Rows that follow one another in the shard are fetched by one read.
+        """
+        first, copies = self.find(keys)
+        row = np.repeat(first, copies) + np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        key = np.repeat(keys, copies)
+        runs = np.flatnonzero(np.diff(row, prepend=-2) != 1) if len(row) else row
+        for a, b in zip(runs.tolist(), [*runs[1:].tolist(), len(row)]):
+            for c in range(a, b, ROWS_PER_READ):
+                d = min(b, c + ROWS_PER_READ)
+                ids, ends = self.read(row[c], d - c).astype("<u4"), self.ends[row[c]:row[c] + d - c + 1].tolist()
+                for one, start, end in zip(key[c:d].tolist(), ends, ends[1:]):
+                    yield one, start, ids[start - ends[0]:end - ends[0]]
+
 
 def write(docs: DataFrame, folder: str, model: bytes, key: str = "doc_id", text: str = "text",
           end_id: int = END_ID) -> DataFrame:
@@ -174,13 +191,8 @@ def look_up(keys: DataFrame, shards: DataFrame) -> DataFrame:
             for one in np.unique(at).tolist():
                 if one != number:
                     number, shard = one, Shard(paths[one])
-                mine = key[at == one]
-                rows = []
-                for doc_id, first, copies in zip(mine.tolist(), *(x.tolist() for x in shard.find(mine))):
-                    for row in range(first, first + copies):
-                        ids = shard.read(row).astype("<u4")
-                        rows.append((None if doc_id == NO_KEY else doc_id, starts[one] + int(shard.ends[row]),
-                                     len(ids), zlib.crc32(ids)))
+                rows = [(None if doc_id == NO_KEY else doc_id, starts[one] + start, len(ids), zlib.crc32(ids))
+                        for doc_id, start, ids in shard.read_all(key[at == one])]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)],
                                                      names=["doc_id", "start", "n_tokens", "ids_crc32"])

@@ -1,18 +1,22 @@
 """Token ids of whole texts through a ``tokenizers`` model, each distinct word encoded once.
 
-The model drops white space and never joins characters across it, so the ids of a text
-are those of its words in order.  A worker keeps the ids of the words it has met, also
-for its later tasks.
+The model drops white space and capitals and never joins characters across white space, so
+the ids of a text are those of its lower-case words in order.  Nor does it join a letter
+with punctuation after it, so a word's end marks are looked up apart.  A worker keeps the
+ids of the words it has met, also for its later tasks.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import filterfalse
 
 import numpy as np
 
-MOST_WORDS = 700_000  # kept per worker, about 130 MB
+MOST_WORDS = 1_000_000  # kept per worker, about 180 MB
 WORDS_AT_ONCE = 400
+SEPARATOR = "\x01"  # a control character, which the model gives an id of its own
+END_MARKS = b".,;:!?*&%$#|)\"'"
 
 _ENCODERS: dict[int, "WordEncoder"] = {}
 
@@ -35,11 +39,12 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(model.decode("utf-8"))
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.separator, = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
     def packed(self, text: str | None) -> bytes:
         """The ids of ``text``; none for a null or blank text."""
-        words = (text or "").encode("utf-8").split()
+        words = (text or "").encode("utf-8").lower().split()
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
@@ -47,16 +52,26 @@ class WordEncoder:
             return b"".join(map(self.known.__getitem__, words))
 
     def learn(self, words: list[bytes]) -> None:
-        new = list(set(words).difference(self.known))
+        new = set(filterfalse(self.known.__contains__, words))
         if len(self.known) + len(new) > MOST_WORDS:
             self.known.clear()
-            new = list(set(words))
-        for first in range(0, len(new), WORDS_AT_ONCE):
-            part = [word.decode("utf-8") for word in new[first:first + WORDS_AT_ONCE]]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            starts = np.array([start for start, _ in found.offsets], dtype=np.int64)
-            word_starts = np.cumsum([0] + [len(word) + 1 for word in part])
-            cuts = (4 * np.searchsorted(starts, word_starts)).tolist()
-            self.known.update(zip(new[first:first + WORDS_AT_ONCE],
-                                  (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+            new = set(words)
+        marked = [(word, stem) for word in new if (stem := word.rstrip(END_MARKS)) != word and stem[-1:].isalnum()]
+        new.difference_update(word for word, _ in marked)
+        for word, stem in marked:
+            new.update((stem, word[len(stem):]))
+        self.encode(list(new.difference(self.known)))
+        self.known.update((word, self.known[stem] + self.known[word[len(stem):]]) for word, stem in marked)
+
+    def encode(self, words: list[bytes]) -> None:
+        """Have the model encode words, many in one call with separators between them."""
+        texts = [word.decode("utf-8") for word in words]
+        apart = [[text] for text in texts if SEPARATOR in text]
+        texts = [text for text in texts if SEPARATOR not in text]
+        for part in (*apart, *(texts[at:at + WORDS_AT_ONCE] for at in range(0, len(texts), WORDS_AT_ONCE))):
+            ids = np.array(self.tokenizer.encode(f" {SEPARATOR} ".join(part), add_special_tokens=False).ids, "<u4")
+            ends = [*(np.flatnonzero(ids == self.separator).tolist() if len(part) > 1 else ()), len(ids)]
+            packed, start = ids.tobytes(), 0
+            for text, end in zip(part, ends):
+                self.known[text.encode("utf-8")] = packed[4 * start:4 * end]
+                start = end + 1
