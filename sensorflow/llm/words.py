@@ -9,7 +9,6 @@ ids of the words it has met, also for its later tasks.
 from __future__ import annotations
 
 import os
-from itertools import filterfalse
 
 import numpy as np
 
@@ -45,17 +44,16 @@ class WordEncoder:
     def packed(self, text: str | None) -> bytes:
         """The ids of ``text``; none for a null or blank text."""
         words = (text or "").encode("utf-8").lower().split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self.learn(words)
-            return b"".join(map(self.known.__getitem__, words))
+        distinct = set(words)
+        if new := distinct.difference(self.known):
+            self.learn(new, distinct)
+        return b"".join(map(self.known.__getitem__, words))
 
-    def learn(self, words: list[bytes]) -> None:
-        new = set(filterfalse(self.known.__contains__, words))
+    def learn(self, new: set[bytes], distinct: set[bytes]) -> None:
+        """Keep the ids of the ``new`` of a text's ``distinct`` words."""
         if len(self.known) + len(new) > MOST_WORDS:
             self.known.clear()
-            new = set(words)
+            new = distinct.copy()
         marked = [(word, stem) for word in new if (stem := word.rstrip(END_MARKS)) != word and stem[-1:].isalnum()]
         new.difference_update(word for word, _ in marked)
         for word, stem in marked:
