@@ -22,21 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm import tables
+from sensorflow.llm.kept import kept
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MOST_MATCHES = 700_000  # kept per worker
 LONGEST_KEPT = 64
 
-_CODECS: dict[int, "ByteBpe"] = {}
-
 
 def codec(ranks_file: bytes) -> "ByteBpe":
     """This worker's codec for a file of ranks."""
-    key = hash(ranks_file)
-    if key not in _CODECS:
-        _CODECS.clear()
-        _CODECS[key] = ByteBpe(ranks_file)
-    return _CODECS[key]
+    return kept(("bytes", hash(ranks_file)), lambda: ByteBpe(ranks_file))
 
 
 class ByteBpe:

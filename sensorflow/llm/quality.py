@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm import tables
+from sensorflow.llm.kept import kept
 
 SAMPLE_ROWS = 4000
 BUCKETS = 1 << 17
@@ -33,7 +34,7 @@ SIZES = (3, 4)
 DIMENSIONS = 8
 PASSES = 6
 RATE = 0.5
-MOST_WORDS = 500_000  # kept per worker
+MOST_WORDS = 400_000  # kept per worker
 
 
 class Model(NamedTuple):
@@ -98,12 +99,19 @@ def train(rows: list[tuple[int, np.ndarray, np.ndarray]], seed: int = 1) -> Mode
     return Model(vectors @ (output[1] - output[0]), float(bias[1] - bias[0]))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
         sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Train on at most ``sample_rows`` labelled texts, those whose keys hash lowest."""
-    sample = labelled.where(F.col(label).isin(0, 1)).orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(sample_rows)
-    rows = [(row.label, np.array(row.buckets, np.int32), np.array(row.shares)) for row in
-            features(sample, text, label).toLocalIterator()]
+    """Train on the texts of at most ``sample_rows`` labels, those whose keys hash lowest.
+
+    The sample is drawn from the labels alone, so only its keys travel to the texts.
+    """
+    sample = (labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("sample_key"), F.col(label).alias("sample_label"))
+              .orderBy(F.xxhash64("sample_key"), "sample_key").limit(sample_rows))
+    texts = docs.select(F.col(key).alias("text_key"), F.col(text).alias("sample_text")).join(
+        F.broadcast(sample), F.col("text_key") == F.col("sample_key"))
+    found = features(texts, "sample_text", "sample_label").toArrow()
+    rows = [(answer, buckets.values.to_numpy(), shares.values.to_numpy())
+            for answer, buckets, shares in zip(found["label"].to_pylist(), found["buckets"], found["shares"])]
     return train([row for row in rows if len(row[1])])
 
 
@@ -113,7 +121,8 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def run(texts: pa.Array) -> pa.Array:
-        scorer = _scorer(sent.value)
+        model = sent.value
+        scorer = kept(("quality", model.bias, float(model.weights.sum())), lambda: Scorer(model))
         return pa.array([scorer.score(x.as_py()) for x in texts], pa.float64())
 
     return run(F.col(text))
@@ -150,17 +159,6 @@ class Scorer:
         self.counts.update(zip(new, sizes))
 
 
-_SCORERS: dict[tuple, Scorer] = {}
-
-
-def _scorer(model: Model) -> Scorer:
-    key = (model.bias, float(model.weights.sum()))
-    if key not in _SCORERS:
-        _SCORERS.clear()
-        _SCORERS[key] = Scorer(model)
-    return _SCORERS[key]
-
-
 def held_out(key: str = "doc_id") -> Column:
     """Rows that are kept from training: a third, by a checksum of the key."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
@@ -169,8 +167,7 @@ def held_out(key: str = "doc_id") -> Column:
 def fit_documents(spark: SparkSession, folder: str) -> Model:
     """The quality model of a folder's labelled documents that are not held out."""
     labels = tables.read(spark, folder, "labels").where(~held_out()).select("doc_id", "quality")
-    docs = tables.read(spark, folder, "documents").select("doc_id", "text")
-    return fit(docs.join(labels, "doc_id"))
+    return fit(tables.read(spark, folder, "documents"), labels)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,21 +12,17 @@ import os
 
 import numpy as np
 
-MOST_WORDS = 1_000_000  # kept per worker, about 180 MB
+from sensorflow.llm.kept import kept
+
+MOST_WORDS = 700_000  # kept per worker, about 130 MB
 WORDS_AT_ONCE = 400
 SEPARATOR = "\x01"  # a control character, which the model gives an id of its own
 END_MARKS = b".,;:!?*&%$#|)\"'"
 
-_ENCODERS: dict[int, "WordEncoder"] = {}
-
 
 def encoder(model: bytes) -> "WordEncoder":
     """This worker's encoder for a tokenizer file."""
-    key = hash(model)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(model)
-    return _ENCODERS[key]
+    return kept(("words", hash(model)), lambda: WordEncoder(model))
 
 
 class WordEncoder:

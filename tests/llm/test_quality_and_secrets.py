@@ -15,11 +15,11 @@ def test_held_out_accuracy(spark, data_dir):
 
 
 def test_quality_of_odd_rows(spark, odd_docs):
-    labelled = odd_docs.withColumn("quality", F.when(F.col("doc_id") % 5 > 0, (F.length("text") > 500).cast("int")))
-    model = quality.fit(labelled)
+    labels = odd_docs.select("doc_id", F.when(F.col("doc_id") % 5 > 0, (F.length("text") > 500).cast("int")).alias("quality"))
+    model = quality.fit(odd_docs, labels)
     scores = odd_docs.select("doc_id", quality.score(odd_docs, model).alias("score")).collect()
     assert len(scores) == odd_docs.count() and all(0 <= row.score <= 1 for row in scores)
-    unlabelled = quality.fit(labelled.where("quality is null"))
+    unlabelled = quality.fit(odd_docs, labels.where("quality is null"))
     assert odd_docs.select(quality.score(odd_docs, unlabelled).alias("score")).distinct().collect() == [(0.5,)]
 
 
