@@ -30,7 +30,7 @@ def split_drop_trailing(c: Column | str, separator: str) -> Column:
     """Split on a literal separator and drop trailing empty pieces."""
     s = _col(c)
     sep = quote_regex(separator)
-    stripped = F.regexp_replace(s, f"(?:{sep})+$", "")
+    stripped = F.regexp_replace(s, f"(?:{sep})+\\z", "")
     return (F.when(s == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, sep, -1)))

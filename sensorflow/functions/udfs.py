@@ -81,8 +81,8 @@ def split_pieces_sql(s: str, sep: str) -> str:
     """SQL array expression: ``s`` split on literal ``sep``, trailing empties dropped."""
     pattern = quote_regex(sep).replace("\\", "\\\\").replace("'", "\\'")
     return (f"CASE WHEN {s} = '' THEN array('') "
-            f"WHEN regexp_replace({s}, '(?:{pattern})+$', '') = '' THEN CAST(array() AS ARRAY<STRING>) "
-            f"ELSE split(regexp_replace({s}, '(?:{pattern})+$', ''), '{pattern}', -1) END")
+            f"WHEN regexp_replace({s}, '(?:{pattern})+\\\\z', '') = '' THEN CAST(array() AS ARRAY<STRING>) "
+            f"ELSE split(regexp_replace({s}, '(?:{pattern})+\\\\z', ''), '{pattern}', -1) END")
 
 
 def register_split_words(spark: SparkSession, name: str = "split_words",

@@ -42,7 +42,7 @@ def arrival_delays(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("cnt"),
         (F.min("_d") / 1e6).alias("min_delay_s"),
         (F.max("_d") / 1e6).alias("max_delay_s"),
-        (F.sum("_d").cast("double") / F.count(F.lit(1)) / 1e6).alias("avg_delay_s"),
+        (F.avg("_d") / 1e6).alias("avg_delay_s"),
         F.count(F.when(F.col("_d") < 0, 1)).alias("ahead"))
 
 

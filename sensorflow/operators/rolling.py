@@ -2,8 +2,7 @@
 
 Every operator here reads the arrival order from ``seq`` and runs as a two-level scan
 (:mod:`sensorflow.operators.scan`), so a sensor sending a large share of all readings
-is still split over many tasks.  Temperature sums are exact decimal sums, so the
-result does not depend on the order in which partial sums meet.
+is still split over many tasks.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.scan import add_buckets, running
 
-SUM_TYPE = "decimal(30,9)"
-SUM_COMBINE = "decimal(36,9)"
-
 
 def _with_temperature(df: DataFrame, value: str) -> DataFrame:
     return df.where(F.col(value).isNotNull())
@@ -27,10 +23,10 @@ def rolling_sum(df: DataFrame, key: str = "id", seq: str = "seq", ts: str = "tim
     rows = add_buckets(_with_temperature(df, value), seq)
     out = running(rows, keys=[key], order=[seq], aggs={
         "_first": ("min", F.struct(F.col(seq), F.col(ts).alias("v"))),
-        "_sum": ("sum", F.col(value).cast(SUM_TYPE)),
-    }, sum_cast=SUM_COMBINE)
+        "_sum": ("sum", F.col(value).cast("double")),
+    })
     return out.select(seq, key, F.col("_first.v").alias(ts),
-                      F.col("_sum").cast("double").alias(f"{value}_sum"))
+                      F.col("_sum").alias(f"{value}_sum"))
 
 
 def rolling_min(df: DataFrame, key: str = "id", seq: str = "seq", ts: str = "timestamp",

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.scan import add_buckets, lexicographic_key, previous_rows, running
 
-SUM_TYPE = "decimal(30,9)"
-
 
 def event_time(df: DataFrame, seconds: str = "timestamp", out: str = "ts") -> DataFrame:
     """Add ``out``: the instant ``seconds`` after the epoch (null stays null)."""
@@ -98,7 +96,7 @@ def hourly_stats(df: DataFrame) -> DataFrame:
             .groupBy("id", F.window(t, "1 hour").alias("window"))
             .agg(F.count(F.lit(1)).alias("cnt"), F.count(temp).alias("n_temp"),
                  F.min(temp).alias("min_temp"), F.max(temp).alias("max_temp"),
-                 F.sum(temp.cast(SUM_TYPE)).alias("_sum"))
+                 F.sum(temp.cast("double")).alias("_sum"))
             .select("id", F.col("window.start").alias("hour_start"), "cnt", "n_temp", "min_temp",
                     "max_temp", F.when(F.col("n_temp") > 0, F.col("_sum").cast("double") / F.col("n_temp"))
                     .alias("avg_temp")))
@@ -170,7 +168,7 @@ def over_rows(df: DataFrame, preceding: int = 2, key: str = "id", ts: str = "tim
                 F.when(frame[0].isNotNull(), 1).otherwise(0))
     total = None
     for v in frame:
-        d = F.coalesce(v.cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE))
-        total = d if total is None else (total + d).cast("decimal(32,9)")
+        d = F.coalesce(v.cast("double"), F.lit(0.0))
+        total = d if total is None else total + d
     return prev.select(seq, key, F.timestamp_seconds(F.col(ts)).alias("ts"), cnt.cast("bigint").alias("cnt"),
-                       F.when(n_val > 0, total.cast("double") / n_val).alias("avg_temp"))
+                       F.when(n_val > 0, total / n_val).alias("avg_temp"))

@@ -16,7 +16,7 @@ def rolling_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 ROLLING_SUM_SQL = """
 SELECT seq, id, first_value(timestamp) OVER w AS timestamp,
-       CAST(sum(CAST(temperature AS DECIMAL(30, 9))) OVER w AS DOUBLE) AS temperature_sum
+       sum(temperature) OVER w AS temperature_sum
 FROM readings WHERE temperature IS NOT NULL
 WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """

@@ -157,7 +157,7 @@ WITH w AS (SELECT id, temperature, timestamp - ((timestamp % 3600) + 3600) % 360
 SELECT id, to_timestamp(s) AS hour_start, count(*) AS cnt, count(temperature) AS n_temp,
        min(temperature) AS min_temp, max(temperature) AS max_temp,
        CASE WHEN count(temperature) > 0
-            THEN CAST(sum(CAST(temperature AS DECIMAL(30, 9))) AS DOUBLE) / count(temperature) END AS avg_temp
+            THEN sum(temperature) / count(temperature) END AS avg_temp
 FROM w GROUP BY id, s
 """
 
@@ -170,7 +170,7 @@ def over_rows_avg(spark: SparkSession, folder: str) -> DataFrame:
 
 OVER_ROWS_SPARK_SQL = """
 SELECT seq, id, timestamp_seconds(timestamp) AS ts, count(*) OVER w AS cnt,
-       CAST(sum(CAST(temperature AS DECIMAL(30, 9))) OVER w AS DOUBLE)
+       sum(temperature) OVER w
          / nullif(count(temperature) OVER w, 0) AS avg_temp
 FROM {view} WHERE timestamp IS NOT NULL
 WINDOW w AS (PARTITION BY id ORDER BY timestamp, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
@@ -185,7 +185,7 @@ def over_rows_avg_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 OVER_ROWS_AVG_SQL = """
 SELECT seq, id, to_timestamp(timestamp) AS ts, count(*) OVER w AS cnt,
-       CAST(sum(CAST(temperature AS DECIMAL(30, 9))) OVER w AS DOUBLE)
+       sum(temperature) OVER w
          / nullif(count(temperature) OVER w, 0) AS avg_temp
 FROM readings WHERE timestamp IS NOT NULL
 WINDOW w AS (PARTITION BY id ORDER BY timestamp, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)

@@ -20,27 +20,25 @@ from sensorflow.streaming.sinks import (
     BATCH, batch_writer, latest_per_key, read_batches, run_to_end, start, write_batch,
 )
 
-DEDUP_HORIZON = "1 hour"
+BYTES_PER_BATCH = 16 << 30
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1,
-                 file_pattern: str | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the parquet files of stored table ``name`` found in ``folder``.
 
-    New files that arrive in the folder are new input.  ``file_pattern`` (a glob on
-    file names, default ``<name>.parquet`` and ``<name>-*.parquet``) picks the table's
-    files when several tables share a folder.
+    The table is a file ``<name>.parquet``, a folder of that name with part files, or
+    several files ``<name>-*.parquet``; new files are new input.  A micro-batch takes up to
+    ``BYTES_PER_BATCH``, or as many files as ``max_files_per_trigger`` says.
     """
-    pattern = file_pattern or f"{{{name}.parquet,{name}-*.parquet}}"
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", pattern).parquet(folder))
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return (spark.readStream.schema(SCHEMAS[name]).option(*limit)
+            .parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet"))
 
 
-def distinct_messages(feed: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Drop re-delivered copies of a ``(topic_partition, msg_offset)``.  Copies carry the
-    same record time, so state is kept only for ``horizon`` of record time."""
-    return (feed.withWatermark("ingest_time", horizon)
-            .dropDuplicatesWithinWatermark(["topic_partition", "msg_offset"]))
+def distinct_messages(feed: DataFrame) -> DataFrame:
+    """Drop re-delivered copies of a ``(topic_partition, msg_offset)``, however late they or
+    the first deliveries are.  The state store keeps the position of every message."""
+    return feed.dropDuplicates(["topic_partition", "msg_offset"])
 
 
 # --- word count -------------------------------------------------------------------
@@ -70,13 +68,12 @@ def ingest_handler(typed: str, quarantine: str):
 
 
 def run_ingest(feed: DataFrame, typed: str, quarantine: str, checkpoint: str) -> None:
-    run_to_end(start(distinct_messages(feed), ingest_handler(typed, quarantine), checkpoint))
+    run_to_end(start(feed, ingest_handler(typed, quarantine), checkpoint))
 
 
 def typed_table(spark: SparkSession, typed: str) -> DataFrame:
-    """The loaded readings: one row per message.  A copy re-delivered after the
-    de-duplication horizon can land in two batches; it is the same message, so the
-    table keeps one row per ``(topic_partition, msg_offset)``."""
+    """The loaded readings: one row per message.  Every delivery is written; copies of a
+    message are equal, so one row per ``(topic_partition, msg_offset)`` is read."""
     return (read_batches(spark, typed).drop(BATCH)
             .dropDuplicates(["topic_partition", "msg_offset"]))
 
@@ -106,7 +103,7 @@ def latest_handler(updates: str):
 
 
 def run_latest(feed: DataFrame, updates: str, checkpoint: str) -> None:
-    run_to_end(start(distinct_messages(feed), latest_handler(updates), checkpoint))
+    run_to_end(start(feed, latest_handler(updates), checkpoint))
 
 
 def latest_table(spark: SparkSession, stored: DataFrame, updates: str) -> DataFrame:

@@ -41,15 +41,19 @@ def start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint:
     return writer.start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Wait for an available-now query to consume its input, then stop it."""
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait until an available-now query has consumed all its input.
+
+    A failed query raises its error.  With ``timeout_s``, a query that needs longer is
+    stopped and raises ``TimeoutError``, so part of the input never passes for all of it.
+    """
     try:
-        query.awaitTermination(timeout_s)
+        ended = True if query.awaitTermination(timeout_s) is None else not query.isActive
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    if not ended:
+        raise TimeoutError(f"the streaming query had input left after {timeout_s} s")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:

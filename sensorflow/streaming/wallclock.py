@@ -129,13 +129,12 @@ def control_gate_live(readings: DataFrame, controls: DataFrame) -> DataFrame:
         ControlGateProcessor(), GATE_OUTPUT, "append", "ProcessingTime")
 
 
-def run_live(query, settle_s: float, timeout_s: float = 600, stop_wait_s: float = 10) -> None:
+def run_live(query, settle_s: float, stop_wait_s: float = 10) -> None:
     """Let a processing-time query consume its input, keep it running ``settle_s``
     longer so that pending wall-clock timers fire, then stop it (between triggers if
     one ends within ``stop_wait_s``)."""
-    deadline = time.time() + timeout_s
     try:
-        while time.time() < deadline and query.isActive:
+        while query.isActive:
             progress = query.recentProgress
             if any(p["numInputRows"] > 0 for p in progress) and not query.status["isDataAvailable"]:
                 break

@@ -265,3 +265,14 @@ def test_plain_double_text(spark, value, text):
     from sensorflow.functions.strings import plain_double_string
     df = spark.createDataFrame([(value,)], "v DOUBLE")
     assert df.select(plain_double_string("v")).first()[0] == text
+
+
+def test_only_the_separator_splits(spark):
+    """A line end after the last separator is part of a token."""
+    from sensorflow.functions.strings import split_drop_trailing
+    from sensorflow.functions.udfs import split_pieces_sql
+
+    rows = spark.createDataFrame([("a \r",), ("a \n",), ("a  ",), ("a\nb",)], "s string")
+    expected = [["a", "\r"], ["a", "\n"], ["a"], ["a\nb"]]
+    assert [row[0] for row in rows.select(split_drop_trailing("s", " ")).collect()] == expected
+    assert [row[0] for row in rows.selectExpr(split_pieces_sql("s", " ")).collect()] == expected

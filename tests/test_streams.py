@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators import rolling, text
 from sensorflow.sources.feed import with_parsed
 from sensorflow.streaming import jobs
-from sensorflow.streaming.sinks import latest_per_key, read_batches
+from sensorflow.streaming.sinks import latest_per_key, read_batches, run_to_end
 
 
 def split_table(data_dir, scale, name, target, parts):
@@ -47,9 +47,9 @@ def test_resumable_count_survives_restart(spark, data_dir, scratch, staged):
     paths = staged("readings")
     source, out, ckpt = (os.path.join(scratch, d) for d in ("source", "out", "ckpt"))
     arrive(paths[:2], source)
-    jobs.run_sensor_stats(jobs.stream_table(spark, source, "readings"), out, ckpt)
+    jobs.run_sensor_stats(jobs.stream_table(spark, source, "readings", 1), out, ckpt)
     arrive(paths[2:], source)
-    jobs.run_sensor_stats(jobs.stream_table(spark, source, "readings"), out, ckpt)
+    jobs.run_sensor_stats(jobs.stream_table(spark, source, "readings", 1), out, ckpt)
     got = latest_per_key(read_batches(spark, out), ["id"])
     assert read_batches(spark, out).select("_batch").distinct().count() == 4
     batch = spark.read.parquet(os.path.join(data_dir, "sf0.001", "readings.parquet"))
@@ -62,9 +62,9 @@ def test_ingest_loads_each_message_once_across_restarts(spark, data_dir, scratch
     source, typed, quarantine, ckpt = (os.path.join(scratch, d) for d in
                                        ("source", "typed", "quarantine", "ckpt"))
     arrive(paths[:1], source)
-    jobs.run_ingest(jobs.stream_table(spark, source, "sensor_feed"), typed, quarantine, ckpt)
+    jobs.run_ingest(jobs.stream_table(spark, source, "sensor_feed", 1), typed, quarantine, ckpt)
     arrive(paths[1:], source)
-    jobs.run_ingest(jobs.stream_table(spark, source, "sensor_feed"), typed, quarantine, ckpt)
+    jobs.run_ingest(jobs.stream_table(spark, source, "sensor_feed", 1), typed, quarantine, ckpt)
     got = jobs.typed_table(spark, typed)
     feed = spark.read.parquet(os.path.join(data_dir, "sf0.001", "sensor_feed.parquet"))
     distinct = with_parsed(feed).dropDuplicates(["topic_partition", "msg_offset"])
@@ -193,3 +193,23 @@ def test_changelog_stream_matches_batch(spark, data_dir, scratch, staged):
     batch = spark.read.parquet(os.path.join(data_dir, "sf0.001", "readings.parquet"))
     want = sorted(tuple(r) for r in rolling.count_changelog(batch).collect())
     assert got == want
+
+
+def test_streams_read_tables_that_are_folders_in_any_order(spark, data_dir, scratch):
+    """Part files that hold one topic partition each lose no first delivery."""
+    from sensorflow.sources.tables import load_table
+
+    feed = load_table(spark, f"{data_dir}/sf0.01", "sensor_feed")
+    feed.repartition("topic_partition").write.parquet(f"{scratch}/sensor_feed.parquet")
+    jobs.run_ingest(jobs.stream_table(spark, scratch, "sensor_feed", 1), f"{scratch}/typed", f"{scratch}/bad", f"{scratch}/a")
+    jobs.run_topic_counts(jobs.stream_table(spark, scratch, "sensor_feed", 1), f"{scratch}/counts", f"{scratch}/b")
+    expected = with_parsed(feed).where("valid").select("topic_partition", "msg_offset").distinct().count()
+    assert jobs.typed_table(spark, f"{scratch}/typed").count() == expected
+    assert sum(row.cnt for row in jobs.final_rows(spark, f"{scratch}/counts", ["id"]).collect()) == expected
+
+
+def test_a_wait_that_ends_early_raises(spark):
+    endless = spark.readStream.format("rate").load()
+    query = endless.writeStream.foreachBatch(lambda batch, number: None).start()
+    with pytest.raises(TimeoutError):
+        run_to_end(query, 2)
