@@ -34,7 +34,7 @@ SIZES = (3, 4)
 DIMENSIONS = 8
 PASSES = 6
 RATE = 0.5
-MOST_WORDS = 400_000  # kept per worker
+MOST_WORDS = 250_000  # kept per worker
 
 
 class Model(NamedTuple):

@@ -10,8 +10,15 @@ from sensorflow.session import scratch_path
 from sensorflow.sources.tables import table_path
 
 
+ROWS_PER_BATCH = 500
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Table ``name`` of ``folder``."""
+    """Table ``name`` of ``folder``.
+
+    Its texts can be long, so the session is set to hand few rows at a time to Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark.read.parquet(table_path(folder, name))
 
 
