@@ -5,8 +5,8 @@
 * ``split_words(s, sep)``: table function giving ``(pos, word, length)`` rows; a SQL
   table function over ``posexplode``, usable with ``LATERAL``.
 * ``max_temperature(t)``: aggregate; a grouped pandas function for SQL.  Its DataFrame
-  form :func:`user_aggregate` runs it in two stages (per salted sub-group, then per
-  group), so a hot sensor never sends all its values to one Python worker.
+  form :func:`user_aggregate` reduces every partition before the shuffle, so a hot
+  sensor never sends all its values to one Python worker.
 * :func:`rich_map`: a per-task map with set-up and tear-down around the batches.
 """
 
@@ -25,6 +25,9 @@ from pyspark.sql import types as T
 from sensorflow.functions.strings import HASH_CODE_SQL, JVM_HASH_SQL, quote_regex
 
 
+ROWS_PER_PARTIAL = 500_000
+
+
 def jvm_hash(s: str, factor: int = 1) -> int:
     """The JVM string hash of ``s`` (31-fold over UTF-16 units, 32-bit) times ``factor``,
     as a signed 32-bit int."""
@@ -36,14 +39,12 @@ def jvm_hash(s: str, factor: int = 1) -> int:
 
 
 def _hash_codes(s: pd.Series, factor: pd.Series) -> pd.Series:
-    # keys repeat heavily (sensor ids), so each distinct (string, factor) of the Arrow
-    # batch is hashed once and the results are mapped back
-    pairs = pd.DataFrame({"s": s, "f": factor})
-    known = pairs.dropna().drop_duplicates()
-    codes = {(a, int(b)): jvm_hash(a, int(b)) for a, b in known.itertuples(index=False)}
-    out = [codes.get((a, int(b))) if a is not None and b == b else None
-           for a, b in pairs.itertuples(index=False)]
-    return pd.Series(out, dtype="Int32")
+    # keys repeat heavily (sensor ids), so each distinct string of the Arrow batch is
+    # hashed once and taken by its index; null strings have index -1, the last entry
+    at, distinct = pd.factorize(s)
+    hashes = np.array([*map(jvm_hash, distinct), 0], np.int64)
+    product = hashes[at] * factor.fillna(0).to_numpy(np.int64)
+    return pd.Series(product.astype(np.int32), dtype="Int32").mask((at < 0) | factor.isna().to_numpy())
 
 
 hash_code_udf = F.pandas_udf(_hash_codes, T.IntegerType())
@@ -108,10 +109,6 @@ def max_of(values: pd.Series) -> float | None:
     return None if pd.isna(v) else float(v)
 
 
-def make_pandas_aggregate(fn: Callable[[pd.Series], Any], return_type: T.DataType):
-    return F.pandas_udf(fn, return_type)
-
-
 def register_max_temperature(spark: SparkSession, name: str = "max_temperature") -> str:
     """Register the user aggregate ``name(t DOUBLE) -> DOUBLE`` for grouped SQL."""
     spark.udf.register(name, F.pandas_udf(max_of, T.DoubleType()))
@@ -119,19 +116,33 @@ def register_max_temperature(spark: SparkSession, name: str = "max_temperature")
 
 
 def user_aggregate(df: DataFrame, keys: Sequence[str], value: str, fn: Callable[[pd.Series], Any],
-                   return_type: T.DataType, out: str, salt_col: str = "seq",
-                   salts: int = 64) -> DataFrame:
+                   return_type: T.DataType, out: str) -> DataFrame:
     """Apply a user aggregate ``fn`` per group of ``keys``.
 
     ``fn`` must be mergeable with itself (applying it to partial results gives the
-    result over all values, as max, min and sum do).  Stage one aggregates each
-    ``(keys, salt)`` sub-group, stage two the partials, so no group is larger than
-    ``rows / salts`` in a Python worker however skewed the keys are.
+    result over all values, as max, min and sum do).  Each task first reduces every
+    ``ROWS_PER_PARTIAL`` of its rows to one row per group, and only those are shuffled.
     """
+    keys = list(keys)
+    rows = df.select(*keys, F.col(value).alias("_partial"))
+
+    def reduced(held: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.concat(held).groupby(keys, dropna=False, sort=False)["_partial"].agg(fn).reset_index()
+
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= ROWS_PER_PARTIAL:
+                yield reduced(held)
+                held, size = [], 0
+        if size:
+            yield reduced(held)
+
+    schema = T.StructType([*(rows.schema[key] for key in keys), T.StructField("_partial", return_type)])
     agg = F.pandas_udf(fn, return_type)
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salts)))
-    partial = salted.groupBy(*keys, "_salt").agg(agg(F.col(value)).alias("_partial"))
-    return partial.groupBy(*keys).agg(agg(F.col("_partial")).alias(out))
+    return rows.mapInPandas(partials, schema).groupBy(*keys).agg(agg(F.col("_partial")).alias(out))
 
 
 def rich_map(df: DataFrame, fn: Callable[[pa.RecordBatch, Any], pa.RecordBatch],

@@ -90,16 +90,33 @@ def bounded_counts(df: DataFrame, duration: str, slide: str | None = None, start
 
 def hourly_stats(df: DataFrame) -> DataFrame:
     """Per sensor and UTC hour: rows, readings with temperature, min, max and mean."""
+    return _with_mean(hourly_partials(df))
+
+
+def hourly_partials(df: DataFrame) -> DataFrame:
+    """The hourly summary of some of the readings, with a sum in place of the mean, so that
+    :func:`merge_hourly` can put several together."""
     t = F.timestamp_seconds(F.col("timestamp"))
     temp = F.col("temperature")
     return (df.where(F.col("timestamp").isNotNull())
             .groupBy("id", F.window(t, "1 hour").alias("window"))
             .agg(F.count(F.lit(1)).alias("cnt"), F.count(temp).alias("n_temp"),
                  F.min(temp).alias("min_temp"), F.max(temp).alias("max_temp"),
-                 F.sum(temp.cast("double")).alias("_sum"))
+                 F.sum(temp.cast("double")).alias("sum_temp"))
             .select("id", F.col("window.start").alias("hour_start"), "cnt", "n_temp", "min_temp",
-                    "max_temp", F.when(F.col("n_temp") > 0, F.col("_sum").cast("double") / F.col("n_temp"))
-                    .alias("avg_temp")))
+                    "max_temp", "sum_temp"))
+
+
+def merge_hourly(partials: DataFrame) -> DataFrame:
+    """The hourly summary of all readings from the partial ones of their parts."""
+    return _with_mean(partials.groupBy("id", "hour_start").agg(
+        F.sum("cnt").alias("cnt"), F.sum("n_temp").alias("n_temp"), F.min("min_temp").alias("min_temp"),
+        F.max("max_temp").alias("max_temp"), F.sum("sum_temp").alias("sum_temp")))
+
+
+def _with_mean(sums: DataFrame) -> DataFrame:
+    return sums.select("id", "hour_start", "cnt", "n_temp", "min_temp", "max_temp",
+                       F.when(F.col("n_temp") > 0, F.col("sum_temp") / F.col("n_temp")).alias("avg_temp"))
 
 
 def _distinct_times(df: DataFrame, key: str, ts: str, value: str | None) -> DataFrame:

@@ -17,8 +17,8 @@ from sensorflow.operators import quality
 from sensorflow.plans.common import readings, table
 from sensorflow.session import scratch_path
 from sensorflow.sinks.files import write_csv
-from sensorflow.sinks.kafka import reading_messages
-from sensorflow.sinks.upsert import latest_per_key, merge_latest
+from sensorflow.sinks.kafka import publish_to_folder, reading_messages
+from sensorflow.sinks.upsert import create_folder, current_table, latest_per_key, upsert_folder
 from sensorflow.streaming import jobs
 from sensorflow.streaming.sinks import latest_per_key as latest_change
 from sensorflow.streaming.sinks import read_batches
@@ -50,8 +50,9 @@ def ingest_sensor_csv(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = scratch_path(spark, "ingest_sensor_csv")
     quality.write_ingest(_feed(spark, folder), path)
-    typed = spark.read.parquet(f"{path}/status=valid")
-    return typed.select("topic_partition", "msg_offset", "id", "timestamp", "temperature")
+    typed = spark.read.schema(
+        "topic_partition INT, msg_offset BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE, status STRING").parquet(path)
+    return typed.where("status = 'valid'").select("topic_partition", "msg_offset", "id", "timestamp", "temperature")
 
 
 INGEST_SENSOR_CSV_SQL = _PARSED + """
@@ -79,10 +80,12 @@ FROM m GROUP BY topic_partition
 
 def topic_sensor_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Valid messages of sensor_1 re-encoded as ``sensor_1,<temperature>`` bodies, the
-    temperature as its shortest plain decimal (``23.0``, ``35.8``, never ``1.0E7``)."""
+    temperature as its shortest plain decimal (``23.0``, ``35.8``, never ``1.0E7``),
+    published to an output topic; returns what the topic holds."""
     valid = quality.valid_readings(_feed(spark, folder)).where(F.col("id") == "sensor_1")
-    return valid.select("topic_partition", "msg_offset",
-                        F.concat(F.col("id"), F.lit(","), plain_double_string("temperature")).alias("value"))
+    messages = valid.select("topic_partition", "msg_offset",
+                            F.concat(F.col("id"), F.lit(","), plain_double_string("temperature")).alias("value"))
+    return publish_to_folder(messages, scratch_path(spark, "topic_sensor_filter"))
 
 
 TOPIC_SENSOR_FILTER_SQL = _PARSED + """
@@ -92,8 +95,9 @@ WHERE valid AND pid = 'sensor_1'
 
 
 def reading_text_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Each complete reading as a ``SensorReading(id,timestamp,temperature)`` body."""
-    return reading_messages(readings(spark, folder))
+    """Each complete reading as a ``SensorReading(id,timestamp,temperature)`` body,
+    published to a topic; returns what the topic holds."""
+    return publish_to_folder(reading_messages(readings(spark, folder)), scratch_path(spark, "reading_text_publish"))
 
 
 READING_TEXT_PUBLISH_SQL = """
@@ -115,10 +119,14 @@ CSV_TABLE_EXPORT_SQL = "SELECT id, temperature AS temp FROM readings WHERE id =
 
 
 def latest_temperature_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The temperatures table after upserting each sensor's last-arriving temperature."""
+    """Upsert each sensor's last-arriving temperature into a stored copy of the
+    temperatures table, and return that table."""
     winners = latest_per_key(readings(spark, folder).where(F.col("temperature").isNotNull()),
                              key="id", value="temperature", order=["seq"])
-    return merge_latest(table(spark, folder, "temperatures"), winners)
+    path = scratch_path(spark, "latest_temperature_upsert")
+    create_folder(table(spark, folder, "temperatures"), path)
+    upsert_folder(winners, path, version=1)
+    return current_table(spark, path)
 
 
 LATEST_TEMPERATURE_UPSERT_SQL = """
@@ -159,12 +167,13 @@ SELECT pid AS id, count(DISTINCT (topic_partition, msg_offset)) AS cnt FROM p WH
 
 
 def topic_latest_temperature(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored temperatures merged with the latest valid message per sensor of the
-    topic stream."""
+    """A stored copy of the temperatures table, into which each micro-batch of the topic
+    stream merges the latest valid message per sensor."""
     run = scratch_path(spark, "topic_latest_temperature")
     feed = jobs.stream_table(spark, folder, "sensor_feed")
-    jobs.run_latest(feed, f"{run}/updates", f"{run}/checkpoint")
-    return jobs.latest_table(spark, table(spark, folder, "temperatures"), f"{run}/updates")
+    jobs.create_latest(table(spark, folder, "temperatures"), f"{run}/table")
+    jobs.run_latest(feed, f"{run}/table", f"{run}/checkpoint")
+    return current_table(spark, f"{run}/table").drop("message")
 
 
 TOPIC_LATEST_TEMPERATURE_SQL = _PARSED + """,

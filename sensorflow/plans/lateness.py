@@ -65,6 +65,7 @@ def late_data_window_count(spark: SparkSession, folder: str) -> DataFrame:
     """Final 10-second window counts per sensor with late rows counted and expired
     rows left out; the expired rows are written to their own output."""
     classified = _classified(spark, folder)
+    lateness.expired_rows(classified).write.parquet(scratch_path(spark, "late_data_window_count"))
     return lateness.late_window_counts(classified)
 
 

@@ -7,6 +7,8 @@ user aggregate, which aggregate partially before their one shuffle.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -227,7 +229,7 @@ FROM w
 
 def max_temperature_agg(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's highest temperature through the user aggregate ``max_temperature``
-    (registered for SQL), applied in two salted stages so a hot sensor is split."""
+    (registered for SQL), applied within each partition first, so a hot sensor is split."""
     register_max_temperature(spark)
     df = readings(spark, folder)
     return user_aggregate(df, ["id"], "temperature", max_of, T.DoubleType(), "max_temp")
@@ -250,10 +252,23 @@ NARROW_SCHEMA = T.StructType([
 ])
 
 
-def _narrow_batch(batch: pa.RecordBatch, _ctx: object) -> pa.RecordBatch:
+class NarrowingLog:
+    """What one task narrowed; written to the executor's log when the task ends."""
+
+    def __init__(self) -> None:
+        self.rows = self.wrapped = 0
+
+    def close(self) -> None:
+        logging.getLogger(__name__).warning("narrowed %d timestamps, %d of them wrapped", self.rows, self.wrapped)
+
+
+def _narrow_batch(batch: pa.RecordBatch, log: NarrowingLog) -> pa.RecordBatch:
     ts = batch.column("timestamp")
     mask = np.asarray(ts.is_null())
-    values = np.asarray(ts.fill_null(0)).astype(np.int64).astype(np.int32)
+    wide = np.asarray(ts.fill_null(0)).astype(np.int64)
+    values = wide.astype(np.int32)
+    log.rows += len(wide)
+    log.wrapped += int((values != wide).sum())
     return pa.RecordBatch.from_arrays(
         [batch.column("seq"), batch.column("id"), pa.array(values, pa.int32(), mask=mask),
          batch.column("temperature")], schema=NARROW_ARROW)
@@ -265,9 +280,9 @@ NARROW_ARROW = pa.schema([("seq", pa.int64()), ("id", pa.string()), ("ts_int", p
 
 def narrow_timestamp_map(spark: SparkSession, folder: str) -> DataFrame:
     """Readings with the timestamp narrowed to a 32-bit int (wrapping), mapped batch by
-    batch with per-task set-up and tear-down."""
+    batch; each task opens a log of what it narrowed and writes it out at its end."""
     df = readings(spark, folder).select("seq", "id", "timestamp", "temperature")
-    return rich_map(df, _narrow_batch, NARROW_SCHEMA, open_fn=lambda: None, close_fn=lambda _c: None)
+    return rich_map(df, _narrow_batch, NARROW_SCHEMA, open_fn=NarrowingLog, close_fn=NarrowingLog.close)
 
 
 NARROW_TIMESTAMP_MAP_SQL = """

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators import rolling
 from sensorflow.plans.common import readings
+from sensorflow.session import prepare, scratch_path
+from sensorflow.streaming import jobs
+from sensorflow.streaming.sinks import read_batches
 
 
 def rolling_sum(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +91,15 @@ SELECT seq, true AS is_add, id, n AS cnt FROM n
 
 
 def running_record_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reading numbered 1, 2, 3, ... in arrival order across all sensors."""
-    return rolling.running_record_count(readings(spark, folder))
+    """Every reading numbered 1, 2, 3, ... in arrival order across all sensors.
+
+    A checkpointed stream notes the readings, so a stopped run goes on where it stopped;
+    the numbers follow from all that were noted, wherever it stopped.
+    """
+    prepare(spark)
+    run = scratch_path(spark, "running_record_count")
+    jobs.run_record_log(jobs.stream_table(spark, folder, "readings"), f"{run}/log", f"{run}/checkpoint")
+    return rolling.running_record_count(read_batches(spark, f"{run}/log"))
 
 
 RUNNING_RECORD_COUNT_SQL = "SELECT seq, row_number() OVER (ORDER BY seq) AS n FROM readings"

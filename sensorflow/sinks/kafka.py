@@ -1,7 +1,7 @@
-"""Message bodies for the readings topics and the Kafka transport.
+"""Message bodies for the readings topics, and their transport.
 
-The payload steps are plain column expressions and can be checked on any DataFrame;
-only :func:`publish` needs the Spark Kafka connector.
+A topic is a Kafka topic, which needs the Spark Kafka connector, or a shared folder of
+messages, for jobs that run without a broker.
 """
 
 from __future__ import annotations
@@ -33,6 +33,13 @@ def csv_message(*cols: Column) -> Column:
     return F.concat(*parts[:-1])
 
 
+def publish_to_folder(messages: DataFrame, folder: str) -> DataFrame:
+    """Append messages, with all their columns, to the topic kept in ``folder`` and return
+    what the topic holds."""
+    messages.write.mode("append").parquet(folder)
+    return messages.sparkSession.read.schema(messages.schema).parquet(folder)
+
+
 def publish(df: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str | None = None):
     """Write the ``value`` column (and ``key`` if present) to a Kafka topic; a streaming
     frame starts a query, a batch frame is written once."""

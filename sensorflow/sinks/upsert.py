@@ -5,8 +5,10 @@ column), so the store sees one write per key per batch, never one per reading.
 forms are safe to repeat: applying the same batch twice leaves the same table.
 
 * :func:`merge_latest` computes the table after the load as a DataFrame (a full outer
-  join of the stored table with the winners); write it as the next version of a stored
-  table folder.
+  join of the stored table with the winners).
+* :func:`upsert_folder` changes a table kept in a folder: each load writes the table's
+  next version whole, and :func:`current_table` reads the newest.  Readers of an earlier
+  version are not disturbed; versions no longer read can be deleted.
 * :func:`upsert_jdbc` stages the winners in a JDBC table and applies one ``MERGE``.
 """
 
@@ -14,9 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+VERSION = "version"
+
 
 def latest_per_key(df: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
     """One row per key: ``value`` of the row with the largest ``order`` tuple."""
@@ -25,13 +29,46 @@ def latest_per_key(df: DataFrame, key: str, value: str, order: Sequence[str]) ->
 
 
 def merge_latest(stored: DataFrame, updates: DataFrame, *, stored_key: str = "sensor",
-                 stored_value: str = "temp", key: str = "id", value: str = "temperature") -> DataFrame:
-    """The stored table after upserting ``updates`` (one row per key)."""
-    u = updates.select(F.col(key).alias("_k"), F.col(value).alias("_v"), F.lit(True).alias("_hit"))
-    s = stored.select(F.col(stored_key).alias("_k"), F.col(stored_value).alias("_old"))
+                 stored_value: str = "temp", key: str = "id", value: str = "temperature",
+                 order: str | None = None) -> DataFrame:
+    """The stored table after upserting ``updates`` (one row per key).
+
+    With ``order``, a column of both, an update older than the stored row leaves it alone,
+    so updates may arrive in any order.
+    """
+    u = updates.select(F.col(key).alias("_k"), F.col(value).alias("_v"), F.lit(True).alias("_hit"),
+                       *([F.col(order).alias("_new_at")] if order else []))
+    s = stored.select(F.col(stored_key).alias("_k"), F.col(stored_value).alias("_old"),
+                      *([F.col(order).alias("_old_at")] if order else []))
     merged = s.join(u, on="_k", how="full_outer")
+    wins = F.col("_hit")
+    if order:
+        wins = wins & (F.col("_old_at").isNull() | (F.col("_new_at") >= F.col("_old_at")))
     return merged.select(F.col("_k").alias(stored_key),
-                         F.when(F.col("_hit"), F.col("_v")).otherwise(F.col("_old")).alias(stored_value))
+                         F.when(wins, F.col("_v")).otherwise(F.col("_old")).alias(stored_value),
+                         *([F.when(wins, F.col("_new_at")).otherwise(F.col("_old_at")).alias(order)] if order else []))
+
+
+def create_folder(table: DataFrame, path: str) -> None:
+    """Keep ``table`` in folder ``path``, as its version 0."""
+    table.write.mode("overwrite").parquet(f"{path}/{VERSION}=0")
+
+
+def upsert_folder(updates: DataFrame, path: str, version: int, **columns: str) -> None:
+    """Load ``updates`` into the table in ``path``, making ``version`` of the one before.
+
+    Repeating a load replaces what its earlier attempt wrote.  ``columns`` are those of
+    :func:`merge_latest`.
+    """
+    before = updates.sparkSession.read.parquet(f"{path}/{VERSION}={version - 1}")
+    merge_latest(before, updates, **columns).write.mode("overwrite").parquet(f"{path}/{VERSION}={version}")
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of the table in ``path``."""
+    rows = spark.read.parquet(path)
+    newest = rows.agg(F.max(VERSION)).first()[0]
+    return rows.where(F.col(VERSION) == newest).drop(VERSION)
 
 
 def merge_sql(table: str, staging: str, key: str, value: str, quote: str = '"') -> str:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators.text import tokens
-from sensorflow.sinks.upsert import merge_latest
+from sensorflow.operators.windows import hourly_partials, with_event_time
+from sensorflow.sinks.upsert import create_folder, upsert_folder
 from sensorflow.sources.feed import with_parsed
 from sensorflow.sources.tables import SCHEMAS
 from sensorflow.streaming.sinks import (
@@ -92,25 +93,47 @@ def run_topic_counts(feed: DataFrame, out: str, checkpoint: str) -> None:
 
 # --- latest temperature per sensor --------------------------------------------------
 
-def latest_handler(updates: str):
-    """Per micro-batch: the winning message per sensor (latest record time, then larger
-    partition, then larger offset), kept with its order so later batches compare."""
+MESSAGE_ORDER = "struct<ingest_time: timestamp, topic_partition: int, msg_offset: bigint>"
+
+
+def create_latest(stored: DataFrame, path: str) -> None:
+    """Keep the temperatures table in ``path``, with the message each row came from."""
+    create_folder(stored.withColumn("message", F.lit(None).cast(MESSAGE_ORDER)), path)
+
+
+def latest_handler(path: str):
+    """Per micro-batch: merge the winning message per sensor (latest record time, then
+    larger partition, then larger offset) into the stored table, unless a later message
+    is already there."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = with_parsed(batch).where("valid")
-        win = F.max(F.struct("ingest_time", "topic_partition", "msg_offset", "temperature")).alias("_w")
-        write_batch(valid.groupBy("id").agg(win).select("id", "_w"), batch_id, updates)
+        order = F.struct("ingest_time", "topic_partition", "msg_offset").cast(MESSAGE_ORDER).alias("message")
+        valid = with_parsed(batch).where("valid").select("id", F.struct(order, "temperature").alias("_w"))
+        winners = valid.groupBy("id").agg(F.max("_w").alias("_w")).select("id", "_w.*")
+        upsert_folder(winners, path, batch_id + 1, order="message")
     return handle
 
 
-def run_latest(feed: DataFrame, updates: str, checkpoint: str) -> None:
-    run_to_end(start(feed, latest_handler(updates), checkpoint))
+def run_latest(feed: DataFrame, path: str, checkpoint: str) -> None:
+    run_to_end(start(feed, latest_handler(path), checkpoint))
+
 
+# --- record numbers -----------------------------------------------------------------
 
-def latest_table(spark: SparkSession, stored: DataFrame, updates: str) -> DataFrame:
-    """The stored table merged with the winners of every batch so far."""
-    winners = (read_batches(spark, updates).groupBy("id").agg(F.max("_w").alias("_w"))
-               .select("id", F.col("_w.temperature").alias("temperature")))
-    return merge_latest(stored, winners)
+def run_record_log(readings: DataFrame, out: str, checkpoint: str) -> None:
+    """Note the ``seq`` of every reading; a restarted stream goes on after the last batch."""
+    run_to_end(start(readings.select("seq"), batch_writer(out), checkpoint))
+
+
+# --- hourly summary -------------------------------------------------------------------
+
+def run_hourly_partials(readings: DataFrame, out: str, checkpoint: str) -> None:
+    """Per micro-batch, a partial summary for each sensor and hour that it touches.
+
+    The partials of an hour add up whenever they come, so the watermark, which tells how
+    far the stream has got, makes no reading too late.
+    """
+    timed = with_event_time(readings, "2 seconds")
+    run_to_end(start(timed, lambda batch, number: write_batch(hourly_partials(batch), number, out), checkpoint))
 
 
 # --- resumable per-sensor count -----------------------------------------------------

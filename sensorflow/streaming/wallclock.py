@@ -41,7 +41,10 @@ class RisingAlertProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues):
         now = timerValues.getCurrentProcessingTimeInMs()
         last, due, armed = self.state.get() if self.state.exists() else (0.0, None, None)
-        before = due
+        before, fired = due, []
+        if due is not None and due <= now:  # a due timer fires before later readings count
+            fired.append((_ts(armed), _ts(due)))
+            last, due, armed = 0.0, None, None
         batch = pd.concat(list(rows)).sort_values("seq")
         for v in batch["temperature"].tolist():
             if v >= last:
@@ -56,7 +59,8 @@ class RisingAlertProcessor(StatefulProcessor):
         if due is not None and due != before:
             self.handle.registerTimer(due)
         self.state.update((float(last), due, armed))
-        yield pd.DataFrame({"id": [], "armed_at": [], "fired_at": []}).astype(
+        yield pd.DataFrame({"id": [key[0]] * len(fired), "armed_at": [a for a, _ in fired],
+                            "fired_at": [f for _, f in fired]}).astype(
             {"id": "object", "armed_at": "datetime64[ns]", "fired_at": "datetime64[ns]"})
 
     def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo):
