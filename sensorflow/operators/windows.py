@@ -189,3 +189,11 @@ def over_rows(df: DataFrame, preceding: int = 2, key: str = "id", ts: str = "tim
         total = d if total is None else total + d
     return prev.select(seq, key, F.timestamp_seconds(F.col(ts)).alias("ts"), cnt.cast("bigint").alias("cnt"),
                        F.when(n_val > 0, total / n_val).alias("avg_temp"))
+
+
+def longest_gap(df: DataFrame, key: str = "id", ts: str = "timestamp") -> DataFrame:
+    """Longest step in seconds between neighbouring event times of a sensor: 0 when all its
+    readings share one time, null when only one reading has a time."""
+    points = _with_previous_time(_distinct_times(df, key, ts, None), key, ts)
+    longest = F.max(F.col(ts) - F.col("_prev"))
+    return points.groupBy(key).agg(F.coalesce(longest, F.when(F.sum("_n") > 1, F.lit(0))).alias("longest_gap_s"))

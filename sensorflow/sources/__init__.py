@@ -1,4 +1,4 @@
-"""Sources: stored tables, text and CSV files, the readings topic and literal rows."""
+"""Sources: stored tables, text and CSV files, and the readings topic."""
 
 from sensorflow.sources.tables import (
     GATE_CONTROLS_SCHEMA, READINGS_SCHEMA, SENSOR_FEED_SCHEMA, TEMPERATURES_SCHEMA,

@@ -1,10 +1,7 @@
-"""Text and CSV sources: lines of files in a folder, headerless reading CSV, literal rows,
-and the strict per-line reading parser."""
+"""Text and CSV sources: lines of files in a folder, and headerless CSV files of readings."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,33 +28,25 @@ def write_text_folder(lines: DataFrame, path: str, line: str = "line") -> None:
     lines.select(line).write.mode("overwrite").option("lineSep", LINE_SEP).text(path)
 
 
-def stream_text_folder(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A replayable line stream: new files in ``path`` become new lines."""
-    return (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(path)
-            .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
+# Every field is quoted, so ids keep spaces, commas, quotes and line breaks.
+CSV_FORMAT = {"header": "false", "quote": '"', "escape": '"', "lineSep": "\n",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+READINGS_PER_FILE = 5_000_000  # one task reads a file whole, as its fields may hold line breaks
 
 
-def read_csv_readings(spark: SparkSession, path: str,
-                      schema: T.StructType = CSV_READING_SCHEMA) -> DataFrame:
-    """Register-style read of headerless reading CSV with a declared schema."""
-    return spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST").csv(path)
+def write_csv_readings(df: DataFrame, path: str) -> None:
+    """Write readings as headerless CSV files of id, timestamp and temperature."""
+    (df.select(*CSV_READING_SCHEMA.names).write.options(**CSV_FORMAT)
+     .option("quoteAll", "true").option("maxRecordsPerFile", READINGS_PER_FILE).csv(path))
 
 
-def parse_reading_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Split each line on commas and cast the first three fields.
+def register_csv_readings(spark: SparkSession, path: str, name: str,
+                          schema: T.StructType = CSV_READING_SCHEMA) -> DataFrame:
+    """Register headerless CSV files of readings as table ``name`` with declared types.
 
-    Strict like a per-record parser: under ANSI mode a line with a missing or
-    non-numeric field fails the job; extra fields are ignored.
+    Empty numbers are null; an empty id is an empty string, since every reading has one.
     """
-    parts = F.split(F.col(line), ",")
-    return lines.select(
-        "*",
-        F.element_at(parts, 1).alias("id"),
-        F.trim(F.element_at(parts, 2)).cast("bigint").alias("timestamp"),
-        F.trim(F.element_at(parts, 3)).cast("double").alias("temperature"),
-    )
-
-
-def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
-    """Turn literal records (such as a control table) into a DataFrame."""
-    return spark.createDataFrame(list(rows), schema)
+    rows = (spark.read.schema(schema).options(**CSV_FORMAT).option("multiLine", "true")
+            .option("mode", "FAILFAST").csv(path).withColumn("id", F.coalesce("id", F.lit(""))))
+    rows.createOrReplaceTempView(name)
+    return rows

@@ -9,9 +9,9 @@ import pytest
 
 from oracle import compare
 from sensorflow.operators.scan import ROWS_PER_BUCKET_CONF
-from sensorflow.plans import alerts, feed, lateness, readings, rolling, windows, words
+from sensorflow.plans import alerts, feed, fleet, lateness, readings, rolling, windows, words
 
-MODULES = [alerts, feed, lateness, readings, rolling, windows, words]
+MODULES = [alerts, feed, fleet, lateness, readings, rolling, windows, words]
 
 
 def _pairs():
@@ -45,7 +45,8 @@ SCAN_JOBS = {
     "control_gate", "window_firings", "late_data_window_count", "expired_rows",
     "late_rate_by_sensor", "ascending_time_window_count", "watermark_lateness_audit",
     "marker_watermark_audit", "over_rows_avg", "session_windows", "sensor_session_stats",
-    "silent_sensor_gaps", "word_count_trace", "daily_alert_summary",
+    "silent_sensor_gaps", "word_count_trace", "daily_alert_summary", "control_temperature_lookup",
+    "sensor_health_report", "topic_jump_alert",
 }
 
 
