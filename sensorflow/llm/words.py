@@ -2,22 +2,25 @@
 
 The model drops white space and capitals and never joins characters across white space, so
 the ids of a text are those of its lower-case words in order.  Nor does it join a letter
-with punctuation after it, so a word's end marks are looked up apart.  A worker keeps the
-ids of the words it has met, also for its later tasks.
+with punctuation after it, so a word's end marks are looked up apart.  Words of small
+letters alone need none of the model's clean-up, so they go straight to its merges.  A
+worker keeps the ids of the words it has met, also for its later tasks.
 """
 
 from __future__ import annotations
 
 import os
+from unicodedata import is_normalized
 
 import numpy as np
 
 from sensorflow.llm.kept import kept
 
-MOST_WORDS = 700_000  # kept per worker, about 130 MB
+MOST_WORDS = 300_000  # kept per worker, about 60 MB
 WORDS_AT_ONCE = 400
 SEPARATOR = "\x01"  # a control character, which the model gives an id of its own
 END_MARKS = b".,;:!?*&%$#|)\"'"
+WORD_END = "</w>"  # ends the last token of every word
 
 
 def encoder(model: bytes) -> "WordEncoder":
@@ -25,16 +28,29 @@ def encoder(model: bytes) -> "WordEncoder":
     return kept(("words", hash(model)), lambda: WordEncoder(model))
 
 
+def is_plain(word: str) -> bool:
+    """Whether the model's clean-up leaves a word as it is and in one part: small Latin, Greek
+    or Cyrillic letters, each a single character."""
+    return word.isalpha() and (word.isascii() or (
+        max(word) < "\u0530" and word == word.lower() and is_normalized("NFC", word)))
+
+
 class WordEncoder:
     """Encodes texts to packed little-endian unsigned 32-bit ids."""
 
     def __init__(self, model: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(model.decode("utf-8"))
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.separator, = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.merges.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
 
     def packed(self, text: str | None) -> bytes:
@@ -58,14 +74,25 @@ class WordEncoder:
         self.known.update((word, self.known[stem] + self.known[word[len(stem):]]) for word, stem in marked)
 
     def encode(self, words: list[bytes]) -> None:
-        """Have the model encode words, many in one call with separators between them."""
-        texts = [word.decode("utf-8") for word in words]
-        apart = [[text] for text in texts if SEPARATOR in text]
-        texts = [text for text in texts if SEPARATOR not in text]
-        for part in (*apart, *(texts[at:at + WORDS_AT_ONCE] for at in range(0, len(texts), WORDS_AT_ONCE))):
+        """Have the model encode words, many in one call."""
+        plain, others = [], []
+        for word in words:
+            text = word.decode("utf-8")
+            (plain if is_plain(text) else others).append(text)
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[at:at + WORDS_AT_ONCE]
+            ids = np.array(self.merges.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            self.keep(part, ids, np.flatnonzero(self.ends_word[ids]) + 1, 0)
+        apart = [[text] for text in others if SEPARATOR in text]
+        others = [text for text in others if SEPARATOR not in text]
+        for part in (*apart, *(others[at:at + WORDS_AT_ONCE] for at in range(0, len(others), WORDS_AT_ONCE))):
             ids = np.array(self.tokenizer.encode(f" {SEPARATOR} ".join(part), add_special_tokens=False).ids, "<u4")
-            ends = [*(np.flatnonzero(ids == self.separator).tolist() if len(part) > 1 else ()), len(ids)]
-            packed, start = ids.tobytes(), 0
-            for text, end in zip(part, ends):
-                self.known[text.encode("utf-8")] = packed[4 * start:4 * end]
-                start = end + 1
+            inner = np.flatnonzero(ids == self.separator) if len(part) > 1 else ids[:0]
+            self.keep(part, ids, np.append(inner, len(ids)), 1)
+
+    def keep(self, texts: list[str], ids: np.ndarray, ends: np.ndarray, between: int) -> None:
+        """Keep the ids of words that lie one after another, ``between`` ids apart."""
+        packed, start = ids.tobytes(), 0
+        for text, end in zip(texts, ends.tolist(), strict=True):
+            self.known[text.encode("utf-8")] = packed[4 * start:4 * end]
+            start = end + between

@@ -35,6 +35,11 @@ def test_word_encoder_gives_the_library_ids(text):
     assert np.frombuffer(encoder(WORD_MODEL).packed(text), "<u4").tolist() == ids_of(text)
 
 
+def test_every_latin_greek_and_cyrillic_character():
+    text = " ".join(f"{chr(code)} ab{chr(code)}e" for code in range(0x20, 0x600))
+    assert np.frombuffer(encoder(WORD_MODEL).packed(text), "<u4").tolist() == ids_of(text)
+
+
 @settings(max_examples=400, deadline=None)
 @given(ANY_TEXT)
 def test_byte_bpe_gives_the_library_ids(text):
