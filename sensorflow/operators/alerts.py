@@ -3,22 +3,21 @@ control gate that lets a sensor's readings through while it is open.
 
 Jump alerts and the gate are prefix scans in arrival order (previous reading, largest
 deadline so far), computed by the two-level scan so that hot sensors split over tasks.
-The rising alert is a state machine with a timer; it runs as one ordered pass per
-sensor over a hash-partitioned, sorted stream of rows, without materialising a sensor's
-rows in memory.
+The rising alert is a state machine with a timer; it walks a sensor's rows in order,
+without materialising them in memory.  Large inputs are cut into blocks where the timer's
+state does not depend on what came before, so that a hot sensor splits over tasks too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorflow.operators.scan import add_buckets, running
+from sensorflow.operators.scan import BUCKET, add_buckets, is_single_bucket, running
 
 JUMP_THRESHOLD = 10.0
 RISE_INTERVAL_S = 10
@@ -110,57 +109,64 @@ class RisingState:
             self.due = self.armed_at = None
         self.last = v
 
-    def flush(self, out: list) -> None:
-        """End of input: a pending timer fires."""
-        if self.due is not None:
-            out.append((self.armed_at, self.due))
-            self.due = self.armed_at = None
+
+_ARROW_RISING = pa.schema([("id", pa.string()), ("armed_at", pa.int64()), ("fired_at", pa.int64())])
+END_OF_INPUT = (1 << 63) - 1
 
 
 def _rising_partition(interval: int):
+    """Walk rows sorted by sensor, block and arrival; a block's first row brings its state."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = None
-        state = RisingState()
+        block, state = None, RisingState()
         for batch in batches:
-            ids = batch.column("id").to_pylist()
-            ts = batch.column("timestamp").to_numpy(zero_copy_only=False)
-            vs = batch.column("temperature").to_numpy(zero_copy_only=False)
-            out_id, out_armed, out_fired = [], [], []
-            fired: list = []
-            for i in range(len(ids)):
-                if ids[i] != key:
-                    state.flush(fired)
-                    if fired:
-                        out_id.extend([key] * len(fired))
-                        out_armed.extend(a for a, _ in fired)
-                        out_fired.extend(f for _, f in fired)
-                        fired = []
-                    key, state = ids[i], RisingState()
-                state.step(int(ts[i]), float(vs[i]), interval, fired)
-                if fired:
-                    out_id.extend([key] * len(fired))
-                    out_armed.extend(a for a, _ in fired)
-                    out_fired.extend(f for _, f in fired)
-                    fired = []
+            out_id, out_fired = [], []
+            for key, number, t, v, last, armed_at in zip(*(column.to_pylist() for column in batch.columns)):
+                if (key, number) != block:
+                    block, state = (key, number), RisingState()
+                    if number >= 0:
+                        state.last = last
+                        if armed_at is not None:
+                            state.armed_at, state.due = armed_at, armed_at + interval
+                state.step(t, v, interval, out_fired)
+                if len(out_fired) > len(out_id):
+                    out_id.append(key)
             if out_id:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(out_id, pa.string()), pa.array(out_armed, pa.int64()),
-                     pa.array(out_fired, pa.int64())], schema=_ARROW_RISING)
-        fired = []
-        state.flush(fired)
-        if fired:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([key] * len(fired), pa.string()),
-                 pa.array([a for a, _ in fired], pa.int64()),
-                 pa.array([f for _, f in fired], pa.int64())], schema=_ARROW_RISING)
+                armed, fired = zip(*out_fired)
+                yield pa.RecordBatch.from_arrays([pa.array(out_id, pa.string()), pa.array(armed, pa.int64()),
+                                                  pa.array(fired, pa.int64())], schema=_ARROW_RISING)
     return run
 
 
-_ARROW_RISING = pa.schema([("id", pa.string()), ("armed_at", pa.int64()), ("fired_at", pa.int64())])
+def _with_blocks(rows: DataFrame, interval: int) -> DataFrame:
+    """Add ``_block``, and the state ``_last`` and ``_armed_at`` before a row where it is known.
+
+    A lower reading cancels the timer, or fires it and arms one at its own time.  If the
+    next reading is lower again and comes before that one is due, no timer is left; if it is
+    not lower and comes when that one is due, the timer is armed at its time.  Either way
+    the state is known whatever came before.  A sensor's first such row in each bucket
+    starts a block.  Block -1 starts with the sensor's first reading.
+    """
+    if is_single_bucket(rows):
+        return rows.select("*", F.lit(-1).alias("_block"), F.lit(None).cast("double").alias("_last"),
+                           F.lit(None).cast("long").alias("_armed_at"))
+    order = Window.partitionBy("id", BUCKET).orderBy("seq", "timestamp")
+
+    def before(column: str, rows_back: int) -> Column:
+        return F.lag(column, rows_back).over(order)
+
+    lagged = rows.select("*", before("timestamp", 1).alias("_t1"), before("timestamp", 2).alias("_t2"),
+                         *(before("temperature", back).alias(f"_v{back}") for back in (1, 2, 3)))
+    fell, due = F.col("_v2") < F.col("_v3"), F.col("_t1") >= F.col("_t2") + interval
+    cancelled = fell & ~due & (F.col("_v1") < F.col("_v2"))
+    armed = fell & due & (F.col("_v1") >= F.col("_v2")) & (F.col("_v1") >= 0) & ~F.isnan("_v1")
+    known = lagged.select("id", "seq", "timestamp", "temperature", BUCKET, F.col("_v1").alias("_last"),
+                          F.when(armed, F.col("_t1")).alias("_armed_at"), (cancelled | armed).alias("_known"))
+    return running(known, keys=["id"], order=["seq", "timestamp"],
+                   aggs={"_block": ("max", F.when(F.col("_known"), F.col(BUCKET)))}).fillna(-1, ["_block"])
 
 
 def rising_alerts(df: DataFrame, interval: int = RISE_INTERVAL_S, key: str = "id",
-                  seq: str = "seq", partitions: int | None = None) -> DataFrame:
+                  seq: str = "seq", rows_per_bucket: int | None = None) -> DataFrame:
     """Alerts ``(id, armed_at, fired_at)`` when a sensor's temperature has not fallen for
     ``interval`` seconds of its own event-time clock.
 
@@ -168,11 +174,15 @@ def rising_alerts(df: DataFrame, interval: int = RISE_INTERVAL_S, key: str = "id
     time ``t`` a timer due at or before ``t`` fires first (and resets ``last``); then a
     reading not below ``last`` arms a timer due ``t + interval`` if none is set, and a
     lower one cancels it; then ``last`` becomes the reading.  Timers pending at the end
-    fire.  Rows are hash-partitioned by key and sorted by ``(key, seq)``; each task walks
-    its keys in order, holding one key's state at a time.
+    fire.  Each task walks blocks of a key's rows in order, holding one state at a time.
+    Only a key whose temperature hardly ever falls stays in one block.
     """
     rows = (df.where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
-            .select(F.col(key).alias("id"), seq, "timestamp", "temperature"))
-    rows = rows.repartition(partitions, "id") if partitions else rows.repartition("id")
-    ordered = rows.sortWithinPartitions("id", seq).select("id", "timestamp", "temperature")
-    return ordered.mapInArrow(_rising_partition(interval), RISING_SCHEMA)
+            .select(F.col(key).alias("id"), F.col(seq).alias("seq"), "timestamp", "temperature"))
+    # a last row per key, later than any timer, fires the one still pending
+    ends = rows.groupBy("id").agg(F.max("seq").alias("seq")).select(
+        "id", "seq", F.lit(END_OF_INPUT).alias("timestamp"), F.lit(float("-inf")).alias("temperature"))
+    blocks = _with_blocks(add_buckets(rows.unionByName(ends), "seq", rows_per_bucket=rows_per_bucket), interval)
+    return (blocks.repartition("id", "_block").sortWithinPartitions("id", "_block", "seq", "timestamp")
+            .select("id", "_block", "timestamp", "temperature", "_last", "_armed_at")
+            .mapInArrow(_rising_partition(interval), RISING_SCHEMA))

@@ -46,7 +46,7 @@ SCAN_JOBS = {
     "late_rate_by_sensor", "ascending_time_window_count", "watermark_lateness_audit",
     "marker_watermark_audit", "over_rows_avg", "session_windows", "sensor_session_stats",
     "silent_sensor_gaps", "word_count_trace", "daily_alert_summary", "control_temperature_lookup",
-    "sensor_health_report", "topic_jump_alert",
+    "sensor_health_report", "topic_jump_alert", "rising_alert",
 }
 
 

@@ -2,6 +2,7 @@
 thresholds, timers, gates, late data and JVM string rules."""
 
 import datetime
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,41 @@ def test_rising_alert_timer(spark, pairs, alerts_at):
     assert sorted(r["fired_at"] for r in got.collect()) == alerts_at
 
 
+def rising_by_hand(rows, interval=10):
+    """The rising alert, reading by reading."""
+    found = []
+    for key in {row[1] for row in rows}:
+        last, armed = 0.0, None
+        for _, _, t, v in sorted(row for row in rows if row[1] == key):
+            if armed is not None and armed + interval <= t:
+                found.append((key, armed, armed + interval))
+                last, armed = 0.0, None
+            if not v >= last:
+                armed = None
+            elif armed is None:
+                armed = t
+            last = v
+        if armed is not None:
+            found.append((key, armed, armed + interval))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("step", [2, 6, 14])
+def test_rising_alert_splits_a_hot_sensor(spark, step):
+    draw = random.Random(step)
+    rows, clock = [], 0
+    for seq in range(4000):
+        clock += draw.randrange(step)
+        value = draw.choice([float("nan"), -3.0, 0.0, 5.0, 5.0, draw.uniform(-5, 40), draw.uniform(-5, 40)])
+        rows.append((seq, draw.choice(["hot", "hot", "hot", "mild", f"rare{seq % 40}"]), clock - draw.choice([0, 0, 0, 30]), value))
+    df = spark.createDataFrame(rows, "seq long, id string, timestamp long, temperature double")
+    got = alerts.rising_alerts(df, 10, rows_per_bucket=150)
+    assert sorted(map(tuple, got.collect())) == rising_by_hand(rows)
+    blocks = alerts._with_blocks(alerts.add_buckets(df, "seq", rows_per_bucket=150), 10)
+    sizes = [row["count"] for row in blocks.where("id = 'hot'").groupBy("_block").count().collect()]
+    assert max(sizes) < 400
+
+
 def test_jump_alert_forms(spark):
     df = one_key(spark, [(i, v) for i, v in enumerate([20.0, 30.0, 41.0, 25.0])])
     cols = ("previous", "current")
