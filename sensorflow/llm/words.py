@@ -77,22 +77,23 @@ class WordEncoder:
         """Have the model encode words, many in one call."""
         plain, others = [], []
         for word in words:
-            text = word.decode("utf-8")
-            (plain if is_plain(text) else others).append(text)
+            (plain if word.isalpha() or is_plain(word.decode("utf-8")) else others).append(word)
         for at in range(0, len(plain), WORDS_AT_ONCE):
             part = plain[at:at + WORDS_AT_ONCE]
-            ids = np.array(self.merges.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            text = b" ".join(part).decode("utf-8")
+            ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             self.keep(part, ids, np.flatnonzero(self.ends_word[ids]) + 1, 0)
-        apart = [[text] for text in others if SEPARATOR in text]
-        others = [text for text in others if SEPARATOR not in text]
+        apart = [[word] for word in others if SEPARATOR.encode() in word]
+        others = [word for word in others if SEPARATOR.encode() not in word]
         for part in (*apart, *(others[at:at + WORDS_AT_ONCE] for at in range(0, len(others), WORDS_AT_ONCE))):
-            ids = np.array(self.tokenizer.encode(f" {SEPARATOR} ".join(part), add_special_tokens=False).ids, "<u4")
+            text = f" {SEPARATOR} ".encode().join(part).decode("utf-8")
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
             inner = np.flatnonzero(ids == self.separator) if len(part) > 1 else ids[:0]
             self.keep(part, ids, np.append(inner, len(ids)), 1)
 
-    def keep(self, texts: list[str], ids: np.ndarray, ends: np.ndarray, between: int) -> None:
+    def keep(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray, between: int) -> None:
         """Keep the ids of words that lie one after another, ``between`` ids apart."""
         packed, start = ids.tobytes(), 0
-        for text, end in zip(texts, ends.tolist(), strict=True):
-            self.known[text.encode("utf-8")] = packed[4 * start:4 * end]
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self.known[word] = packed[4 * start:4 * end]
             start = end + between
