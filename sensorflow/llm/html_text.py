@@ -7,8 +7,9 @@ subsequence, and the lines they share are deleted.
 
 Two articles may quote the same passage, and some pages have no neighbour.  So a line within
 the page's own ``article`` or ``main`` element is kept although it is shared, and a line
-within a menu, form, advert, footer or the like is deleted although it is not.  On a page
-with an ``article`` or ``main`` element, that element holds the whole main text.
+within a menu, form, advert, footer or the like is deleted although it is not.  All other
+lines stand or fall by the comparison, also on a page with an ``article`` element, which may
+be a mere teaser beside the text.
 
 Null and empty pages have an empty text; null URLs belong to a host without a name.
 An empty table gives an empty result.  Repeated rows are each other's neighbours, and what
@@ -177,9 +178,8 @@ def main_text(page: str | None, repeated: list[int] | None) -> str:
     """The lines of a page that are its own, joined by line ends."""
     found = lines(page)
     gone = set(repeated or ())
-    has_main = any(place == IN_MAIN for _, place in found)
     return "\n".join(text for at, (text, place) in enumerate(found)
-                     if (place == IN_MAIN if has_main else place == OPEN and at not in gone))
+                     if place == IN_MAIN or place == OPEN and at not in gone)
 
 
 def extract(pages: DataFrame) -> DataFrame:

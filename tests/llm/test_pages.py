@@ -29,6 +29,13 @@ def test_main_texts(spark):
     assert html_text.extract(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_shared_lines_decide_beside_an_article_element(spark):
+    page = "<div>Home</div><div>{}</div><article>Teaser</article><div>Imprint</div>"
+    pages = [(n, f"http://a.example.com/{n}", page.format(f"Own text {n}")) for n in (1, 2)]
+    texts = {row.page_id: row.text for row in html_text.extract(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert texts == {1: "Own text 1\nTeaser", 2: "Own text 2\nTeaser"}
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(0, 5), max_size=12), st.lists(st.integers(0, 5), max_size=12))
 def test_shared_lines_are_a_longest_common_subsequence(one, other):
