@@ -11,6 +11,10 @@ within a menu, form, advert, footer or the like is deleted although it is not.
 lines stand or fall by the comparison, also on a page with an ``article`` element, which may
 be a mere teaser beside the text.
 
+Class names tell less than elements do: ``has-sidebar`` or ``widget`` may stand on a wrapper of the
+whole page.  So they never mark the page, its body or an article, and an article within a part
+marked by its name alone is main text, unless the part lies in an article itself, as comments do.
+
 Null and empty pages have an empty text; null URLs belong to a host without a name.
 An empty table gives an empty result.  Repeated rows are each other's neighbours, and what
 they share outside their articles is deleted.
@@ -39,13 +43,18 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SELF_CLOSING = frozenset("dd dt li option p td th tr".split())  # a new one ends the one before
 MAIN = frozenset(("article", "main"))
+WHOLE = MAIN | {"html", "body"}  # never marked by a class name
 ASIDE = frozenset("aside button dialog footer form head menu nav".split())
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
+#: Names of parts beside the text, but not names that say which parts a page has, as in ``no-sidebar``.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|"
-    r"navigation|newsletter|notices?|popup|promo|related|share|sidebar|social|sponsored|toolbar|widget)(?:$|[\s_-])", re.I)
-#: Where a line stands: outside any known part, in the main element, or beside the text.
-OPEN, IN_MAIN, BESIDE = 0, 1, 2
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])"
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|navigation|"
+    r"newsletter|notices?|popup|promo|related|share|sidebar|social|sponsored|toolbar|widget)"
+    r"(?![_-](?:open|closed|enabled|disabled)\b)(?:$|[\s_-])", re.I)
+#: Where a line stands: outside any known part, in the main element, beside the text, or in a
+#: part that only its class name sets beside the text.
+OPEN, IN_MAIN, BESIDE, NAMED = 0, 1, 2, 3
 CHUNK = "chunk"
 
 
@@ -83,11 +92,13 @@ def lines(page: str | None) -> list[tuple[str, int]]:
             if name in SELF_CLOSING and stack and stack[-1][0] == name:
                 place = stack.pop()[1]
             stack.append((name, place))
-            if name in ASIDE or name == "header" and place != IN_MAIN or \
-                    match[4] and any(ASIDE_NAMES.search(x) for x in NAMES.findall(match[4])):
+            if name in ASIDE or name == "header" and place != IN_MAIN:
                 place = BESIDE
-            elif name in MAIN and place == OPEN:
+            elif name in MAIN and place != BESIDE:
                 place = IN_MAIN
+            elif name not in WHOLE and place != BESIDE and match[4] and \
+                    any(ASIDE_NAMES.search(x) for x in NAMES.findall(match[4])):
+                place = BESIDE if any(outer == "article" for outer, _ in stack) else NAMED
     close_line()
     return found
 

@@ -36,6 +36,15 @@ def test_shared_lines_decide_beside_an_article_element(spark):
     assert texts == {1: "Own text 1\nTeaser", 2: "Own text 2\nTeaser"}
 
 
+def test_class_names_of_wrappers_lose_no_article():
+    article = "<article class='category-social'><p>Text</p><div id=comments><article>I agree</article></div></article>"
+    for page in ("<body class='has-sidebar'>{}</body>", "<body class='sidebar'><main class='widget'>{}</main></body>",
+                 "<div class='no-sidebar comments-open'>{}</div>", "<div class='widget'><div>Menu</div>{}</div>"):
+        assert html_text.main_text(page.format(article), []) == "Text"
+    assert html_text.main_text("<div class='page has-sidebar'><div>Text</div><div class='left sidebar'>Menu</div></div>", []) == "Text"
+    assert html_text.main_text("<aside><article>Teaser</article></aside><div class='sidebar-left'>Menu</div>", []) == ""
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(0, 5), max_size=12), st.lists(st.integers(0, 5), max_size=12))
 def test_shared_lines_are_a_longest_common_subsequence(one, other):
