@@ -16,6 +16,7 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BASE32 = UPPER + "234567"
 LETTERS = UPPER + UPPER.lower()
 BASE62 = LETTERS + "0123456789"
+SYMBOLS = "!#$%&*+-.:;=?@^_~"
 SECRET_NAMES = ("token", "secret", "password", "passwd", "api_key", "apikey", "auth", "access_key", "private_key")
 PLAIN_NAMES = ("commit", "checksum", "sha1", "md5", "digest", "revision", "uuid", "order", "invoice", "id", "build")
 
@@ -29,7 +30,7 @@ class Finding(NamedTuple):
     secret: bool
 
 
-def starter_findings(words: list[str], rows: int = 3000, seed: int = 1) -> list[Finding]:
+def starter_findings(words: list[str], rows: int = 6000, seed: int = 1) -> list[Finding]:
     """Labelled findings, half of them secrets, set among ``words``."""
     draw = random.Random(seed)
 
@@ -45,6 +46,26 @@ def starter_findings(words: list[str], rows: int = 3000, seed: int = 1) -> list[
             word += draw.choice(words)
         return draw.choice((word, word.upper(), word.capitalize()))
 
+    def password() -> str:
+        word = draw.choice(words)
+        if draw.random() < 0.5:
+            word = word.translate(str.maketrans("aeio", "4310"))
+        parts = [draw.choice((word, word.capitalize())), some("0123456789", draw.randint(1, 4)), some(SYMBOLS, draw.randint(0, 2))]
+        if draw.random() < 0.3:
+            draw.shuffle(parts)
+        return "".join(parts) if len(word) > 3 else "".join(parts) + some(BASE62, 4)
+
+    def url() -> str:
+        return draw.choice(("postgres", "mysql", "redis", "amqp", "mongodb", "https", "ftp")) + "://" + draw.choice((*words, "")) + ":"
+
+    def host() -> str:
+        return "@" + draw.choice(words) + draw.choice(("", ".example.com", ":5432/" + draw.choice(words)))
+
+    def code() -> str:
+        one, two = draw.choice(words), draw.choice(words)
+        return draw.choice((f"{one}_{two}", f"{one}.{two}", f"{one}_{two}(", f"{one}.{two}[", f"${{{one.upper()}_{two.upper()}",
+                            f"${one.upper()}", f"{{{{ {one}", f"/{one}/{two}", f"https://{one}.example.com/{two}", f"{one}{two.capitalize()}"))
+
     secrets = (
         lambda: ("", "AKIA" + some(BASE32, 16)),
         lambda: (named(SECRET_NAMES), "AKIA" + some(BASE32, 16)),
@@ -55,6 +76,11 @@ def starter_findings(words: list[str], rows: int = 3000, seed: int = 1) -> list[
         lambda: ("", draw.choice(("sk_live_", "rk_live_", "xoxb-")) + some(BASE62, 24)),
         lambda: ("", "AIza" + some(BASE62 + "-_", 35)),
         lambda: ("Bearer ", "eyJ" + some(BASE62 + "-_", draw.randint(30, 90))),
+        lambda: (named(SECRET_NAMES), password()),
+        lambda: (named(SECRET_NAMES), password()),
+        lambda: (named(SECRET_NAMES), some(BASE62, 1) + some(BASE62 + SYMBOLS, draw.randint(6, 22)) + some(BASE62, 1)),
+        lambda: (url(), draw.choice((password(), some(BASE62 + SYMBOLS, draw.randint(6, 24)))), host()),
+        lambda: (url(), draw.choice(words), host()),
     )
     others = (
         lambda: (named(PLAIN_NAMES), some(HEX, draw.choice((32, 40, 64)))),
@@ -67,13 +93,22 @@ def starter_findings(words: list[str], rows: int = 3000, seed: int = 1) -> list[
         lambda: ("", "-".join(some("0123456789", size) for size in (4, 4, 4, 4))),
         lambda: (named(SECRET_NAMES), draw.choice("xX0*-_1") * draw.randint(16, 32)),
         lambda: (named(SECRET_NAMES), draw.choice(("your", "my", "example", "insert")) + "_" + long_word()),
+        lambda: (named(SECRET_NAMES), draw.choice((str.lower, str.upper, str.capitalize))(draw.choice(words))),
+        lambda: (draw.choice(SECRET_NAMES) + ': "', " ".join(draw.choice(words) for _ in range(draw.randint(2, 9)))),
+        lambda: (named(SECRET_NAMES), some("0123456789", draw.randint(1, 5))),
+        lambda: (named(SECRET_NAMES), draw.choice(".,:-/").join(some("0123456789", draw.randint(1, 4)) for _ in range(draw.randint(2, 3)))),
+        lambda: (named(SECRET_NAMES), draw.choice("xX*.-") * draw.randint(1, 15)),
+        lambda: (named(SECRET_NAMES), code()),
+        lambda: (named(SECRET_NAMES), code()),
+        lambda: (url(), draw.choice(("*" * draw.randint(3, 9), "x" * draw.randint(3, 9), f"${{{draw.choice(words).upper()}}}")), host()),
     )
     found = []
     for number in range(rows):
         secret = number % 2 == 0
-        name, candidate = draw.choice(secrets if secret else others)()
+        name, candidate, *end = draw.choice(secrets if secret else others)()
         path = draw.choice(("src/app.py", "config/prod.env", "deploy.yaml", "notes.txt", "") if secret or draw.random() < 0.7
                            else ("tests/fixtures/sample.json", "docs/example.md", "package-lock.json"))
         before, after = (" ".join(draw.choice(words) for _ in range(3)) for _ in range(2))
-        found.append(Finding(candidate, f"{before} {name}", draw.choice(('"', "'", "")) + f" {after}", path, secret))
+        end = end[0] if end else '"' if name.endswith('"') else draw.choice(('"', "'", ""))
+        found.append(Finding(candidate, f"{before} {name}", f"{end} {after}", path, secret))
     return found

@@ -1,9 +1,10 @@
 """Credentials in texts, with a random forest that removes false findings.
 
-A pattern proposes every long run of letters, digits and symbols that is not just a plain
-word.  Most such runs are identifiers, checksums or long words.  A random forest, trained on
-labelled findings, tells them apart by their length, their character transitions, how much
-of them dictionary words cover, the path they were found at and the words beside them.
+Patterns propose every long run of letters, digits and symbols that is not just a plain word,
+every value that is assigned to a secret's name, and every password in a URL.  Most of them are
+identifiers, checksums, words or code.  A random forest, trained on labelled findings, tells them
+apart by their length, their character transitions, how much of them dictionary words cover, the
+path they were found at and the words beside them.  Secrets that overlap are reported as one.
 
 Null texts have no findings, null paths count as empty.  An empty table gives an empty
 result.  Repeated rows are scanned each.  Columns of other names are carried along when
@@ -29,6 +30,16 @@ from sensorflow.llm.findings import Finding, starter_findings
 
 #: At least 16 characters, with a digit or two capitals: plain words are passed over early.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*(?:[0-9]|[A-Z][A-Za-z+/_-]*[A-Z]))[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_-])")
+#: A value of any length and any symbols behind a secret's name and = or :, in quotes or up to a space.
+ASSIGNED_VALUE = re.compile(
+    r"(?i:token|secret|passw|passphrase|pwd|(?:api|access|private).?key|auth(?!ors?\b)|credential|(?<![a-z])pass(?![a-z]))"
+    r"""[\w-]{0,40}+["']?\s*+(?::\s*+\w++\s*+=\s*+(?=["'])|=>|[:=]{1,3}+)\s*+"""
+    r"""(?:"((?:\\.|[^"\\\n])++)"|'((?:\\.|[^'\\\n])++)'|["']?([^\s"']*[^\s"',;.)\]}]))""")
+URL_PASSWORD = re.compile(r"""://[^\s/:@"'<>]*+:(?!\d+[?#])([^\s/"'<>]+)@(?=[\w\[$\{])""")
+IN_URL = re.compile(r"(?:://|^)[^\s/:@]*:$")
+#: Code or a blank to fill in, where a value could stand.
+PLACEHOLDER = re.compile(r"\$\{?\w+.*|\{\{?\w.*|<.*|%[(\w].*|[A-Za-z_][\w.]*[(\[].*|[A-Za-z_]\w*(?:(?:\.|->|::)[A-Za-z_]\w*)+.*|"
+                         r"[a-z][a-z0-9+.-]*://.*|[./~]?/.*|(.)\1*", re.S)
 SECRET_HINT = re.compile(r"(?i)(?:token|secret|passw|api.?key|auth|bearer|credential|access.?key|private.?key)[\w-]*[\s\"':=]*$")
 PLAIN_HINT = re.compile(r"(?i)(?:commit|checksum|sha\d*|md5|digest|hash|revision|uuid|guid|order|invoice|id|build)[\s\"':=]*$")
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
@@ -83,6 +94,7 @@ def features(candidate: str, before: str, after: str, path: str, words: frozense
         covered(candidate, words), bool(PREFIX.match(candidate)), candidate.count("/"),
         bool(SECRET_HINT.search(before)), bool(PLAIN_HINT.search(before)), bool(ASSIGNED.search(before)),
         after[:1] in ("\"", "'"), bool(SAMPLE_PATH.search(path)),
+        after[:1] == "@" and bool(IN_URL.search(before)), bool(PLACEHOLDER.fullmatch(candidate)), candidate.count(" "),
     ]
 
 
@@ -99,15 +111,30 @@ def starter_scanner(tokenizer_dir: str | None = None) -> Scanner:
     return train(starter_findings(words), words)
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of everything in a text that could be a secret, in order; some overlap."""
+    spans = {match.span() for match in CANDIDATE.finditer(text)}
+    for pattern in (ASSIGNED_VALUE, URL_PASSWORD):
+        spans.update(match.span(match.lastindex) for match in pattern.finditer(text))
+    return sorted(spans)
+
+
 def find(text: str | None, path: str | None, scanner: Scanner) -> list[tuple[int, int, float]]:
     """Start, end and chance of every candidate that is more likely a secret than not."""
     text = text or ""
-    spans = [match.span() for match in CANDIDATE.finditer(text)]
+    spans = candidates(text)
     if not spans:
         return []
     rows = np.array([features(text[a:b], text[max(0, a - NEAR):a], text[b:b + NEAR], path or "", scanner.words,
                               scanner.transitions) for a, b in spans], float)
-    return [(a, b, chance) for (a, b), chance in zip(spans, forest.chance(scanner.trees, rows).tolist()) if chance >= 0.5]
+    found: list[tuple[int, int, float]] = []
+    for (a, b), chance in zip(spans, forest.chance(scanner.trees, rows).tolist()):
+        if chance >= 0.5:
+            if found and a < found[-1][1]:
+                first, last, other = found.pop()
+                a, b, chance = first, max(b, last), max(chance, other)
+            found.append((a, b, chance))
+    return found
 
 
 def scan(docs: DataFrame, scanner: Scanner, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:

@@ -41,3 +41,15 @@ def test_secrets_are_masked_and_clean_texts_kept(spark, odd_docs):
     masked = {row.doc_id: row.masked for row in docs.select("doc_id", secrets.redacted(docs, scanner).alias("masked")).collect()}
     assert masked.pop(999) == text.replace(key, secrets.MASK).replace(token, secrets.MASK)
     assert masked == {row.doc_id: row.text for row in odd_docs.collect()}
+
+
+def test_short_passwords_are_masked(spark):
+    scanner = secrets.starter_scanner()
+    # the passwords are made up for this test
+    texts = {'password = "Tr0ub4dor&3" # old': 'password = "[secret]" # old', "see postgres://user:pa55!x@host/a": "see postgres://user:[secret]@host/a",
+             '{"passwd": "hunter2"}': '{"passwd": "[secret]"}', "password: str = 'x9!q Z7'": "password: str = '[secret]'",
+             "token=" + "aB3x" * 5 + "&9!": "token=[secret]"}
+    texts |= {text: text for text in ("password: required", "max_tokens = 512", "tokens: 1,024", "token = get_token()", "author: Miller",
+                                      'password = os.environ["DB"]', "amqp://user:${SECRET}@host", "http://host:80/a@b")}
+    docs = spark.createDataFrame([(text, "") for text in texts], "text string, source string")
+    assert {row.text: row.masked for row in docs.select("text", secrets.redacted(docs, scanner).alias("masked")).collect()} == texts
