@@ -15,7 +15,8 @@ Inside a shard, a vantage-point tree over whole fingerprints finds the exact pai
 more fingerprints there are, the narrower the bands and the more shards.
 
 Null and blank texts have fingerprint zero, which is linked like any other.  An empty table
-gives an empty result.  Repeated rows share a fingerprint and so a component.
+gives an empty result.  Repeated rows share a fingerprint and so a component.  Different texts may share a key,
+as in tables merged from several sources: links run between fingerprints, not keys.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ THIRDS = ((0, 21), (21, 21), (42, 22))
 VANTAGE = np.uint64(0x9E3779B97F4A7C15)  # any point serves; this one has mixed bits
 HASHES_AT_ONCE = 1 << 16
 PAIRS_AT_ONCE = 1 << 20
+TEXT_HASH = "_text_hash"
 
 
 def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
@@ -57,16 +59,19 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     return int.from_bytes(np.packbits(2 * set_bits > len(stops)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
-    """doc_id and fingerprint (a signed 64-bit integer) of every text."""
+def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
+                 carried: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id and fingerprint (a signed 64-bit integer) of every text, and the ``carried`` columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(x.as_py(), shingle) for x in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), *batch.columns[2:]],
+                                             names=["doc_id", "fingerprint", *carried])
 
-    return docs.select(F.col(key), F.col(text)).mapInArrow(run, f"doc_id {dict(docs.dtypes)[key]}, fingerprint long")
+    kinds = dict(docs.dtypes)
+    return docs.select(key, text, *carried).mapInArrow(
+        run, ", ".join([f"doc_id {kinds[key]}", "fingerprint long", *(f"{name} {kinds[name]}" for name in carried)]))
 
 
 def band_width(points: int) -> int:
@@ -201,20 +206,41 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     if not 0 <= distance <= 5:
         raise ValueError("distance must lie between 0 and 5")
     found = tables.stored(fingerprints(docs, key, text, shingle), "fingerprints")
-    points = tables.stored(found.groupBy("fingerprint").agg(F.min(F.col("doc_id").cast("long")).alias("node"))
-                           .where("node is not null").select("node", "fingerprint"), "points")
-    links = tables.stored(shard_links(shards(points, band_width(points.count())), distance).distinct(), "links")
-    reached = connected_components(links)
-    groups = points.join(reached, "node", "left").select(
-        "fingerprint", F.coalesce("component_id", "node").alias("component_id"))
-    return found.join(tables.stored(groups, "groups"), "fingerprint", "left").select(
+    return found.join(components(found, distance), "fingerprint", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def components(found: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """For each fingerprint in ``found`` (doc_id, fingerprint): its component's smallest fingerprint,
+    as ``root``, and smallest key, as ``component_id``."""
+    points = tables.stored(found.groupBy("fingerprint").agg(F.min(F.col("doc_id").cast("long")).alias("least"))
+                           .select(F.col("fingerprint").alias("node"), "fingerprint", "least"), "points")
+    links = tables.stored(shard_links(shards(points.drop("least"), band_width(points.count())), distance).distinct(), "links")
+    reached = connected_components(links).withColumnRenamed("component_id", "root")
+    rooted = tables.stored(points.join(reached, "node", "left").select(
+        "fingerprint", F.coalesce("root", "node").alias("root"), "least"), "roots")
+    least = tables.stored(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "least-keys")
+    return tables.stored(rooted.drop("least").join(least, "root"), "groups")
+
+
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each component: that with the smallest key."""
-    extra = near_duplicates(docs, key, text).where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id"))
-    return docs.join(tables.stored(extra, "near-duplicates"), docs[key] == F.col("extra_id"), "left_anti")
+    """``docs`` with one row of each component: one with the smallest key.
+
+    Rows are told apart by key and text, so a text is not lost when another one has its key.
+    """
+    found = tables.stored(fingerprints(docs.withColumn(TEXT_HASH, F.xxhash64(text)), key, text, carried=(TEXT_HASH,)), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", TEXT_HASH)
+    first = found.join(components(found).select("fingerprint", "root"), "fingerprint").groupBy("root").agg(F.min(row).alias("row"))
+    first = first.select(F.col("row.doc_id").alias("first_id"), F.col(f"row.{TEXT_HASH}").alias("first_hash"))
+    counted = found.groupBy("doc_id", TEXT_HASH).agg(F.count("*").alias("copies"))
+    extra = tables.stored(counted.join(
+        first, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col(TEXT_HASH) == F.col("first_hash")), "left").select(
+        F.col("doc_id").alias("extra_id"), F.col(TEXT_HASH).alias("extra_hash"), F.col("first_hash").isNotNull().alias("first"), "copies")
+        .where("not first or copies > 1"), "near-duplicates")
+    same = docs[key].eqNullSafe(F.col("extra_id")) & (F.xxhash64(docs[text]) == F.col("extra_hash"))
+    single = docs.join(extra, same, "left_anti")
+    repeated = extra.where("first")
+    return single if repeated.isEmpty() else single.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([key, text]))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

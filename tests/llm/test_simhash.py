@@ -44,6 +44,13 @@ def test_near_duplicates_match_all_pairs(odd_docs, odd_texts):
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_a_key_are_kept(spark):
+    one, two = (" ".join(f"{name}{n}" for n in range(300)) for name in ("one", "two"))
+    rows = [(1, one), (2, one + " "), (2, two), (3, two), (4, "alone"), (4, "alone")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, one), (2, two), (4, "alone")]
+
+
 def test_shards_lose_no_link_at_any_band_width(spark):
     draw = random.Random(2)
     values = [draw.getrandbits(64) for _ in range(150)]
