@@ -50,11 +50,15 @@ class Place(NamedTuple):
 
 
 def url_key(url: Column) -> Column:
-    """The URL as a sorting key: ``com,example,www)/path?query``, without scheme and fragment."""
+    """The URL as a sorting key: ``com,example,www)/path?query``, without scheme and fragment.
+
+    Line feeds are written as %0A, since the index has a line for each key.
+    """
     url = F.coalesce(url, F.lit(""))
     host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#]*)", 1))
     rest = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^#]*)", 1)
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)
+    key = F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)
+    return F.replace(key, F.lit("\n"), F.lit("%0A"))
 
 
 def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -102,7 +106,6 @@ def write_archive(folder: str, rows: Iterator[tuple], date: str) -> tuple[str, s
         for key, page_id, url, payload, refers_to in rows:
             member = zlib.compress(record(page_id, url, payload, refers_to, date), **MEMBER)
             archive.write(member)
-            key = key.replace("\n", "%0A")
             first = first or (key, page_id)
             block.append(Place(key, page_id, at, len(member)))
             at += len(member)
@@ -146,7 +149,7 @@ class Archive:
 
     def find(self, key: str, page_id: int) -> Iterator[Place]:
         """The records of a page: one, or one for each repeated row."""
-        wanted = (key.replace("\n", "%0A"), page_id)
+        wanted = (key, page_id)
         number = max(0, bisect_right(self.firsts, wanted) - 1)
         while number and self.firsts[number] == wanted:
             number -= 1  # repeated rows may begin in the block before
@@ -193,7 +196,7 @@ def look_up(wanted: DataFrame, archives: DataFrame) -> DataFrame:
 
     @F.arrow_udf("int")
     def archive_of(keys: pa.Array, ids: pa.Array) -> pa.Array:
-        return pa.array([max(0, bisect_right(firsts, (key.replace("\n", "%0A"), page)) - 1)
+        return pa.array([max(0, bisect_right(firsts, (key, page)) - 1)
                          for key, page in zip(keys.to_pylist(), ids.to_pylist())], pa.int32())
 
     def describe(data: bytes) -> tuple:

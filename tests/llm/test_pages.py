@@ -72,6 +72,14 @@ def test_archives_by_round_trip(spark, monkeypatch):
     assert warc.look_up(keys.limit(0), empty).count() == 0
 
 
+def test_line_feeds_in_urls_keep_the_index_in_order(spark, monkeypatch):
+    monkeypatch.setattr(warc, "KEYS_PER_BLOCK", 1)
+    pages = spark.createDataFrame([(1, "http://x/a\n1", "one"), (2, "http://x/a!", "two")], SCHEMA)
+    archives = warc.write(pages.coalesce(1), scratch_path(spark, "archives"))
+    found = warc.look_up(pages.select(warc.url_key(pages.url).alias("key"), "page_id"), archives)
+    assert {row.page_id for row in found.collect()} == {1, 2}
+
+
 def test_keys_reverse_the_host(spark):
     url = spark.createDataFrame([("https://www.Example.com:80/a?b#c",)], "url string")
     assert url.select(warc.url_key(url.url)).first()[0] == "com:80,example,www)/a?b"
