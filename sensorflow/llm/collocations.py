@@ -42,6 +42,11 @@ PARTS = 64
 _SPLIT = bytes.maketrans(PIECE_ENDS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * len(PIECE_ENDS) + b" abcdefghijklmnopqrstuvwxyz")
 
 
+def _starts(column: np.ndarray) -> np.ndarray:
+    """Where a sorted column has another value than in the row before."""
+    return np.append(np.ones(min(1, len(column)), bool), column[1:] != column[:-1])
+
+
 class _Runs:
     """Counts runs of up to four words for a while, with a number for each word met."""
 
@@ -57,9 +62,20 @@ class _Runs:
         self.texts[lang].append(np.append(numbers[numbers != self.blank], self.end))
         self.words += len(words)
 
-    def counted(self) -> Iterator[pa.RecordBatch]:
-        """Rows (lang, node, next, n): the first three words of a run, its fourth, its count."""
+    def counted(self, least: int) -> Iterator[pa.RecordBatch]:
+        """Rows of ``word_runs``."""
         words = pa.array(list(self.numbers), pa.binary()).cast(pa.string())
+
+        def rows(lang: str, runs: list[np.ndarray], n: np.ndarray, sure: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(n), ROWS_AT_ONCE):
+                part = slice(at, at + ROWS_AT_ONCE)
+                first, second, *more = (words.take(pa.array(column[part], pa.int64(), mask=column[part] == self.end)) for column in runs)
+                size = len(first)
+                rest = pc.binary_join_element_wise(pc.fill_null(second, ""), *more, " ", null_handling="skip")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, size), first, rest, pa.array(n[part]),
+                     pa.nulls(size, pa.bool_()) if sure is None else pa.array(sure[part])], names=["lang", "first", "rest", "n", "sure"])
+
         for lang, texts in self.texts.items():
             run = [np.concatenate([*texts, np.full(3, self.end)])]
             for _ in range(3):  # after a piece's end nothing follows
@@ -68,22 +84,23 @@ class _Runs:
             head, tail = run[0] << 32 | run[1], run[2] << 32 | run[3]
             order = np.lexsort((tail, head))
             head, tail = head[order], tail[order]
-            first = np.flatnonzero(np.append(True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1]))[:len(head)])
-            n = np.diff(np.append(first, len(head)))
-            for at in range(0, len(first), ROWS_AT_ONCE):
-                some = first[at:at + ROWS_AT_ONCE]
-                numbers = [side[some] >> shift & 0xFFFFFFFF for side in (head, tail) for shift in (32, 0)]
-                texts_ = [words.take(pa.array(column, pa.int64(), mask=column == self.end)) for column in numbers]
-                node = pc.binary_join_element_wise(*texts_[:3], " ", null_handling="skip")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(some), pa.string()), node, texts_[3], pa.array(n[at:at + ROWS_AT_ONCE])],
-                    names=["lang", "node", "next", "n"])
-
-
-def word_runs(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The runs of up to four words that start at each word: lang, node, next and a count n.
-
-    A task counts some million words at a time, so the same run can come in several rows.
+            first, pair = np.flatnonzero(_starts(head) | _starts(tail)), np.flatnonzero(_starts(head))
+            of_pair = np.diff(np.append(pair, len(head)))
+            head, tail, n = head[first], tail[first], np.diff(np.append(first, len(head)))
+            sure = np.repeat(of_pair >= least, np.diff(np.append(np.searchsorted(first, pair), len(first))))
+            low = 0xFFFFFFFF
+            yield from rows(lang, [head >> 32, head & low, tail >> 32, tail & low], n, sure | (head & low == self.end))
+            known = head[np.searchsorted(first, pair[of_pair >= least])]
+            yield from rows(lang, [known >> 32, known & low], np.full(len(known), least), None)
+
+
+def word_runs(docs: DataFrame, least: int, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The runs of up to four words that start at each word: lang, first, rest (up to three more
+    words, parted by spaces), their count n, and whether the first two are ``sure`` to occur
+    ``least`` times together.
+
+    A task counts some million words at a time, so the same run can come in several rows.  For
+    each pair of words that it is sure of, it adds a row with no more words and a null ``sure``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,12 +109,51 @@ def word_runs(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFr
             for language, words in zip(*batch.columns):
                 runs.add(language.as_py(), words.as_py())
                 if runs.words > WORDS_AT_ONCE:
-                    yield from runs.counted()
+                    yield from runs.counted(least)
                     runs = _Runs()
-        yield from runs.counted()
+        yield from runs.counted(least)
 
     return docs.select(F.coalesce(F.col(lang), F.lit("und")), F.coalesce(F.col(text), F.lit(""))).mapInArrow(
-        run, "lang string, node string, next string, n long")
+        run, "lang string, first string, rest string, n long, sure boolean")
+
+
+def without_rare_pairs(runs: DataFrame, least: int) -> DataFrame:
+    """lang, phrase and n: the runs whose first two words occur ``least`` times together, whole,
+    and the others cut to their first word, as no longer phrase can be frequent there.
+
+    Runs of a rare pair meet in one task.  Those of a pair that some task is sure of spread
+    over all tasks, so that a common pair burdens none.
+    """
+    pair = F.xxhash64("lang", "first", F.substring_index("rest", " ", 1))
+    place = F.when(F.col("sure"), F.xxhash64("lang", "first", "rest")).otherwise(pair)
+
+    def cut(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(_starts(rows["place"].to_numpy()))
+        n = np.add.reduceat(rows["n"].to_numpy(), starts)
+        enough = pa.array(np.repeat(n >= least, np.diff(np.append(starts, len(rows)))))
+        whole = rows.filter(pc.or_kleene(rows["sure"], pc.and_(enough, pc.is_valid(rows["sure"]))))
+        phrase = pc.if_else(pc.equal(whole["rest"], ""), whole["first"], pc.binary_join_element_wise(whole["first"], whole["rest"], " "))
+        yield from pa.table({"lang": whole["lang"], "phrase": phrase, "n": whole["n"]}).to_batches()
+        words = rows.filter(pc.and_(pc.invert(enough), pc.equal(rows["sure"], False))).group_by(["lang", "first"]).aggregate([("n", "sum")])
+        yield from pa.table({"lang": words["lang"], "phrase": words["first"], "n": words["n_sum"]}).to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, enough = [], 0, ROWS_AT_ONCE
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= enough:  # the last place may go on
+                rows = pa.Table.from_batches(held)
+                last = int(np.flatnonzero(_starts(rows["place"].to_numpy()))[-1])
+                if last:
+                    yield from cut(rows[:last])
+                held, size = rows[last:].to_batches(), len(rows) - last
+                enough = max(ROWS_AT_ONCE, 2 * size)
+        if size:
+            yield from cut(pa.Table.from_batches(held))
+
+    return runs.repartition(place).sortWithinPartitions(place).select(place.alias("place"), "*").mapInArrow(
+        run, "lang string, phrase string, n long")
 
 
 def _n_words(phrase: Column) -> Column:
@@ -108,25 +164,19 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, text: str = "text",
     """lang, phrase and count of every phrase of 2 to 4 words that occurs ``least`` times,
     and of every single word.
 
-    The runs are shuffled once, to the nodes that they leave.  From there on each level sums
-    up the flow of the level above.
+    Runs are counted once.  From there on only sums go down: from edges to nodes, from nodes to
+    pairs of words, and from pairs to words.
     """
-    n = F.sum("n").alias("n")
-
-    def flow(words: int) -> Column:
-        """A run's occurrences go on to the phrase it starts with; if it is itself a phrase
-        of so many words and frequent enough, it is found."""
+    level = without_rare_pairs(word_runs(docs, least, text, lang), least).withColumn("found", F.lit(False))
+    for words in (4, 3, 2, 1):
+        level = level.groupBy("lang", "phrase", "found").agg(F.sum("n").alias("n"))
+        # a phrase is found at the level of its own length; its flow goes on to the words it starts with
         onward = F.struct(F.substring_index("phrase", " ", words - 1).alias("phrase"), "n", F.lit(False).alias("found"))
-        found = F.struct("phrase", "n", F.lit(True).alias("found"))
-        return F.when((_n_words(F.col("phrase")) == words) & (F.col("n") >= least), F.array(onward, found)).otherwise(F.array(onward))
-
-    edges = word_runs(docs, text, lang).repartition("lang", "node").groupBy("lang", "node", "next").agg(n)
-    frequent = F.when(F.col("next").isNotNull() & (F.col("n") >= least), F.struct(
-        F.concat_ws(" ", "node", "next").alias("phrase"), "n", F.lit(True).alias("found")))
-    nodes = edges.groupBy("lang", F.col("node").alias("phrase")).agg(n, F.collect_list(frequent).alias("edges"))
-    pairs = nodes.select("lang", F.inline(F.concat(flow(3), "edges"))).groupBy("lang", "phrase", "found").agg(n)
-    known = F.array(F.struct("phrase", "n", "found"))
-    level = pairs.select("lang", F.inline(F.when(F.col("found"), known).otherwise(flow(2)))).groupBy("lang", "phrase", "found").agg(n)
+        itself = F.struct("phrase", "n", F.lit(True).alias("found"))
+        frequent = (_n_words(F.col("phrase")) == words) & (F.col("n") >= least)
+        if words > 1:
+            level = level.select("lang", F.inline(F.when(F.col("found"), F.array(itself)).when(
+                frequent, F.array(itself, onward)).otherwise(F.array(onward))))
     return tables.stored(level.select("lang", "phrase", F.col("n").alias("count")), "phrase-counts")
 
 
@@ -208,4 +258,4 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, most: int = MOST_PHR
 
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The best collocations of each language of the documents."""
-    return collocations(tables.read(spark, folder, "documents"))
+    return collocations(tables.read(spark, folder, "documents", tables.SHORT_ROWS_PER_BATCH))

@@ -11,14 +11,18 @@ from sensorflow.sources.tables import table_path
 
 
 ROWS_PER_BATCH = 500
+SHORT_ROWS_PER_BATCH = 50_000
+BYTES_PER_BATCH = 8 << 20
 
 
-def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read(spark: SparkSession, folder: str, name: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Table ``name`` of ``folder``.
 
-    Its texts can be long, so the session is set to hand few rows at a time to Python.
+    Its texts can be long, so the session is set to hand few rows, and few bytes, at a time to
+    Python.  Jobs that also hand over many short rows ask for more of them.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
     return spark.read.parquet(table_path(folder, name))
 
 
