@@ -30,30 +30,21 @@ def split_select(df: DataFrame, select: Sequence[str] = ("high", "low"),
             .where(F.col("tag").isin(list(select))))
 
 
-def side_output(df: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """High readings on the main output as ``(seq, id, timestamp, temperature)``; the low
-    ones on the side output, reshaped to ``(seq, id, temperature, timestamp)``.
+def side_output(df: DataFrame, path: str, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """Write high readings to the main output and the others to the side output; returns both.
 
-    Returned as one table with an ``output`` column (``main``/``side``) so that one read
-    feeds both; :func:`write_outputs` writes each to its own folder.
+    The main output has ``(seq, id, timestamp, temperature)``, the side output
+    ``(seq, id, temperature, timestamp)``.  The input is read once: all readings are written to a
+    folder for each tag, and the low ones are given their own shape from there.
     """
-    t = tag("temperature", threshold)
-    return (df.where(t.isNotNull())
-            .select("seq", F.when(t == "high", "main").otherwise("side").alias("output"),
-                    "id", "timestamp", "temperature"))
-
-
-def write_outputs(routed: DataFrame, path: str, route: str = "output", mode: str = "overwrite") -> None:
-    """Write each route to its own folder ``path/<route>=<value>`` in one pass."""
-    routed.write.mode(mode).partitionBy(route).parquet(path)
-
-
-def main_output(routed: DataFrame) -> DataFrame:
-    return routed.where(F.col("output") == "main").select("seq", "id", "timestamp", "temperature")
-
-
-def low_output(routed: DataFrame) -> DataFrame:
-    return routed.where(F.col("output") == "side").select("seq", "id", "temperature", "timestamp")
+    spark, t = df.sparkSession, tag("temperature", threshold)
+    tagged = df.where(t.isNotNull()).select("seq", "id", "timestamp", "temperature", t.alias("tag"))
+    tagged.write.partitionBy("tag").parquet(f"{path}/main")
+    schema = tagged.schema
+    both = spark.read.schema(schema).parquet(f"{path}/main")
+    low = both.where("tag = 'low'").select("seq", "id", "temperature", "timestamp")
+    low.write.parquet(f"{path}/side")
+    return both.where("tag = 'high'").drop("tag"), spark.read.schema(low.schema).parquet(f"{path}/side")
 
 
 def connect(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -28,12 +28,6 @@ def with_event_time(df: DataFrame, delay: str = "2 seconds", seconds: str = "tim
     return event_time(df, seconds, out).withWatermark(out, delay)
 
 
-def with_ascending_time(df: DataFrame, seconds: str = "timestamp", out: str = "ts") -> DataFrame:
-    """Event-time column declared to be in time order: a watermark with no delay, so a
-    streaming window drops any row behind the largest time seen."""
-    return event_time(df, seconds, out).withWatermark(out, "0 seconds")
-
-
 def live_sliding_counts(df: DataFrame, size: str = "15 minutes", slide: str = "5 minutes",
                         key: str = "id") -> DataFrame:
     """Sliding windows on the wall clock of a stream: each row is stamped with the

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import alerts
 from sensorflow.plans.common import readings, table
+from sensorflow.session import prepare, scratch_path
+from sensorflow.streaming import wallclock
+from sensorflow.streaming.jobs import stream_table
+from sensorflow.streaming.sinks import BATCH, start
+from sensorflow.streaming.spans import Log
 
 JUMP_THRESHOLD = 10.0
 RISE_INTERVAL_S = 10
@@ -150,36 +155,26 @@ SELECT id, day, sum(rising)::BIGINT AS rising, sum(jumps)::BIGINT AS jumps FROM
 
 # --- live forms on the wall clock -------------------------------------------------
 
+def _live(spark: SparkSession, rows: DataFrame, name: str, schema: str, settle_s: float) -> DataFrame:
+    """Run a wall-clock stream until its input and timers are done; returns all it put out."""
+    run = scratch_path(spark, name)
+    out = Log(spark, f"{run}/out", schema)
+    wallclock.run_live(start(rows, out.add, f"{run}/checkpoint", available_now=False, processing_time="1 second"), settle_s)
+    return out.read().drop(BATCH)
+
 
 def wallclock_rising_alert(spark: SparkSession, folder: str, interval_ms: int = 10_000) -> DataFrame:
     """The rising alert with timers on the wall clock, over the readings replayed as a
     stream; the query keeps running one interval past the end of its input so that
     pending timers fire.  Alert times are wall-clock times."""
-    from sensorflow.session import scratch_path
-    from sensorflow.streaming.jobs import stream_table
-    from sensorflow.streaming.sinks import batch_writer, read_batches
-    from sensorflow.streaming.wallclock import rising_alerts_live, run_live
-
-    run = scratch_path(spark, "wallclock_rising_alert")
-    alerts_stream = rising_alerts_live(stream_table(spark, folder, "readings"), interval_ms)
-    query = (alerts_stream.writeStream.foreachBatch(batch_writer(f"{run}/out")).outputMode("append")
-             .option("checkpointLocation", f"{run}/checkpoint").trigger(processingTime="1 second").start())
-    run_live(query, settle_s=interval_ms / 1000 + 3)
-    return read_batches(spark, f"{run}/out").select("id", "armed_at", "fired_at")
+    prepare(spark)
+    rows = wallclock.rising_alerts_live(stream_table(spark, folder, "readings"), interval_ms)
+    return _live(spark, rows, "wallclock_rising_alert", wallclock.RISING_OUTPUT, interval_ms / 1000 + 3)
 
 
 def wallclock_control_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The control gate with open periods on the wall clock from each control's arrival,
     over readings and controls replayed as one stream."""
-    from sensorflow.session import scratch_path
-    from sensorflow.streaming.jobs import stream_table
-    from sensorflow.streaming.sinks import batch_writer, read_batches
-    from sensorflow.streaming.wallclock import control_gate_live, run_live
-
-    run = scratch_path(spark, "wallclock_control_gate")
-    passed = control_gate_live(stream_table(spark, folder, "readings"),
-                               stream_table(spark, folder, "gate_controls"))
-    query = (passed.writeStream.foreachBatch(batch_writer(f"{run}/out")).outputMode("append")
-             .option("checkpointLocation", f"{run}/checkpoint").trigger(processingTime="1 second").start())
-    run_live(query, settle_s=2)
-    return read_batches(spark, f"{run}/out").select("seq", "id", "timestamp", "temperature", "passed_at")
+    prepare(spark)
+    rows = wallclock.control_gate_live(stream_table(spark, folder, "readings"), stream_table(spark, folder, "gate_controls"))
+    return _live(spark, rows, "wallclock_control_gate", wallclock.GATE_OUTPUT, 2)

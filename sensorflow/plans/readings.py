@@ -66,14 +66,11 @@ FROM readings WHERE temperature IS NOT NULL
 
 
 def temperature_side_output(spark: SparkSession, folder: str) -> DataFrame:
-    """High readings on the main output, low ones on the side output, written to their
-    own folders in one pass over the input; returned as one table read back."""
-    routed = routing.side_output(readings(spark, folder))
-    path = scratch_path(spark, "temperature_side_output")
-    routing.write_outputs(routed, path)
-    back = spark.read.schema(
-        "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE, output STRING").parquet(path)
-    return back.select("seq", "output", "id", "timestamp", "temperature")
+    """High readings on the main output, low ones on the side output, each with its own folder
+    and shape; returned as one table read back."""
+    main, side = routing.side_output(readings(spark, folder), scratch_path(spark, "temperature_side_output"))
+    return main.withColumn("output", F.lit("main")).unionByName(side.withColumn("output", F.lit("side"))).select(
+        "seq", "output", "id", "timestamp", "temperature")
 
 
 TEMPERATURE_SIDE_OUTPUT_SQL = """

@@ -24,15 +24,6 @@ def reading_messages(df: DataFrame, seq: str = "seq") -> DataFrame:
             .select(seq, reading_text().alias("value")))
 
 
-def csv_message(*cols: Column) -> Column:
-    """Comma-joined fields with JVM number formatting, as a CSV message body."""
-    parts = []
-    for c in cols:
-        parts.append(c)
-        parts.append(F.lit(","))
-    return F.concat(*parts[:-1])
-
-
 def publish_to_folder(messages: DataFrame, folder: str) -> DataFrame:
     """Append messages, with all their columns, to the topic kept in ``folder`` and return
     what the topic holds."""

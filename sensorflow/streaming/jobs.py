@@ -148,29 +148,6 @@ def run_sensor_stats(readings: DataFrame, out: str, checkpoint: str) -> None:
     run_to_end(start(sensor_stats_stream(readings), batch_writer(out), checkpoint, output_mode="update"))
 
 
-def sensor_counts_stream(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
-
-
-# --- late-data window counts ----------------------------------------------------------
-
-def late_window_counts_stream(readings: DataFrame, size: str = "10 seconds", delay_s: int = 2,
-                              lateness_s: int = 60) -> DataFrame:
-    """10-second window counts per sensor; windows stay open for late rows until the
-    watermark (largest event time minus delay) passes their end plus the allowed
-    lateness, and each late row re-emits its window (update mode)."""
-    ts = F.timestamp_seconds("timestamp")
-    rows = (readings.where(F.col("timestamp").isNotNull()).withColumn("ts", ts)
-            .withWatermark("ts", f"{delay_s + lateness_s} seconds"))
-    return (rows.groupBy("id", F.window("ts", size).alias("w")).agg(F.count(F.lit(1)).alias("cnt"))
-            .select("id", F.unix_millis("w.start").alias("start_ms"), F.unix_millis("w.end").alias("end_ms"),
-                    "cnt"))
-
-
 def final_rows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """Latest row per key of an update-mode changelog folder, without the batch id."""
     return latest_per_key(read_batches(spark, out), keys)
-
-
-def all_rows(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out).drop(BATCH)

@@ -1,14 +1,5 @@
-"""The rising-temperature alert as an event-time stream.
-
-Per sensor, ``transformWithStateInPandas`` keeps ``(last, due, armed)`` in the state
-store and an event-time timer at ``due``.  Rows of a micro-batch are handled in
-arrival (``seq``) order with the same transition as the batch job
-(:class:`sensorflow.operators.alerts.RisingState`): a timer due at or before a row's
-time fires first.  A timer whose sensor sends nothing more fires when the watermark
-passes it.  With a watermark delay longer than the input's disorder no row is dropped
-as late, and the alerts equal the batch job's, except timers still pending when the
-stream stops (the batch job fires those at the end of its input).
-"""
+"""The per-sensor count as a retract changelog on a stream, with the counts kept in the
+state store."""
 
 from __future__ import annotations
 
@@ -16,140 +7,8 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
-
-from sensorflow.operators.alerts import RisingState
-
-ALERTS = "id STRING, armed_at BIGINT, fired_at BIGINT"
-
-
-def _alerts(key: str, fired: list) -> pd.DataFrame:
-    return pd.DataFrame({"id": pd.Series([key] * len(fired), dtype="object"),
-                         "armed_at": pd.Series([a for a, _ in fired], dtype="int64"),
-                         "fired_at": pd.Series([f for _, f in fired], dtype="int64")})
-
-
-class EventTimeRisingProcessor(StatefulProcessor):
-    def __init__(self, interval_s: int = 10) -> None:
-        self.interval_s = interval_s
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("rising", "last DOUBLE, due BIGINT, armed BIGINT")
-
-    def _load(self) -> RisingState:
-        s = RisingState()
-        if self.state.exists():
-            s.last, s.due, s.armed_at = self.state.get()
-        return s
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues):
-        s = self._load()
-        before = s.due
-        batch = pd.concat(list(rows)).sort_values("seq")
-        fired: list = []
-        for t, v in zip(batch["timestamp"].tolist(), batch["temperature"].tolist()):
-            s.step(int(t), float(v), self.interval_s, fired)
-        if before is not None and before != s.due:
-            self.handle.deleteTimer(before * 1000)
-        if s.due is not None and s.due != before:
-            self.handle.registerTimer(s.due * 1000)
-        self.state.update((float(s.last), s.due, s.armed_at))
-        yield _alerts(key[0], fired)
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo):
-        s = self._load()
-        fired: list = []
-        if s.due is not None and s.due * 1000 == expiredTimerInfo.getExpiryTimeInMs():
-            fired.append((s.armed_at, s.due))
-            self.state.update((0.0, None, None))
-        yield _alerts(key[0], fired)
-
-    def close(self) -> None:
-        pass
-
-
-def rising_alerts_stream(readings: DataFrame, interval_s: int = 10,
-                         delay: str = "7 hours") -> DataFrame:
-    """Alerts ``(id, armed_at, fired_at)`` of a readings stream, in append mode."""
-    rows = (readings.where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
-            .select("id", "seq", "timestamp", "temperature",
-                    F.timestamp_seconds("timestamp").alias("ts"))
-            .withWatermark("ts", delay))
-    return rows.groupBy("id").transformWithStateInPandas(
-        EventTimeRisingProcessor(interval_s), ALERTS, "append", "EventTime")
-
-
-GATE_OUTPUT = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
-
-
-class ControlGateProcessor(StatefulProcessor):
-    """The control gate over a tagged stream of readings and controls.
-
-    A reading passes when its time (ms) is before the largest deadline among its
-    sensor's controls with a smaller ``seq``.  Controls may reach the operator ahead of
-    earlier readings (the two inputs are separate streams), so the state keeps the
-    sensor's deadline staircase: ``(seq, deadline)`` of each control that raised the
-    largest deadline so far.  A reading is decided on arrival, never held back.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.stairs = handle.getListState("stairs", "seq BIGINT, deadline BIGINT")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues):
-        batch = pd.concat(list(rows)).sort_values("seq")
-        stairs = [(int(s), int(d)) for s, d in self.stairs.get()]
-        controls = batch[batch["is_control"] & batch["deadline"].notna()]
-        if len(controls):
-            merged = sorted(stairs + [(int(s), int(d)) for s, d in
-                                      zip(controls["seq"].tolist(), controls["deadline"].tolist())])
-            stairs, best = [], None
-            for s, d in merged:
-                if best is None or d > best:
-                    stairs.append((s, d))
-                    best = d
-            self.stairs.put(stairs)
-        seqs = [s for s, _ in stairs]
-        readings = batch[~batch["is_control"] & batch["timestamp"].notna()]
-        keep = []
-        for s, t in zip(readings["seq"].tolist(), readings["timestamp"].tolist()):
-            i = _last_below(seqs, s)
-            keep.append(i >= 0 and int(t) * 1000 < stairs[i][1])
-        out = readings[keep] if len(readings) else readings
-        yield pd.DataFrame({"seq": out["seq"].astype("int64"), "id": out["id"].astype("object"),
-                            "timestamp": out["timestamp"].astype("int64"),
-                            "temperature": out["temperature"].astype("float64")})
-
-    def close(self) -> None:
-        pass
-
-
-def _last_below(values: list, x: int) -> int:
-    """Index of the last element of sorted ``values`` below ``x``, or -1."""
-    lo, hi = 0, len(values)
-    while lo < hi:
-        mid = (lo + hi) // 2
-        if values[mid] < x:
-            lo = mid + 1
-        else:
-            hi = mid
-    return lo - 1
-
-
-def control_gate_stream(readings: DataFrame, controls: DataFrame) -> DataFrame:
-    """Passing readings ``(seq, id, timestamp, temperature)`` of a readings stream and a
-    controls stream, keyed by sensor, in append mode."""
-    r = readings.select("seq", "id", "timestamp", "temperature",
-                        F.lit(None).cast("bigint").alias("deadline"), F.lit(False).alias("is_control"))
-    c = controls.select("seq", "id", F.lit(None).cast("bigint").alias("timestamp"),
-                        F.lit(None).cast("double").alias("temperature"),
-                        (F.col("ctl_time") * 1000 + F.col("duration_ms")).alias("deadline"),
-                        F.lit(True).alias("is_control"))
-    return r.unionByName(c).groupBy("id").transformWithStateInPandas(
-        ControlGateProcessor(), GATE_OUTPUT, "append", "None")
-
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 CHANGELOG_OUTPUT = "seq BIGINT, is_add BOOLEAN, id STRING, cnt BIGINT"
 

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 RISING_OUTPUT = "id STRING, armed_at TIMESTAMP, fired_at TIMESTAMP"
@@ -133,19 +133,28 @@ def control_gate_live(readings: DataFrame, controls: DataFrame) -> DataFrame:
         ControlGateProcessor(), GATE_OUTPUT, "append", "ProcessingTime")
 
 
-def run_live(query, settle_s: float, stop_wait_s: float = 10) -> None:
-    """Let a processing-time query consume its input, keep it running ``settle_s``
-    longer so that pending wall-clock timers fire, then stop it (between triggers if
-    one ends within ``stop_wait_s``)."""
+def _last_batch(query: StreamingQuery) -> int:
+    progress = query.lastProgress
+    return progress["batchId"] if progress else -1
+
+
+def run_live(query: StreamingQuery, settle_s: float) -> None:
+    """Let a processing-time query consume its input, keep it running ``settle_s`` longer so
+    that pending wall-clock timers fire, then stop it.
+
+    A table without rows counts as consumed after the first look at it.  The query stops only
+    when a batch that began after the wait has ended, or when none is running.
+    """
     try:
         while query.isActive:
-            progress = query.recentProgress
-            if any(p["numInputRows"] > 0 for p in progress) and not query.status["isDataAvailable"]:
+            status = query.status
+            looked = query.lastProgress is not None or status["message"].startswith("Waiting")
+            if looked and not status["isDataAvailable"]:
                 break
             time.sleep(0.5)
         time.sleep(settle_s)
-        until = time.time() + stop_wait_s
-        while query.isActive and query.status["isTriggerActive"] and time.time() < until:
+        last = _last_batch(query)
+        while query.isActive and query.status["isTriggerActive"] and _last_batch(query) < last + 2:
             time.sleep(0.05)
     finally:
         query.stop()

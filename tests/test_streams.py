@@ -113,7 +113,7 @@ def test_wallclock_gate_passes_only_gated_sensors(spark, data_dir):
     controls = spark.read.parquet(f"{folder}/gate_controls.parquet").where("duration_ms > 0")
     gated = {r["id"] for r in controls.select("id").distinct().collect()}
     ids = {r["id"] for r in passed.select("id").distinct().collect()}
-    assert ids <= gated
+    assert ids and ids <= gated
     assert passed.count() == passed.dropDuplicates(["seq"]).count()
 
 
@@ -125,58 +125,13 @@ def test_wallclock_rising_alert_fires_after_interval(spark, data_dir):
     assert all((r["fired_at"] - r["armed_at"]).total_seconds() == 2 for r in rows)
 
 
-def test_event_time_rising_alert_stream_matches_batch(spark, data_dir, scratch):
-    from sensorflow.operators.alerts import rising_alerts
-    from sensorflow.streaming.sinks import batch_writer, run_to_end, start
-    from sensorflow.streaming.timers import rising_alerts_stream
-    src = os.path.join(data_dir, "sf0.001", "readings.parquet")
-    source = os.path.join(scratch, "source")
-    os.makedirs(source)
-    con = duckdb.connect()
-    n = con.execute(f"SELECT count(*) FROM read_parquet('{src}')").fetchone()[0]
-    step = -(-n // 3)
-    for i in range(3):
-        path = os.path.join(source, f"readings-{i:04d}.parquet")
-        con.execute(f"COPY (SELECT * FROM read_parquet('{src}') ORDER BY seq LIMIT {step} OFFSET {i * step}) "
-                    f"TO '{path}' (FORMAT parquet)")
-        os.utime(path, (1_000_000 + i, 1_000_000 + i))
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    stream = rising_alerts_stream(jobs.stream_table(spark, source, "readings"), 10, "7 hours")
-    run_to_end(start(stream, batch_writer(out), ckpt))
-    got = sorted(tuple(r) for r in read_batches(spark, out).select("id", "armed_at", "fired_at").collect())
-    batch = spark.read.parquet(src)
-    want = sorted(tuple(r) for r in rising_alerts(batch, 10).collect())
-    horizon = batch.agg(F.max("timestamp")).first()[0] - 7 * 3600
-    assert set(got) <= set(want)
-    assert [a for a in want if a[2] < horizon] == [a for a in got if a[2] < horizon]
-    assert len([a for a in got if a[2] < horizon]) > 100
-
-
-def test_control_gate_stream_matches_batch(spark, data_dir, scratch):
-    from sensorflow.operators.alerts import control_gate
-    from sensorflow.streaming.sinks import batch_writer, run_to_end, start
-    from sensorflow.streaming.timers import control_gate_stream
-    folder = os.path.join(data_dir, "odd")
-    source = os.path.join(scratch, "source")
-    os.makedirs(source)
-    con = duckdb.connect()
+def test_wallclock_jobs_end_on_empty_tables(spark, data_dir, scratch):
+    from sensorflow.plans import alerts
+    from sensorflow.sources.tables import load_table
     for name in ("readings", "gate_controls"):
-        src = os.path.join(folder, f"{name}.parquet")
-        n = con.execute(f"SELECT count(*) FROM read_parquet('{src}')").fetchone()[0]
-        step = -(-n // 3)
-        for i in range(3):
-            path = os.path.join(source, f"{name}-{i:04d}.parquet")
-            con.execute(f"COPY (SELECT * FROM read_parquet('{src}') ORDER BY seq LIMIT {step} "
-                        f"OFFSET {i * step}) TO '{path}' (FORMAT parquet)")
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    stream = control_gate_stream(jobs.stream_table(spark, source, "readings"),
-                                 jobs.stream_table(spark, source, "gate_controls"))
-    run_to_end(start(stream, batch_writer(out), ckpt))
-    got = sorted(tuple(r) for r in read_batches(spark, out).select(
-        "seq", "id", "timestamp", "temperature").collect())
-    want = sorted(tuple(r) for r in control_gate(spark.read.parquet(f"{folder}/readings.parquet"),
-                                                 spark.read.parquet(f"{folder}/gate_controls.parquet")).collect())
-    assert got == want and len(got) > 0
+        load_table(spark, os.path.join(data_dir, "sf0.001"), name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert alerts.wallclock_rising_alert(spark, scratch, interval_ms=100).count() == 0
+    assert alerts.wallclock_control_gate(spark, scratch).count() == 0
 
 
 def test_changelog_stream_matches_batch(spark, data_dir, scratch, staged):
