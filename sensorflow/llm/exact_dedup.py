@@ -6,8 +6,10 @@ by slot, whether it was hit once or more often.  The second pass asks the filter
 every row: a row with a slot that was hit only once has no copy and passes straight
 through; only the others, possibly repeated, are shuffled and compared exactly.
 
-The filter has 16 slots a row up to ``MOST_SLOTS``.  A corpus beyond that fills the filter,
-so more rows than needed are compared exactly; the result stays the same.
+The filter is made of blocks, each filled by one task from the hashes that belong to it, so the
+driver receives the finished filter once, whatever the number of tasks.  It has 8 slots a row, up
+to ``MOST_SLOTS``.  Larger tables are cut into ranges of the hash, and each range gets a filter of
+its own.  Their rows are stored in the order of the hash, so that a range reads little else.
 
 Null texts count as empty.  An empty table gives an empty result.  Repeated rows are copies
 like any others.  Other columns are carried along and never looked at.
@@ -16,6 +18,7 @@ like any others.  Other columns are carried along and never looked at.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,10 +28,11 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm import tables
 
-MOST_SLOTS = 1 << 29  # 64 MB for each of the two bit planes
-SLOTS_PER_ROW = 16
+MOST_SLOTS = 1 << 30  # 128 MB
+SLOTS_PER_ROW = 8
 PROBES = 4
-ROWS_PER_FILTER = 1 << 22
+BLOCK = 1 << 18
+KEYS_AT_ONCE = 1 << 20
 
 
 def text_digest(text: Column) -> Column:
@@ -36,12 +40,13 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "), 256)
 
 
-def _slots(keys: np.ndarray, size: int) -> np.ndarray:
-    """The slots of each key, one row per probe; ``size`` is a power of two."""
+def _slots(keys: np.ndarray, size: int, block: int = BLOCK) -> np.ndarray:
+    """The slots of each key, one row per probe, all in one block; both sizes are powers of two."""
     keys = keys.view(np.uint64)
+    within = np.uint64(min(size, block) - 1)
     step = (keys >> np.uint64(32)) | np.uint64(1)
     probes = np.arange(PROBES, dtype=np.uint64)[:, None]
-    return (keys + probes * step) & np.uint64(size - 1)
+    return (keys & np.uint64(size - 1) & ~within) | ((keys + probes * step) & within)
 
 
 def _hit(plane: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -54,38 +59,73 @@ def _set(plane: np.ndarray, slots: np.ndarray) -> None:
 
 def repeated_slots(keys: DataFrame, size: int) -> bytes:
     """First pass: the bit plane of slots that rows of ``keys`` (one long column) hit twice."""
+    block = min(size, BLOCK)
+
+    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send on no key more than twice at a time, however many rows have it."""
+        held: list[np.ndarray] = []
+        for batch in batches:
+            held.append(batch.column(0).to_numpy())
+            if sum(map(len, held)) >= KEYS_AT_ONCE:
+                yield from sent(held)
+                held = []
+        if held:
+            yield from sent(held)
+
+    def sent(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        distinct, counts = np.unique(np.concatenate(held), return_counts=True)
+        found = np.repeat(distinct, np.minimum(counts, 2))
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(found.view(np.uint64) % np.uint64(size) // np.uint64(block)).cast("int64")],
+                                         names=["key", "block"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, again = np.zeros((2, size >> 3), np.uint8)
+        """One block after another, as rows are sorted by block."""
+        now, once, again = None, None, None
         for batch in batches:
-            slots, hits = np.unique(_slots(batch.column(0).to_numpy(), size), return_counts=True)
-            _set(again, slots[(hits > 1) | _hit(once, slots)])
-            _set(once, slots)
-        yield pa.RecordBatch.from_pydict({"once": [once.tobytes()], "again": [again.tobytes()]})
+            keys_, blocks = (column.to_numpy() for column in batch.columns)
+            for one in np.unique(blocks).tolist():
+                if one != now:
+                    if now is not None:
+                        yield pa.RecordBatch.from_pydict({"block": [now], "again": [again.tobytes()]})
+                    now, (once, again) = one, np.zeros((2, block >> 3), np.uint8)
+                slots, hits = np.unique(_slots(keys_[blocks == one], size, block) % np.uint64(block), return_counts=True)
+                _set(again, slots[(hits > 1) | _hit(once, slots)])
+                _set(once, slots)
+        if now is not None:
+            yield pa.RecordBatch.from_pydict({"block": [now], "again": [again.tobytes()]})
+
+    dealt = keys.mapInArrow(twice, "key long, block long").repartition("block").sortWithinPartitions("block")
+    found = {row.block: row.again for row in dealt.mapInArrow(fill, "block long, again binary").collect()}
+    return b"".join(bytes(found.get(number, bytes(block >> 3))) for number in range(size // block))
+
+
+def possibly_repeated(keys: DataFrame) -> list[tuple[Column, Column]]:
+    """A filter for each range of the hashes ``key``: which rows it covers, and which of these may
+    have a copy.  A row for which it says no has none."""
+    rows, block = keys.count(), BLOCK
+    ranges = -(-rows * SLOTS_PER_ROW // MOST_SLOTS) or 1
+    size = min(MOST_SLOTS, 1 << max(10, (SLOTS_PER_ROW * rows // ranges).bit_length()))
+    ends = [(number << 64) // ranges - (1 << 63) for number in range(ranges + 1)]
 
-    def merge(left: tuple, right: tuple) -> tuple:
-        a, b, c, d = (np.frombuffer(x, np.uint8) for x in (*left, *right))
-        return (a | c).tobytes(), (b | d | (a & c)).tobytes()
+    def asked(low: int, high: int) -> tuple[Column, Column]:
+        covered = F.col("key").between(low, high - 1)
+        plane = keys.sparkSession.sparkContext.broadcast(repeated_slots(keys.where(covered), size))
 
-    parts = keys.mapInArrow(fill, "once binary, again binary").rdd.map(
-        lambda row: (bytes(row.once), bytes(row.again)))
-    nothing = bytes(size >> 3)
-    return parts.treeAggregate((nothing, nothing), merge, merge)[1]
+        @F.pandas_udf("boolean")
+        def maybe(key: pd.Series) -> pd.Series:
+            return pd.Series(_hit(np.frombuffer(plane.value, np.uint8), _slots(key.to_numpy(np.int64), size, block)).all(axis=0))
 
+        return covered, maybe("key")
 
-def possibly_repeated(digests: DataFrame, digest: str) -> Column:
-    """Both passes' filter as a condition on ``digest``: false only for rows without a copy."""
-    rows = digests.count()
-    size = min(MOST_SLOTS, 1 << max(10, (SLOTS_PER_ROW * rows).bit_length()))
-    keys = digests.select(F.xxhash64(digest).alias("key")).coalesce(max(8, rows // ROWS_PER_FILTER))
-    plane = digests.sparkSession.sparkContext.broadcast(repeated_slots(keys, size))
+    return [asked(low, high) for low, high in zip(ends, ends[1:])]
 
-    @F.pandas_udf("boolean")
-    def maybe(key: pd.Series) -> pd.Series:
-        return pd.Series(_hit(np.frombuffer(plane.value, np.uint8),
-                              _slots(key.to_numpy(np.int64), size)).all(axis=0))
 
-    return maybe(F.xxhash64(digest))
+def parted(rows: DataFrame, filters: list[tuple[Column, Column]]) -> tuple[DataFrame, DataFrame]:
+    """Second pass: ``rows`` without a copy, and those that may have one."""
+    if len(filters) > 1:
+        rows = tables.stored(rows.sortWithinPartitions("key"), "rows-by-hash")
+    return tuple(reduce(DataFrame.unionByName, [rows.where(covered).where(maybe == wanted) for covered, maybe in filters])
+                 for wanted in (False, True))
 
 
 def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -94,15 +134,13 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     Returns doc_id, keep_id (the smallest key of the group; null keys come last), group_size,
     kept and text_sha256.  Of rows that share both text and key, each is listed as kept.
     """
-    digests = tables.stored(docs.select(F.col(key).alias("doc_id"), text_digest(F.col(text)).alias("text_sha256")),
-                            "digests")
-    marked = digests.withColumn("again", possibly_repeated(digests, "text_sha256"))
-    groups = (marked.where("again").groupBy("text_sha256")
-              .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
-    alone = marked.where("not again").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
-    compared = marked.where("again").join(tables.stored(groups, "copy-groups"), "text_sha256")
-    return alone.unionByName(compared.drop("again")).select(
+    digests = docs.select(F.col(key).alias("doc_id"), text_digest(F.col(text)).alias("text_sha256"))
+    digests = tables.stored(digests.withColumn("key", F.xxhash64("text_sha256")).sortWithinPartitions("key"), "digests")
+    single, repeated = parted(digests, possibly_repeated(digests.select("key")))
+    groups = repeated.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    alone = single.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
+    compared = repeated.drop("key").join(tables.stored(groups, "copy-groups"), "text_sha256")
+    return alone.unionByName(compared).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
@@ -112,12 +150,11 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     Columns keep their names and order.  Rows that cannot have a copy are not shuffled; of
     the others each task sends on one row per text.
     """
-    row = docs.select(F.struct("*").alias("row"), text_digest(F.col(text)).alias("digest"))
-    digests = tables.stored(row.select("digest"), "digests")
-    maybe = possibly_repeated(digests, "digest")
+    row = docs.select(F.struct("*").alias("row"), text_digest(F.col(text)).alias("digest")).withColumn("key", F.xxhash64("digest"))
+    keys = tables.stored(row.select("key").sortWithinPartitions("key"), "text-hashes")
+    single, repeated = parted(row, possibly_repeated(keys))
     first = F.min_by("row", F.struct(F.col(f"row.`{key}`").isNull(), F.col(f"row.`{key}`")))
-    compared = row.where(maybe).groupBy("digest").agg(first.alias("row"))
-    return row.where(~maybe).select("row.*").unionByName(compared.select("row.*"))
+    return single.select("row.*").unionByName(repeated.groupBy("digest").agg(first.alias("row")).select("row.*"))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,3 +43,18 @@ def test_filter_finds_every_repeat_and_few_others(spark):
     distinct, inverse, counts = np.unique(values, return_inverse=True, return_counts=True)
     assert flagged[counts[inverse] > 1].all()
     assert flagged[counts[inverse] == 1].mean() < 0.02
+
+
+def test_large_tables_get_a_filter_for_each_range(spark, odd_docs, odd_texts, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MOST_SLOTS", 1 << 12)
+    monkeypatch.setattr(exact_dedup, "BLOCK", 1 << 10)
+    rows = spark.range(0, 2000).select(F.xxhash64((F.col("id") % 1900).cast("string")).alias("key"))
+    filters = exact_dedup.possibly_repeated(rows)
+    assert len(filters) == 4
+    single, repeated = exact_dedup.parted(rows, filters)
+    assert single.count() > 1650 and single.count() + repeated.count() == 2000
+    assert single.distinct().count() == single.count()
+    monkeypatch.setattr(exact_dedup, "MOST_SLOTS", 1 << 8)
+    monkeypatch.setattr(exact_dedup, "BLOCK", 1 << 6)
+    test_groups_match_a_plain_grouping(odd_docs, odd_texts)
+    test_one_row_of_each_text_stays_with_its_columns(odd_docs, odd_texts)
