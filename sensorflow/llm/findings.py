@@ -66,6 +66,12 @@ def starter_findings(words: list[str], rows: int = 6000, seed: int = 1) -> list[
         return draw.choice((f"{one}_{two}", f"{one}.{two}", f"{one}_{two}(", f"{one}.{two}[", f"${{{one.upper()}_{two.upper()}",
                             f"${one.upper()}", f"{{{{ {one}", f"/{one}/{two}", f"https://{one}.example.com/{two}", f"{one}{two.capitalize()}"))
 
+    def block() -> str:
+        return "".join(some(BASE62 + "+/", 64) + "\n" for _ in range(draw.randint(1, 3)))
+
+    def link() -> str:
+        return f"https://{draw.choice(words)}.example.com/" + "/".join(draw.choice(words) for _ in range(draw.randint(1, 3)))
+
     secrets = (
         lambda: ("", "AKIA" + some(BASE32, 16)),
         lambda: (named(SECRET_NAMES), "AKIA" + some(BASE32, 16)),
@@ -81,6 +87,8 @@ def starter_findings(words: list[str], rows: int = 6000, seed: int = 1) -> list[
         lambda: (named(SECRET_NAMES), some(BASE62, 1) + some(BASE62 + SYMBOLS, draw.randint(6, 22)) + some(BASE62, 1)),
         lambda: (url(), draw.choice((password(), some(BASE62 + SYMBOLS, draw.randint(6, 24)))), host()),
         lambda: (url(), draw.choice(words), host()),
+        lambda: ("", f"-----BEGIN {draw.choice(('', 'RSA ', 'EC '))}PRIVATE KEY-----\n" + block() + "-----END PRIVATE KEY-----"),
+        lambda: (link() + "?" + draw.choice(("access_token=", "api_key=", "token=")), some(BASE62, draw.randint(20, 44))),
     )
     others = (
         lambda: (named(PLAIN_NAMES), some(HEX, draw.choice((32, 40, 64)))),
@@ -100,6 +108,13 @@ def starter_findings(words: list[str], rows: int = 6000, seed: int = 1) -> list[
         lambda: (named(SECRET_NAMES), draw.choice("xX*.-") * draw.randint(1, 15)),
         lambda: (named(SECRET_NAMES), code()),
         lambda: (named(SECRET_NAMES), code()),
+        lambda: ("-----BEGIN CERTIFICATE-----\n" + block() * draw.randint(0, 1), some(BASE62 + "+/", 64), "\n" + block() + "-----END CERTIFICATE-----"),
+        lambda: ("-----BEGIN PUBLIC KEY-----\n", some(BASE62 + "+/", 64), "\n" + block() + "-----END PUBLIC KEY-----"),
+        lambda: (draw.choice(("ssh-rsa ", "ssh-ed25519 ")), "AAAA" + some(BASE62 + "+/", draw.choice((64, 180, 368)))),
+        lambda: (draw.choice(("integrity=\"", "", "nginx@")) + "sha" + draw.choice(("256", "384", "512")) + "-", some(BASE62 + "+/", draw.choice((43, 64, 86)))),
+        lambda: (draw.choice(("src=\"", "url(")) + f"data:image/{draw.choice(('png', 'gif', 'jpeg'))};base64,", some(BASE62 + "+/", draw.randint(40, 400))),
+        lambda: (link() + "/", some(BASE62 + "-_", draw.randint(16, 60)), draw.choice(("", "/edit", ".js", "?usp=sharing"))),
+        lambda: (link() + "/", some(HEX, draw.choice((32, 40, 64))), draw.choice(("", "/", ".js", ".png"))),
         lambda: (url(), draw.choice(("*" * draw.randint(3, 9), "x" * draw.randint(3, 9), f"${{{draw.choice(words).upper()}}}")), host()),
     )
     found = []

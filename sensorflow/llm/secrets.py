@@ -4,7 +4,8 @@ Patterns propose every long run of letters, digits and symbols that is not just
 every value that is assigned to a secret's name, and every password in a URL.  Most of them are
 identifiers, checksums, words or code.  A random forest, trained on labelled findings, tells them
 apart by their length, their character transitions, how much of them dictionary words cover, the
-path they were found at and the words beside them.  Secrets that overlap are reported as one.
+path they were found at, the words beside them, and whether they are part of something public, such
+as a certificate, a public key, a checksum, an image or a link.  Secrets that overlap are reported as one.
 
 Null texts have no findings, null paths count as empty.  An empty table gives an empty
 result.  Repeated rows are scanned each.  Columns of other names are carried along when
@@ -16,6 +17,7 @@ from __future__ import annotations
 import json
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -44,7 +46,12 @@ SECRET_HINT = re.compile(r"(?i)(?:token|secret|passw|api.?key|auth|bearer|creden
 PLAIN_HINT = re.compile(r"(?i)(?:commit|checksum|sha\d*|md5|digest|hash|revision|uuid|guid|order|invoice|id|build)[\s\"':=]*$")
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
 SAMPLE_PATH = re.compile(r"(?i)(?:^|[/_.-])(?:tests?|fixtures?|examples?|samples?|docs?|lock|min)(?:[/_.-]|$)")
-PREFIX = re.compile(r"AKIA[A-Z2-7]|gh[opsu]_|[sr]k_live_|xox[abp]-|AIza|eyJ")
+PREFIX = re.compile(r"AKIA[A-Z2-7]|gh[opsu]_|[sr]k_live_|xox[abp]-|AIza|eyJ|-----BEGIN")
+PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]+(?:-----END (?:[A-Z]+ )*PRIVATE KEY-----)?")
+#: What is meant to be seen: certificates, public keys, checksums of files, embedded images, links without a password.
+PUBLIC = re.compile(r"""-----BEGIN (?:[A-Z0-9]+ )*(?:CERTIFICATE(?: REQUEST)?|PUBLIC KEY)-----[A-Za-z0-9+/=\s]+"""
+                    r"""|\b(?:ssh-(?:rsa|dss|ed25519)|ecdsa-sha2-[a-z0-9]+) [A-Za-z0-9+/=]+|\bsha(?:1|256|384|512)[-:][A-Za-z0-9+/=]+"""
+                    r"""|\bdata:[\w/.+-]*(?:;[\w=-]+)*;base64,[A-Za-z0-9+/=]+|\bhttps?://(?![^\s/"'<>]*@)[^\s"'<>]+""")
 NEAR = 40
 MASK = "[secret]"
 
@@ -80,9 +87,14 @@ def covered(candidate: str, words: frozenset[str]) -> float:
     return total / len(text)
 
 
-def features(candidate: str, before: str, after: str, path: str, words: frozenset[str],
+def public_parts(text: str) -> list[tuple[int, int]]:
+    """Start and end of the public parts of a text, in order."""
+    return [match.span() for match in PUBLIC.finditer(text)]
+
+
+def features(candidate: str, before: str, after: str, path: str, public: bool, words: frozenset[str],
              transitions: dict[str, float]) -> list[float]:
-    """What the forest sees of a candidate."""
+    """What the forest sees of a candidate.  ``public`` tells whether it lies in a public part."""
     size, lower = len(candidate), candidate.lower()
     digits = sum(map(str.isdigit, candidate))
     kinds = ["0" if x.isdigit() else "a" if x.islower() else "A" if x.isupper() else "-" for x in candidate]
@@ -94,14 +106,20 @@ def features(candidate: str, before: str, after: str, path: str, words: frozense
         covered(candidate, words), bool(PREFIX.match(candidate)), candidate.count("/"),
         bool(SECRET_HINT.search(before)), bool(PLAIN_HINT.search(before)), bool(ASSIGNED.search(before)),
         after[:1] in ("\"", "'"), bool(SAMPLE_PATH.search(path)),
-        after[:1] == "@" and bool(IN_URL.search(before)), bool(PLACEHOLDER.fullmatch(candidate)), candidate.count(" "),
+        after[:1] == "@" and bool(IN_URL.search(before)), bool(PLACEHOLDER.fullmatch(candidate)), candidate.count(" "), public,
     ]
 
 
+def _inside(parts: list[tuple[int, int]], at: int) -> bool:
+    number = bisect_right(parts, (at, math.inf)) - 1
+    return number >= 0 and at < parts[number][1]
+
+
 def train(findings: list[Finding], words: list[str]) -> Scanner:
     """Fit a scanner to labelled findings."""
     known, transitions = frozenset(words), character_transitions(words)
-    rows = np.array([features(*finding[:4], known, transitions) for finding in findings], float)
+    rows = np.array([features(*x[:4], _inside(public_parts(x.before + x.candidate + x.after), len(x.before)), known, transitions)
+                     for x in findings], float)
     return Scanner(known, transitions, forest.train(rows, np.array([finding.secret for finding in findings])))
 
 
@@ -114,8 +132,8 @@ def starter_scanner(tokenizer_dir: str | None = None) -> Scanner:
 def candidates(text: str) -> list[tuple[int, int]]:
     """Start and end of everything in a text that could be a secret, in order; some overlap."""
     spans = {match.span() for match in CANDIDATE.finditer(text)}
-    for pattern in (ASSIGNED_VALUE, URL_PASSWORD):
-        spans.update(match.span(match.lastindex) for match in pattern.finditer(text))
+    for pattern in (ASSIGNED_VALUE, URL_PASSWORD, PRIVATE_KEY):
+        spans.update(match.span(match.lastindex or 0) for match in pattern.finditer(text))
     return sorted(spans)
 
 
@@ -125,7 +143,8 @@ def find(text: str | None, path: str | None, scanner: Scanner) -> list[tuple[int
     spans = candidates(text)
     if not spans:
         return []
-    rows = np.array([features(text[a:b], text[max(0, a - NEAR):a], text[b:b + NEAR], path or "", scanner.words,
+    public = public_parts(text)
+    rows = np.array([features(text[a:b], text[max(0, a - NEAR):a], text[b:b + NEAR], path or "", _inside(public, a), scanner.words,
                               scanner.transitions) for a, b in spans], float)
     found: list[tuple[int, int, float]] = []
     for (a, b), chance in zip(spans, forest.chance(scanner.trees, rows).tolist()):

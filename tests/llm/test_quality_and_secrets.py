@@ -53,3 +53,33 @@ def test_short_passwords_are_masked(spark):
                                       'password = os.environ["DB"]', "amqp://user:${SECRET}@host", "http://host:80/a@b")}
     docs = spark.createDataFrame([(text, "") for text in texts], "text string, source string")
     assert {row.text: row.masked for row in docs.select("text", secrets.redacted(docs, scanner).alias("masked")).collect()} == texts
+
+
+# written for this test after public formats; none of the values belongs to anyone
+PUBLIC_TEXTS = [
+    "-----BEGIN CERTIFICATE-----\nMIIDdzCCAl+gAwIBAgIEAgBBuTANBgkqhkiG9w0BAQUFADBaMQswCQYDVQQGEwJJ\nRTESMBAGA1UEChMJU2FtcGxlQ29ycDETMBEGA1UECxMKU2FtcGxlVHJ1c3QxIjAg\n"
+    "BgNVBAMTGVNhbXBsZSBDeWJlclRydXN0IFJvb3QwHhcNMDAwNTEyMTg0NjAwWhcN\n-----END CERTIFICATE-----",
+    "Add this key: ssh-rsa AAAAB3NzaC1yc2EAAAADAQABAAABAQDKwPq7Yt0x8VbU2sJr4hF6mZc1LdXgNf5oEiTnRyKa9WvHuBjCe3SqMlGz anna@laptop",
+    "ssh-ed25519 AAAAC3NzaC1lZDI1NTE5AAAAIJ8vQ2mTn4Lx7RbWcYpZsKfHd0uEoGaVi5XtNr1MqBjC deploy",
+    '<link href="a.css" integrity="sha384-oqVuBfXRKap7fdgcDY5uykM6+R9GqQ8K/uxz9rx7HNQlGYl1kPzQho2wx4JwY8wC" crossorigin>',
+    'integrity sha512-tJ1bQkzQ2wGmS7vLr8NfXpYc0DhEaVi4UoKqZsTnRy6MxWgBjHl3CeFdOu9PtIv5SaKmXrQwYzNbLcGhJfDk2A==',
+    '<img alt="dot" src="data:image/gif;base64,R0lGODlhAQABAIAAAAAAAP///yH5BAEAAAAALAAAAAABAAEAAAIBRAA7">',
+    "The minutes are at https://docs.example.com/document/d/1CyjNWt1YSB6oGNeLwCeCAkhnVVrqumct85PhwF3vqnt/edit for all to read.",
+    "See https://git.example.org/tools/parser/commit/9fcfb02d0ae598e95dc970b74767f19372d61af8 for the change.",
+    "commit 7c211433f02071597741e6ff5a8ea34789abbf43", "e3b1c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b856  empty.txt",
+    "docker pull nginx@sha256:4c0fdaa8b6341bfdeca5f18f7837462c80cff90527ee35ef185571e1c327beac",
+]
+
+
+def test_public_texts_are_left_alone():
+    scanner = secrets.starter_scanner()
+    for text in PUBLIC_TEXTS:
+        assert [text[a:b] for a, b, _ in secrets.find(text, "", scanner)] == []
+
+
+def test_private_keys_and_tokens_in_links_are_found():
+    scanner = secrets.starter_scanner()
+    key = PUBLIC_TEXTS[0].replace("CERTIFICATE", "RSA PRIVATE KEY")  # made up: no key has these bytes
+    assert [(a, b) for a, b, _ in secrets.find(f"old: {key} end", "", scanner)] == [(5, 5 + len(key))]
+    link, token = "https://api.example.com/v1/users?access_token=", "q7Rk2mXw9ZtLb4VnYc6HsJd1PfGa8Eu3"
+    assert [(link + token)[a:b] for a, b, _ in secrets.find(link + token, "", scanner)] == [token]
