@@ -17,13 +17,15 @@ marked by its name alone is main text, unless the part lies in an article itself
 
 Null and empty pages have an empty text; null URLs belong to a host without a name.
 An empty table gives an empty result.  Repeated rows are each other's neighbours, and what
-they share outside their articles is deleted.
+they share outside their articles is deleted.  Pages with the same page_id but other content
+are pages of their own.  Columns of other names are dropped.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +36,9 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm import tables
 
+MOST_BITS = 1 << 28  # of an alignment that is held at once: 32 MB
+FREQUENT = 64
+
 #: A comment, an element whose content is not text, a tag, or plain text.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|object|select|textarea)\b.*?(?:</\1\s*>|\Z)"
@@ -103,34 +108,79 @@ def lines(page: str | None) -> list[tuple[str, int]]:
     return found
 
 
+class _Where:
+    """For each line of a text, a whole number with a bit set at every place that has it."""
+
+    def __init__(self, lines_: list[int]) -> None:
+        self.size, self.places, self.frequent = len(lines_), defaultdict(list), {}
+        for at, line in enumerate(lines_):
+            self.places[line].append(at)
+
+    def __getitem__(self, line: int) -> int:
+        places = self.places.get(line, ())
+        if len(places) < FREQUENT:  # most lines are rare, and keeping a number for each would take much memory
+            return sum(1 << at for at in places)
+        if line not in self.frequent:
+            bits = np.zeros(self.size, np.uint8)
+            bits[places] = 1
+            self.frequent[line] = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+        return self.frequent[line]
+
+
+def _alignment(one: list[int], other: list[int]) -> Iterator[int]:
+    """The rows of an alignment: after each line of ``one``, a bit is clear where the longest
+    common subsequence with ``other`` grows by one."""
+    where, full = _Where(other), (1 << len(other)) - 1
+    row = full
+    yield row
+    for line in one:
+        hits = row & where[line]
+        row = (row + hits | row - hits) & full
+        yield row
+
+
+def _lengths(one: list[int], other: list[int]) -> np.ndarray:
+    """The length of the longest common subsequence of ``one`` and each start of ``other``."""
+    for row in _alignment(one, other):
+        pass
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(other) // 8 + 1, "little"), np.uint8), count=len(other), bitorder="little")
+    return np.append(0, np.cumsum(1 - bits.astype(np.int64)))
+
+
 def shared(one: list[int], other: list[int]) -> list[int]:
     """Positions in ``one`` of a longest common subsequence with ``other``.
 
-    Row by row, a bit is clear where the subsequence grows by one; so a row of the alignment
-    costs a few operations on whole numbers, and the rows lead back through it.
+    Equal starts and ends are set aside.  What is left is aligned at once if the alignment is
+    small enough to be held; otherwise ``one`` is halved, and ``other`` where it suits best.
     """
     common = set(one) & set(other)
-    mine = [at for at, line in enumerate(one) if line in common]
-    theirs = [line for line in other if line in common]
-    where: dict[int, int] = {}
-    for at, line in enumerate(theirs):
-        where[line] = where.get(line, 0) | 1 << at
-    full = (1 << len(theirs)) - 1
-    rows = [full]
-    for at in mine:
-        hits = rows[-1] & where[one[at]]
-        rows.append((rows[-1] + hits | rows[-1] - hits) & full)
-    found, row, column = [], len(mine), len(theirs)
-    while row and column:
-        bit = 1 << column - 1
-        if rows[row] & bit:
-            column -= 1
-        elif not rows[row - 1] & bit:
-            row -= 1
-        else:
-            row, column = row - 1, column - 1
-            found.append(mine[row])
-    return found[::-1]
+    parts = [([at for at, line in enumerate(one) if line in common], [line for line in other if line in common])]
+    found = []
+    while parts:
+        mine, theirs = parts.pop()
+        while mine and theirs and one[mine[-1]] == theirs[-1]:
+            found.append(mine.pop())
+            theirs.pop()
+        start = next((at for at, (place, line) in enumerate(zip(mine, theirs)) if one[place] != line), min(len(mine), len(theirs)))
+        found += mine[:start]
+        mine, theirs = mine[start:], theirs[start:]
+        lines_ = [one[at] for at in mine]
+        if len(mine) > 1 and len(mine) * len(theirs) > MOST_BITS:
+            half = len(mine) // 2
+            cut = int(np.argmax(_lengths(lines_[:half], theirs) + _lengths(lines_[:half - 1:-1], theirs[::-1])[::-1]))
+            parts += [(mine[:half], theirs[:cut]), (mine[half:], theirs[cut:])]
+            continue
+        rows, row, column = list(_alignment(lines_, theirs)), len(mine), len(theirs)
+        while row and column:
+            bit = 1 << column - 1
+            if rows[row] & bit:
+                column -= 1
+            elif not rows[row - 1] & bit:
+                row -= 1
+            else:
+                row, column = row - 1, column - 1
+                found.append(mine[row])
+    return sorted(found)
 
 
 def line_hashes(pages: DataFrame) -> DataFrame:
@@ -195,8 +245,10 @@ def main_text(page: str | None, repeated: list[int] | None) -> str:
 
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars for pages (page_id, url, html); other columns are dropped."""
-    pages = pages.select("page_id", "url", "html")
-    repeated = shared_lines(pages).groupBy("page_id").agg(F.min("shared").alias("shared"))
+    # pages with one page_id are told apart by their content
+    pages = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("page"))
+    repeated = shared_lines(pages.select(F.col("page").alias("page_id"), "url", "html")).groupBy(
+        F.col("page_id").alias("page")).agg(F.min("shared").alias("shared"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,7 +256,7 @@ def extract(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()), pa.array([len(text) for text in texts], pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])
 
-    return pages.join(repeated, "page_id", "left").mapInArrow(
+    return pages.join(repeated, "page", "left").select("page_id", "url", "html", "shared").mapInArrow(
         run, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string, n_chars long")
 
 

@@ -112,7 +112,8 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "qu
     found = features(texts, "sample_text", "sample_label").toArrow()
     rows = [(answer, buckets.values.to_numpy(), shares.values.to_numpy())
             for answer, buckets, shares in zip(found["label"].to_pylist(), found["buckets"], found["shares"])]
-    return train([row for row in rows if len(row[1])])
+    # training depends on the order of rows, and theirs depends on how the texts were split up
+    return train(sorted((row for row in rows if len(row[1])), key=lambda row: (row[0], row[1].tobytes(), row[2].tobytes())))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> Column:

@@ -21,6 +21,7 @@ a key are stored each and found together.  An empty table gives no shards.
 from __future__ import annotations
 
 import io
+import json
 import uuid
 import zlib
 from bisect import bisect_right
@@ -39,7 +40,7 @@ from sensorflow.session import scratch_path
 END_ID = 2
 NO_KEY = -(1 << 63)
 ROWS_PER_READ = 256
-WIDTH = "<u2"  # the vocabulary has fewer than 65,536 ids
+WIDTH = "<u2"  # so a vocabulary can have 65,536 ids
 SHARD_SCHEMA = "path string, first_key long, documents long, tokens long"
 
 
@@ -152,7 +153,14 @@ class Shard:
 
 def write(docs: DataFrame, folder: str, model: bytes, key: str = "doc_id", text: str = "text",
           end_id: int = END_ID) -> DataFrame:
-    """Encode every text, write the shards below ``folder`` and return the list of shards."""
+    """Encode every text, write the shards below ``folder`` and return the list of shards.
+
+    Raises an error if the vocabulary has ids that are too large for the shards.
+    """
+    tokenizer = json.loads(model)
+    largest = max(end_id, *tokenizer["model"]["vocab"].values(), *(token["id"] for token in tokenizer.get("added_tokens", ())))
+    if largest > np.iinfo(WIDTH).max:
+        raise ValueError(f"id {largest} doesn't fit into the {np.dtype(WIDTH).itemsize} bytes that a shard has for each id")
     sent = docs.sparkSession.sparkContext.broadcast(model)
     end = int(end_id).to_bytes(4, "little")
 
@@ -198,7 +206,8 @@ def look_up(keys: DataFrame, shards: DataFrame) -> DataFrame:
                                                      names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     asked = keys.toDF("key").withColumn("shard", shard_of("key")).where("shard >= 0")
-    return asked.repartition("shard").sortWithinPartitions("shard", "key").mapInArrow(
+    # a number given is kept, so that the few keys are not merged into one task that reads all shards
+    return asked.repartition(max(1, len(paths)), "shard").sortWithinPartitions("shard", "key").mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -221,7 +221,8 @@ def look_up(wanted: DataFrame, archives: DataFrame) -> DataFrame:
 
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
     asked = wanted.select("key", "page_id").distinct().withColumn("archive", archive_of("key", "page_id"))
-    return asked.repartition("archive").sortWithinPartitions("archive", "key", "page_id").mapInArrow(
+    # a number given is kept, so that the few keys are not merged into one task that reads all archives
+    return asked.repartition(max(1, len(paths)), "archive").sortWithinPartitions("archive", "key", "page_id").mapInArrow(
         run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

@@ -1,4 +1,6 @@
 import hashlib
+import time
+import tracemalloc
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,6 +60,32 @@ def test_shared_lines_are_a_longest_common_subsequence(one, other):
     assert all(one[at] in rest for at in found)
 
 
+def test_halved_alignments_are_as_long(monkeypatch):
+    monkeypatch.setattr(html_text, "MOST_BITS", 4)
+    monkeypatch.setattr(html_text, "FREQUENT", 2)
+    test_shared_lines_are_a_longest_common_subsequence()
+
+
+def test_long_pages_are_aligned_in_little_memory():
+    one = [number if number % 3 else -number for number in range(100_000)]
+    other = [number if number % 5 else -number - 100_000 for number in range(100_000)]
+    tracemalloc.start()
+    began = time.time()
+    found = html_text.shared(one, other)
+    assert tracemalloc.get_traced_memory()[1] < 200e6 and time.time() - began < 120
+    tracemalloc.stop()
+    assert found == [number for number in range(100_000) if number % 3 and number % 5]
+
+
+def test_pages_with_one_id_and_other_columns(spark):
+    # made-up pages that share an id, with columns named like those of the result
+    pages = [(7, f"http://a.example.com/{n}", f"<div>Home</div><div>{n}</div>", "x", 1, 2) for n in ("One", "Two")]
+    found = html_text.extract(spark.createDataFrame(pages, SCHEMA + ", text string, shared int, page int"))
+    assert sorted(row.text for row in found.collect()) == ["One", "Two"]
+    archives = warc.write(spark.createDataFrame(pages, SCHEMA + ", key string, digest int, payload int"), scratch_path(spark, "archives"))
+    assert archives.count() >= 1
+
+
 def test_archives_by_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "KEYS_PER_BLOCK", 2)
     pages = spark.createDataFrame(PAGES + PAGES[:1] * 5, SCHEMA)

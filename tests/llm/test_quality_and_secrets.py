@@ -83,3 +83,11 @@ def test_private_keys_and_tokens_in_links_are_found():
     assert [(a, b) for a, b, _ in secrets.find(f"old: {key} end", "", scanner)] == [(5, 5 + len(key))]
     link, token = "https://api.example.com/v1/users?access_token=", "q7Rk2mXw9ZtLb4VnYc6HsJd1PfGa8Eu3"
     assert [(link + token)[a:b] for a, b, _ in secrets.find(link + token, "", scanner)] == [token]
+
+
+def test_one_model_for_any_partitioning(spark):
+    # made-up texts and labels
+    rows = [(n, " ".join(WORDS[(n * k) % len(WORDS)] for k in range(3, 12)), n % 2) for n in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    models = [quality.fit(docs.select("doc_id", "text").repartition(parts), docs.select("doc_id", "quality")) for parts in (1, 5)]
+    assert models[0].bias == models[1].bias and (models[0].weights == models[1].weights).all()

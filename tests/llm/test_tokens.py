@@ -132,3 +132,9 @@ def test_stores_without_keys(spark, rows):
     shards = token_store.write(docs, scratch_path(spark, "ids"), WORD_MODEL)
     keys = spark.createDataFrame([(token_store.NO_KEY,)], "key long")
     assert [row.doc_id for row in token_store.look_up(keys, shards).collect()] == [None] * len(rows)
+
+
+def test_ids_too_large_for_a_shard_are_refused(odd_docs):
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    with pytest.raises(ValueError, match="70000"):
+        token_store.write(odd_docs, "unused", model.to_str().encode(), end_id=70_000)
