@@ -7,13 +7,17 @@
 * ``max_temperature(t)``: aggregate; a grouped pandas function for SQL.  Its DataFrame
   form :func:`user_aggregate` reduces every partition before the shuffle, so a hot
   sensor never sends all its values to one Python worker.
+* :class:`Aggregate`: an aggregate by create, add, merge and result steps, such as ``MEAN``;
+  tasks send on its accumulators instead of the values.
 * :func:`rich_map`: a per-task map with set-up and tear-down around the batches.
 """
 
 from __future__ import annotations
 
+import functools
+import pickle
 from collections.abc import Callable, Iterator, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -145,6 +149,64 @@ def user_aggregate(df: DataFrame, keys: Sequence[str], value: str, fn: Callable[
     return rows.mapInPandas(partials, schema).groupBy(*keys).agg(agg(F.col("_partial")).alias(out))
 
 
+class Aggregate(NamedTuple):
+    """A user-defined aggregate with an accumulator of its own.
+
+    ``create`` gives an empty accumulator, ``add`` takes a series of non-null values into one,
+    ``merge`` joins two, and ``result`` turns the last one into the answer.  NaN counts as null.
+    """
+    create: Callable[[], Any]
+    add: Callable[[Any, pd.Series], Any]
+    merge: Callable[[Any, Any], Any]
+    result: Callable[[Any], Any]
+
+    def take(self, values: pd.Series) -> Any:
+        """Fold a series of plain values, or of accumulators sent as bytes."""
+        found = values.dropna()
+        if len(found) and isinstance(found.iloc[0], (bytes, bytearray)):
+            return functools.reduce(self.merge, map(pickle.loads, found), self.create())
+        return self.add(self.create(), found)
+
+
+MEAN = Aggregate(create=lambda: (0.0, 0), add=lambda acc, values: (acc[0] + float(values.sum()), acc[1] + len(values)),
+                 merge=lambda a, b: (a[0] + b[0], a[1] + b[1]), result=lambda acc: acc[0] / acc[1] if acc[1] else None)
+
+
+def partials(df: DataFrame, keys: Sequence[str], value: str, aggregate: Aggregate) -> DataFrame:
+    """``keys`` and ``value``, in which each task has folded its rows of a group to accumulators.
+
+    Only these travel, so a group with most of the rows sends no more than any other.
+    """
+    keys = list(keys)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[Any, Any] = {}
+        for batch in batches:
+            for key, values in batch.groupby(keys, dropna=False, sort=False)[value]:
+                acc = aggregate.take(values)
+                held[key] = aggregate.merge(held[key], acc) if key in held else acc
+            if len(held) >= ROWS_PER_PARTIAL:
+                yield sent(held)
+                held = {}
+        if held:
+            yield sent(held)
+
+    def sent(held: dict[Any, Any]) -> pd.DataFrame:
+        return pd.DataFrame([(*(None if pd.isna(part) else part for part in key), pickle.dumps(acc)) for key, acc in held.items()],
+                            columns=[*keys, value])
+
+    rows = df.select(*keys, value)
+    return rows.mapInPandas(run, T.StructType([*(rows.schema[key] for key in keys), T.StructField(value, T.BinaryType())]))
+
+
+def register_aggregate(spark: SparkSession, name: str, aggregate: Aggregate, return_type: T.DataType) -> str:
+    """Register the aggregate for grouped SQL, over plain values or over ``partials``."""
+    def finished(values: pd.Series) -> float:
+        return aggregate.result(aggregate.take(values))
+    spark.udf.register(name, F.pandas_udf(finished, return_type))
+    return name
+
+
 def rich_map(df: DataFrame, fn: Callable[[pa.RecordBatch, Any], pa.RecordBatch],
              schema: T.StructType | str, open_fn: Callable[[], Any] | None = None,
              close_fn: Callable[[Any], None] | None = None) -> DataFrame:

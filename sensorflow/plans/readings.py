@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorflow.functions.udfs import (
-    hash_code, max_of, register_hash_code, register_max_temperature, rich_map, user_aggregate,
+    MEAN, hash_code, max_of, partials, register_aggregate, register_hash_code, register_max_temperature, rich_map,
+    user_aggregate,
 )
 from sensorflow.operators import quality, routing
 from sensorflow.operators.text import split_lateral
@@ -241,6 +242,25 @@ def max_temperature_agg_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 MAX_TEMPERATURE_AGG_SQL = "SELECT id, max(temperature) AS max_temp FROM readings GROUP BY id"
 
+
+def mean_temperature_agg(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's mean temperature through the user aggregate ``mean_temperature`` in SQL.
+    Fails if it differs from the built-in mean by more than rounding."""
+    name = register_aggregate(spark, "mean_temperature", MEAN, T.DoubleType())
+    df = readings(spark, folder)
+    partials(df, ["id"], "temperature", MEAN).createOrReplaceTempView("temperature_partials")
+    result = spark.sql(f"SELECT id, {name}(temperature) AS mean_temp FROM temperature_partials GROUP BY id")
+    mean, built_in = F.col("mean_temp"), F.col("built_in")
+    same = mean.eqNullSafe(built_in) | F.coalesce(F.abs(mean - built_in) <= 1e-9 * F.greatest(F.lit(1.0), F.abs(built_in)), F.lit(False))
+    expected = df.groupBy(F.col("id").alias("other")).agg(F.avg("temperature").alias("built_in"))
+    both = result.join(expected, F.col("id").eqNullSafe(F.col("other")), "full_outer")
+    if differing := both.where(~same).count():
+        raise ValueError(f"{differing} sensors have another mean than the built-in function gives")
+    return result
+
+
+MEAN_TEMPERATURE_AGG_SQL = "SELECT id, avg(temperature) AS mean_temp FROM readings GROUP BY id"
+
 NARROW_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("id", T.StringType()),

@@ -1,18 +1,22 @@
 """Jobs that keep a result up to date from streams, and check it against the batch job.
 
-Each takes the streams and the same tables as stored, runs until the streams have no more
-input, and fails if its result differs from what the batch job finds.
+The first three take the streams and the same tables as stored, run until the streams have no
+more input, and fail if their result differs from what the batch job finds.  The others take in
+what is new since their last run on the same folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import alerts, lateness
+from sensorflow.operators.routing import filter_id
 from sensorflow.session import scratch_path
+from sensorflow.sinks.files import stream_csv
+from sensorflow.sources.topic import read_topic_folder
 from sensorflow.streaming.sinks import run_to_end, start
-from sensorflow.streaming.spans import GatedReadings, LateWindows, RisingAlerts, gate_input
+from sensorflow.streaming.spans import GatedReadings, LateWindows, Log, RisingAlerts, gate_input
 
 
 def require_same(result: DataFrame, expected: DataFrame, what: str) -> None:
@@ -49,3 +53,22 @@ def gated_readings(readings: DataFrame, controls: DataFrame, stored: DataFrame,
     run_to_end(start(gate_input(readings, controls), gate.handle, f"{folder}/checkpoint"))
     require_same(gate.result(), alerts.control_gate(stored, stored_controls), "readings")
     return gate.result()
+
+
+def append_temperatures(readings: DataFrame, folder: str, sensor: str = "sensor_1") -> DataFrame:
+    """Append id and temperature of a sensor's new readings to CSV files; returns all of them."""
+    rows = filter_id(readings, sensor, ["id", "temperature"])
+    run_to_end(stream_csv(rows, f"{folder}/temperatures", f"{folder}/checkpoint"))
+    return readings.sparkSession.read.schema(rows.schema).csv(f"{folder}/temperatures")
+
+
+MESSAGE = "topic_partition INT, msg_offset BIGINT, value STRING"
+
+
+def receive_messages(spark: SparkSession, topic: str, folder: str, messages_per_run: int = 0) -> DataFrame:
+    """Take in the messages published to a topic's folder since the last run, or, at the first
+    run, note where the topic ends; returns all messages taken in so far."""
+    received = Log(spark, f"{folder}/received", MESSAGE)
+    messages = read_topic_folder(spark, topic, messages_per_run).select("topic_partition", "msg_offset", "value")
+    run_to_end(start(messages, received.add, f"{folder}/checkpoint"))
+    return received.read().select("topic_partition", "msg_offset", "value")
