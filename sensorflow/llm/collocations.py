@@ -18,13 +18,17 @@ rows count each time.  Texts without a phrase that is frequent enough give an em
 
 from __future__ import annotations
 
+import io
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +40,10 @@ SHARE_INSIDE = 80  # per cent of its occurrences in one longer phrase that make
 SCALE = 2_000_000
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORDS_AT_ONCE = 3_000_000
-ROWS_AT_ONCE = 200_000
+PLACES_PER_PARTITION = 16
+WORDS = ("one", "two", "three", "four")
+MARK = 2
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)  # odd numbers that mix bits well
 PARTS = 64
 
 _SPLIT = bytes.maketrans(PIECE_ENDS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * len(PIECE_ENDS) + b" abcdefghijklmnopqrstuvwxyz")
@@ -54,28 +61,23 @@ class _Runs:
         self.numbers: dict[bytes, int] = defaultdict(count().__next__)
         self.end, self.blank = self.numbers[b"\n"], self.numbers[b""]
         self.texts: dict[str, list[np.ndarray]] = defaultdict(list)
-        self.words = 0
+        self.words = self.characters = 0
+
+    @property
+    def enough(self) -> bool:
+        return self.words > WORDS_AT_ONCE or self.characters > 16 * WORDS_AT_ONCE
 
     def add(self, lang: str, text: str) -> None:
         words = text.encode("utf-8").translate(_SPLIT).replace(b"\n", b" \n ").split(b" ")
         numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         self.texts[lang].append(np.append(numbers[numbers != self.blank], self.end))
         self.words += len(words)
+        self.characters += len(text)
 
-    def counted(self, least: int) -> Iterator[pa.RecordBatch]:
+    def counted(self, least: int, places: int) -> Iterator[pa.RecordBatch]:
         """Rows of ``word_runs``."""
         words = pa.array(list(self.numbers), pa.binary()).cast(pa.string())
-
-        def rows(lang: str, runs: list[np.ndarray], n: np.ndarray, sure: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-            for at in range(0, len(n), ROWS_AT_ONCE):
-                part = slice(at, at + ROWS_AT_ONCE)
-                first, second, *more = (words.take(pa.array(column[part], pa.int64(), mask=column[part] == self.end)) for column in runs)
-                size = len(first)
-                rest = pc.binary_join_element_wise(pc.fill_null(second, ""), *more, " ", null_handling="skip")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, size), first, rest, pa.array(n[part]),
-                     pa.nulls(size, pa.bool_()) if sure is None else pa.array(sure[part])], names=["lang", "first", "rest", "n", "sure"])
-
+        hashes = np.fromiter(map(zlib.crc32, self.numbers), np.uint64, len(self.numbers))
         for lang, texts in self.texts.items():
             run = [np.concatenate([*texts, np.full(3, self.end)])]
             for _ in range(3):  # after a piece's end nothing follows
@@ -85,22 +87,37 @@ class _Runs:
             order = np.lexsort((tail, head))
             head, tail = head[order], tail[order]
             first, pair = np.flatnonzero(_starts(head) | _starts(tail)), np.flatnonzero(_starts(head))
-            of_pair = np.diff(np.append(pair, len(head)))
+            of_pair, start = np.diff(np.append(pair, len(head))), np.searchsorted(first, pair)
             head, tail, n = head[first], tail[first], np.diff(np.append(first, len(head)))
-            sure = np.repeat(of_pair >= least, np.diff(np.append(np.searchsorted(first, pair), len(first))))
-            low = 0xFFFFFFFF
-            yield from rows(lang, [head >> 32, head & low, tail >> 32, tail & low], n, sure | (head & low == self.end))
-            known = head[np.searchsorted(first, pair[of_pair >= least])]
-            yield from rows(lang, [known >> 32, known & low], np.full(len(known), least), None)
-
-
-def word_runs(docs: DataFrame, least: int, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The runs of up to four words that start at each word: lang, first, rest (up to three more
-    words, parted by spaces), their count n, and whether the first two are ``sure`` to occur
-    ``least`` times together.
-
-    A task counts some million words at a time, so the same run can come in several rows.  For
-    each pair of words that it is sure of, it adds a row with no more words and a null ``sure``.
+            sure = np.repeat(of_pair >= least, np.diff(np.append(start, len(first)))).astype(np.int8)
+            known = head[start[of_pair >= least]]  # each sure pair also tells those who are not sure
+            none = np.full(len(known), self.end << 32 | self.end)
+            head, tail = np.concatenate((head, known)), np.concatenate((tail, none))
+            n, sure = np.append(n, np.full(len(known), least)), np.append(sure, np.full(len(known), MARK, np.int8))
+            run = [side >> shift & 0xFFFFFFFF for side in (head, tail) for shift in (32, 0)]
+            # rows of a pair share a place; rows of a sure pair are spread by their whole run
+            mixed = sum((hashes[column] * np.uint64(factor) * (np.uint64(1) if at < 2 else (sure == 1).astype(np.uint64))
+                         for at, (column, factor) in enumerate(zip(run, FACTORS))), np.uint64(zlib.crc32(lang.encode())))
+            place = ((mixed ^ mixed >> np.uint64(31)) * np.uint64(FACTORS[0]) >> np.uint64(33)) % np.uint64(places)
+            order = np.argsort(place.astype(np.uint32), kind="stable")
+            lines = [words.take(pa.array(column[order], pa.int64(), mask=column[order] == self.end)).fill_null("") for column in run]
+            lines += [pa.array(n[order]).cast(pa.string()), pa.array(["0\n", "1\n", f"{MARK}\n"]).take(pa.array(sure[order]))]
+            _, offsets, text = pc.binary_join_element_wise(*lines, "\t").buffers()
+            place = place[order]
+            starts = np.flatnonzero(_starts(place))
+            ends = np.frombuffer(offsets, np.int32)[np.append(starts, len(place))].tolist()
+            pack, text = zstandard.ZstdCompressor(level=1).compress, memoryview(text)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(place[starts].astype(np.int64)), pa.repeat(lang, len(starts)), pa.array([pack(text[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())],
+                names=["place", "lang", "runs"])
+
+
+def word_runs(docs: DataFrame, least: int, places: int, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The runs of up to four words that start at each word, counted and packed by place.
+
+    A task counts some million words at a time.  It is sure of a pair of words that it has itself
+    met ``least`` times.  Runs that start with such a pair are spread over all places, and a mark
+    is left at the pair's own place; all others go to the place of their pair.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,51 +125,41 @@ def word_runs(docs: DataFrame, least: int, text: str = "text", lang: str = "lang
         for batch in batches:
             for language, words in zip(*batch.columns):
                 runs.add(language.as_py(), words.as_py())
-                if runs.words > WORDS_AT_ONCE:
-                    yield from runs.counted(least)
+                if runs.enough:
+                    yield from runs.counted(least, places)
                     runs = _Runs()
-        yield from runs.counted(least)
+        yield from runs.counted(least, places)
 
     return docs.select(F.coalesce(F.col(lang), F.lit("und")), F.coalesce(F.col(text), F.lit(""))).mapInArrow(
-        run, "lang string, first string, rest string, n long, sure boolean")
+        run, "place long, lang string, runs binary")
 
 
-def without_rare_pairs(runs: DataFrame, least: int) -> DataFrame:
+def without_rare_pairs(runs: DataFrame, least: int, partitions: int) -> DataFrame:
     """lang, phrase and n: the runs whose first two words occur ``least`` times together, whole,
-    and the others cut to their first word, as no longer phrase can be frequent there.
-
-    Runs of a rare pair meet in one task.  Those of a pair that some task is sure of spread
-    over all tasks, so that a common pair burdens none.
-    """
-    pair = F.xxhash64("lang", "first", F.substring_index("rest", " ", 1))
-    place = F.when(F.col("sure"), F.xxhash64("lang", "first", "rest")).otherwise(pair)
-
-    def cut(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        starts = np.flatnonzero(_starts(rows["place"].to_numpy()))
-        n = np.add.reduceat(rows["n"].to_numpy(), starts)
-        enough = pa.array(np.repeat(n >= least, np.diff(np.append(starts, len(rows)))))
-        whole = rows.filter(pc.or_kleene(rows["sure"], pc.and_(enough, pc.is_valid(rows["sure"]))))
-        phrase = pc.if_else(pc.equal(whole["rest"], ""), whole["first"], pc.binary_join_element_wise(whole["first"], whole["rest"], " "))
-        yield from pa.table({"lang": whole["lang"], "phrase": phrase, "n": whole["n"]}).to_batches()
-        words = rows.filter(pc.and_(pc.invert(enough), pc.equal(rows["sure"], False))).group_by(["lang", "first"]).aggregate([("n", "sum")])
-        yield from pa.table({"lang": words["lang"], "phrase": words["first"], "n": words["n_sum"]}).to_batches()
+    and the others cut to their first word, as no longer phrase can be frequent there."""
+
+    def cut(lang: str, blocks: list[bytes]) -> Iterator[pa.RecordBatch]:
+        text = b"".join(map(zstandard.ZstdDecompressor().decompress, blocks))
+        rows = csv.read_csv(
+            io.BytesIO(text), csv.ReadOptions(use_threads=False, column_names=[*WORDS, "n", "sure"], block_size=len(text) + 1),
+            csv.ParseOptions(delimiter="\t", quote_char=False, double_quote=False),
+            csv.ConvertOptions(column_types={**dict.fromkeys(WORDS, pa.string()), "n": pa.int64(), "sure": pa.int8()}, strings_can_be_null=False))
+        rows = rows.combine_chunks()
+        pair = pc.binary_join_element_wise(rows["one"], rows["two"], " ").combine_chunks().dictionary_encode().indices.to_numpy()
+        sure = rows["sure"].to_numpy()
+        whole = (np.bincount(pair, rows["n"].to_numpy())[pair] >= least) | (sure == 1)
+        left = rows.filter(pa.array(whole & (sure != MARK)))
+        phrase = pc.utf8_rtrim(pc.binary_join_element_wise(*(left[name] for name in WORDS), " "), " ")
+        for column, n in ((phrase, left["n"]), (rows["one"].filter(pa.array(~whole)), rows["n"].filter(pa.array(~whole)))):
+            total = pa.table({"phrase": column, "n": n}).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+            yield from pa.table({"lang": pa.repeat(lang, len(total)), "phrase": total["phrase"], "n": total["n_sum"]}).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, enough = [], 0, ROWS_AT_ONCE
-        for batch in batches:
-            held.append(batch)
-            size += len(batch)
-            if size >= enough:  # the last place may go on
-                rows = pa.Table.from_batches(held)
-                last = int(np.flatnonzero(_starts(rows["place"].to_numpy()))[-1])
-                if last:
-                    yield from cut(rows[:last])
-                held, size = rows[last:].to_batches(), len(rows) - last
-                enough = max(ROWS_AT_ONCE, 2 * size)
-        if size:
-            yield from cut(pa.Table.from_batches(held))
-
-    return runs.repartition(place).sortWithinPartitions(place).select(place.alias("place"), "*").mapInArrow(
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (_, lang), group in groupby(rows, key=lambda row: row[:2]):
+            yield from cut(lang, [runs_ for _, _, runs_ in group])
+
+    return runs.repartition(partitions, "place").sortWithinPartitions("place", "lang").mapInArrow(
         run, "lang string, phrase string, n long")
 
 
@@ -167,7 +174,9 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, text: str = "text",
     Runs are counted once.  From there on only sums go down: from edges to nodes, from nodes to
     pairs of words, and from pairs to words.
     """
-    level = without_rare_pairs(word_runs(docs, least, text, lang), least).withColumn("found", F.lit(False))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = word_runs(docs, least, PLACES_PER_PARTITION * partitions, text, lang)
+    level = without_rare_pairs(runs, least, partitions).withColumn("found", F.lit(False))
     for words in (4, 3, 2, 1):
         level = level.groupBy("lang", "phrase", "found").agg(F.sum("n").alias("n"))
         # a phrase is found at the level of its own length; its flow goes on to the words it starts with
