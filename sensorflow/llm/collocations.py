@@ -40,7 +40,7 @@ SHARE_INSIDE = 80  # per cent of its occurrences in one longer phrase that make
 SCALE = 2_000_000
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORDS_AT_ONCE = 3_000_000
-PLACES_PER_PARTITION = 16
+PLACES_PER_PARTITION = 4  # more places take less memory each, but cut the runs into smaller blocks
 WORDS = ("one", "two", "three", "four")
 MARK = 2
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)  # odd numbers that mix bits well
