@@ -3,6 +3,9 @@
 Each stage takes (spark, documents, folder of tables) and returns the documents it keeps,
 with the same columns; the last returns where each piece of each document is packed.  Every
 stage's result is stored before the next one reads it.
+
+Null and empty texts are scored like any others; of those that stay, one goes on, as they are
+copies of each other.  Of repeated rows one goes on too.  Empty tables give no sequences.
 """
 
 from __future__ import annotations
