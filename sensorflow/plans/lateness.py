@@ -64,9 +64,10 @@ c AS (
 def late_data_window_count(spark: SparkSession, folder: str) -> DataFrame:
     """Final 10-second window counts per sensor with late rows counted and expired
     rows left out; the expired rows are written to their own output."""
-    classified = _classified(spark, folder)
-    lateness.expired_rows(classified).write.parquet(scratch_path(spark, "late_data_window_count"))
-    return lateness.late_window_counts(classified)
+    path = scratch_path(spark, "late_data_window_count")
+    classified = _classified(spark, folder).select("seq", "id", "timestamp", "temperature", "start_ms", "end_ms", "lateness")
+    classified.write.partitionBy("lateness").parquet(path)  # expired readings get a folder of their own
+    return lateness.late_window_counts(spark.read.schema(classified.schema).parquet(path))
 
 
 LATE_DATA_WINDOW_COUNT_SQL = _CLASSIFIED + """
