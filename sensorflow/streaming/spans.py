@@ -189,7 +189,8 @@ class RisingAlerts:
         before = newest(self.states.read(number - 1).select("id", "span", "last", "armed_at", BATCH), ["id", "span"]).join(
             since, "id").where("span < since").groupBy("id").agg(F.max_by(F.struct("last", "armed_at"), "span").alias("state"))
         rows = self.rows.read(number).where(F.col("span") >= first).join(since, "id").where("span >= since").join(before, "id", "left")
-        self.states.add(rows.repartition("id").sortWithinPartitions("id", "seq").select(
+        # the joins are by id, and Spark leaves out a shuffle that repeats theirs, even where it then reads a sensor in several tasks
+        self.states.add(rows.repartition("id", "since").sortWithinPartitions("id", "seq").select(
             "id", "span", "timestamp", "temperature", "state.last", "state.armed_at").mapInArrow(_walk(self.interval), STATE), number)
 
     def result(self) -> DataFrame:

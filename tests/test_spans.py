@@ -77,6 +77,22 @@ def test_rising_alerts(spark, scratch, readings, order):
     assert rising.result().count() > 20
 
 
+def test_a_sensor_is_walked_in_one_task(spark, scratch):
+    """Joins that turn into broadcasts while they run leave a sensor's rows where they were read."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    df = spark.range(4000).selectExpr("id AS seq", "'a' AS id", "id * 3 AS timestamp", "CAST(id * 7 % 10 AS double) AS temperature")
+    rising = RisingAlerts(spark, scratch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10k")
+    try:
+        for number, part in enumerate(("seq < 2000", "seq >= 2000")):
+            rising.handle(df.where(part).repartition(8), number)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert rows(rising.result()) == rows(alerts.rising_alerts(df))
+
+
 def test_pending_timers_fire_at_the_end(spark, scratch):
     rising = RisingAlerts(spark, scratch)
     rising.handle(spark.createDataFrame([(1, "a", 0, 20.0), (3, "b", 0, 10.0), (4, "b", 5, 9.0)], READINGS), 0)
