@@ -21,7 +21,7 @@ from sensorflow.operators.alerts import RISE_INTERVAL_S, RisingState, control_ga
 from sensorflow.operators.lateness import DELAY_S, LATENESS_S, WINDOW_S, window_bounds
 from sensorflow.streaming.sinks import BATCH, write_batch
 
-SEQS_PER_SPAN = 1 << 20
+ROWS_PER_SPAN = 1 << 20
 READING = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
 
 
@@ -50,8 +50,27 @@ def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(last, [*keys, BATCH], "left_semi")
 
 
-def _span(seqs_per_span: int) -> Column:
-    return F.floor(F.col("seq") / seqs_per_span).alias("span")
+class Spans:
+    """Cuts ``seq`` into spans of equal width.
+
+    ``seq`` may have gaps of any size, so the first batch with rows fixes the width: a span holds
+    about ``ROWS_PER_SPAN`` rows where later ones lie as close together.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, seqs_per_span: int | None) -> None:
+        self.seqs_per_span, self.widths = seqs_per_span, Log(spark, path, "width BIGINT")
+
+    def of(self, rows: DataFrame, batch: int) -> Column:
+        """The span of each row of a micro-batch."""
+        width = self.seqs_per_span or self.widths.read(batch - 1).agg(F.min("width")).first()[0] or self._measure(rows, batch)
+        return F.floor(F.col("seq") / width).alias("span")
+
+    def _measure(self, rows: DataFrame, batch: int) -> int:
+        low, high, count = rows.agg(F.min("seq"), F.max("seq"), F.count("seq")).first()
+        width = ROWS_PER_SPAN * max(1, (high - low) // (count - 1)) if count > 1 else ROWS_PER_SPAN
+        if count:
+            self.widths.add(rows.sparkSession.createDataFrame([(width,)], "width BIGINT"), batch)
+        return width
 
 
 class LateWindows:
@@ -63,8 +82,9 @@ class LateWindows:
     """
 
     def __init__(self, spark: SparkSession, folder: str, window_s: int = WINDOW_S, delay_s: int = DELAY_S,
-                 lateness_s: int = LATENESS_S, seqs_per_span: int = SEQS_PER_SPAN) -> None:
-        self.window_s, self.delay_s, self.lateness_s, self.seqs_per_span = window_s, delay_s, lateness_s, seqs_per_span
+                 lateness_s: int = LATENESS_S, seqs_per_span: int | None = None) -> None:
+        self.window_s, self.delay_s, self.lateness_s = window_s, delay_s, lateness_s
+        self.spans = Spans(spark, f"{folder}/spans", seqs_per_span)
         counts = "id STRING, start_ms BIGINT, end_ms BIGINT, cnt BIGINT, expired BIGINT"
         self.rows = Log(spark, f"{folder}/rows", f"span BIGINT, {READING}")
         self.peaks = Log(spark, f"{folder}/peaks", "span BIGINT, peak BIGINT")
@@ -76,7 +96,7 @@ class LateWindows:
         """Take in one micro-batch of readings.  Even numbers are batches, odd ones ends of input."""
         number *= 2
         timed = batch.where(F.col("timestamp").isNotNull())
-        self.rows.add(timed.select(_span(self.seqs_per_span), "seq", "id", "timestamp", "temperature"), number)
+        self.rows.add(timed.select(self.spans.of(timed, number), "seq", "id", "timestamp", "temperature"), number)
         self.peaks.add(self.rows.of(number).groupBy("span").agg(F.max("timestamp").alias("peak")), number)
         self._judge(number)
         self._emit(number)
@@ -174,14 +194,14 @@ class RisingAlerts:
     end of the span before them, and its alerts from there on are replaced.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: int = RISE_INTERVAL_S, seqs_per_span: int = SEQS_PER_SPAN) -> None:
-        self.interval, self.seqs_per_span = interval, seqs_per_span
+    def __init__(self, spark: SparkSession, folder: str, interval: int = RISE_INTERVAL_S, seqs_per_span: int | None = None) -> None:
+        self.interval, self.spans = interval, Spans(spark, f"{folder}/spans", seqs_per_span)
         self.rows = Log(spark, f"{folder}/rows", f"span BIGINT, {READING}")
         self.states = Log(spark, f"{folder}/states", STATE)
 
     def handle(self, batch: DataFrame, number: int) -> None:
         valid = batch.where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
-        self.rows.add(valid.select(_span(self.seqs_per_span), "seq", "id", "timestamp", "temperature"), number)
+        self.rows.add(valid.select(self.spans.of(valid, number), "seq", "id", "timestamp", "temperature"), number)
         since = self.rows.of(number).groupBy("id").agg(F.min("span").alias("since"))
         first = since.agg(F.min("since")).first()[0]
         if first is None:

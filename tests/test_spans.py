@@ -93,6 +93,16 @@ def test_a_sensor_is_walked_in_one_task(spark, scratch):
     assert rows(rising.result()) == rows(alerts.rising_alerts(df))
 
 
+def test_wide_gaps_in_seq_make_no_more_spans(spark, scratch):
+    df = spark.range(600).selectExpr("id << 20 AS seq", "'a' AS id", "id * 3 AS timestamp", "CAST(id * 7 % 10 AS double) AS temperature")
+    rising, windows = RisingAlerts(spark, f"{scratch}/r"), LateWindows(spark, f"{scratch}/w")
+    for number, part in enumerate((df.where("false"), df.where("seq < 300 << 20"), df.where("seq >= 300 << 20"))):
+        rising.handle(part, number)
+        windows.handle(part, number)
+    assert rising.rows.read().select("span").distinct().count() == windows.rows.read().select("span").distinct().count() == 1
+    assert rows(rising.result()) == rows(alerts.rising_alerts(df))
+
+
 def test_pending_timers_fire_at_the_end(spark, scratch):
     rising = RisingAlerts(spark, scratch)
     rising.handle(spark.createDataFrame([(1, "a", 0, 20.0), (3, "b", 0, 10.0), (4, "b", 5, 9.0)], READINGS), 0)
