@@ -9,6 +9,7 @@ micro-batch is its processing time.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Iterator
 
@@ -84,27 +85,36 @@ class ControlGateProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues):
         now = timerValues.getCurrentProcessingTimeInMs()
-        until = self.deadline.get()[0] if self.deadline.exists() else None
-        batch = pd.concat(list(rows)).sort_values("seq")
-        passed = []
-        for row in batch.itertuples(index=False):
-            if row.is_control:
-                if row.duration_ms is not None and not pd.isna(row.duration_ms):
-                    proposed = now + int(row.duration_ms)
-                    if until is None or proposed > until:
-                        if until is not None:
-                            self.handle.deleteTimer(until)
-                        until = proposed
-                        self.handle.registerTimer(until)
-            elif until is not None and now < until:
-                passed.append(row)
-        if until is not None:
+        before = until = self.deadline.get()[0] if self.deadline.exists() else None
+        # all rows share one clock, so the first control with a positive duration opens the gate for those after it
+        opened = -math.inf if until is not None and now < until else math.inf
+        waiting = []
+        for part in rows:
+            is_control = part["is_control"].astype(bool)
+            controls = part[is_control & part["duration_ms"].notna()]
+            if len(controls):
+                proposed = now + int(controls["duration_ms"].max())
+                until = proposed if until is None else max(until, proposed)
+                opened = min(opened, controls.loc[controls["duration_ms"] > 0, "seq"].min(), key=lambda seq: math.inf if pd.isna(seq) else seq)
+            readings = part.loc[~is_control, ["seq", "timestamp", "temperature"]].astype(
+                {"seq": "int64", "timestamp": "Int64", "temperature": "float64"})
+            passes = readings["seq"] > opened
+            yield self._passed(key[0], readings[passes], now)
+            if not passes.all():
+                waiting.append(readings[~passes])  # a control before them may still come
+        for readings in waiting:
+            yield self._passed(key[0], readings[readings["seq"] > opened], now)
+        if until != before:
+            if before is not None:
+                self.handle.deleteTimer(before)
+            self.handle.registerTimer(until)
             self.deadline.update((until,))
-        out = pd.DataFrame(passed, columns=batch.columns)
-        yield pd.DataFrame({
-            "seq": out["seq"].astype("int64"), "id": out["id"].astype("object"),
-            "timestamp": out["timestamp"].astype("Int64"), "temperature": out["temperature"].astype("float64"),
-            "passed_at": pd.Series([_ts(now)] * len(out), dtype="datetime64[ns]")})
+
+    @staticmethod
+    def _passed(sensor: str, readings: pd.DataFrame, now: int) -> pd.DataFrame:
+        out = readings.reset_index(drop=True)
+        out.insert(1, "id", pd.Series([sensor] * len(out), dtype="object"))
+        return out.assign(passed_at=pd.Series([_ts(now)] * len(out), dtype="datetime64[ns]"))
 
     def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo):
         self.deadline.clear()
