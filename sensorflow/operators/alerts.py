@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorflow.operators.scan import BUCKET, add_buckets, is_single_bucket, running
+from sensorflow.operators.scan import BUCKET, add_buckets, is_single_bucket, running, spread
 
 JUMP_THRESHOLD = 10.0
 RISE_INTERVAL_S = 10
@@ -154,7 +154,7 @@ def _with_blocks(rows: DataFrame, interval: int) -> DataFrame:
     def before(column: str, rows_back: int) -> Column:
         return F.lag(column, rows_back).over(order)
 
-    lagged = rows.select("*", before("timestamp", 1).alias("_t1"), before("timestamp", 2).alias("_t2"),
+    lagged = spread(rows, "id", BUCKET).select("*", before("timestamp", 1).alias("_t1"), before("timestamp", 2).alias("_t2"),
                          *(before("temperature", back).alias(f"_v{back}") for back in (1, 2, 3)))
     fell, due = F.col("_v2") < F.col("_v3"), F.col("_t1") >= F.col("_t2") + interval
     cancelled = fell & ~due & (F.col("_v1") < F.col("_v2"))
@@ -183,6 +183,7 @@ def rising_alerts(df: DataFrame, interval: int = RISE_INTERVAL_S, key: str = "id
     ends = rows.groupBy("id").agg(F.max("seq").alias("seq")).select(
         "id", "seq", F.lit(END_OF_INPUT).alias("timestamp"), F.lit(float("-inf")).alias("temperature"))
     blocks = _with_blocks(add_buckets(rows.unionByName(ends), "seq", rows_per_bucket=rows_per_bucket), interval)
-    return (blocks.repartition("id", "_block").sortWithinPartitions("id", "_block", "seq", "timestamp")
+    dealt = blocks.repartition("id", "_block") if is_single_bucket(blocks) else spread(blocks, "id", "_block")
+    return (dealt.sortWithinPartitions("id", "_block", "seq", "timestamp")
             .select("id", "_block", "timestamp", "temperature", "_last", "_armed_at")
             .mapInArrow(_rising_partition(interval), RISING_SCHEMA))

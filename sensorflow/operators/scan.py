@@ -41,6 +41,9 @@ def _agg(kind: str, value: Column) -> Column:
     return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind](value)
 
 
+# Rows that one task of a scan sorts, about; larger inputs get more tasks, not larger ones.
+ROWS_PER_TASK = 1_000_000
+
 ROWS_PER_BUCKET_CONF = "sensorflow.scan.rowsPerBucket"
 
 
@@ -70,10 +73,11 @@ def add_buckets(df: DataFrame, order_key: Column | str, *, rows_per_bucket: int
     out = Bucketizer(splits=splits, inputCol="_order_key", outputCol=bucket,
                      handleInvalid="keep").transform(keyed)
     return out.withColumn(bucket, F.col(bucket).cast("int").alias(
-        bucket, metadata={BUCKETS_META: len(splits) - 1})).drop("_order_key")
+        bucket, metadata={BUCKETS_META: len(splits) - 1, ROWS_META: n})).drop("_order_key")
 
 
 BUCKETS_META = "scan_buckets"
+ROWS_META = "scan_rows"
 
 
 def _single_bucket(df: DataFrame, bucket: str) -> DataFrame:
@@ -85,6 +89,15 @@ def is_single_bucket(df: DataFrame, bucket: str = BUCKET) -> bool:
     return df.schema[bucket].metadata.get(BUCKETS_META) == 1
 
 
+def spread(df: DataFrame, *keys: str, bucket: str = BUCKET) -> DataFrame:
+    """Deal rows with a ``bucket`` over tasks by ``keys``.  The number of tasks grows with the
+    rows, so that what a task sorts does not."""
+    if is_single_bucket(df, bucket):
+        return df
+    tasks = math.ceil(df.schema[bucket].metadata.get(ROWS_META, 0) / ROWS_PER_TASK)
+    return df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def lexicographic_key(major: str, minor: str, minor_max: int) -> Column:
     """A double that never decreases in ``(major, minor)`` order, for bucketing rows
     sorted by two columns: ``major + minor / (minor_max + 1)``."""
@@ -128,7 +141,7 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
           for name, (kind, _) in aggs.items()])
     if carry_broadcast is None:
         carry_broadcast = not keys  # one row per bucket: bounded by max_buckets
-    joined = df.join(F.broadcast(carry) if carry_broadcast else carry, on=part, how="left")
+    joined = spread(df, *part, bucket=bucket).join(F.broadcast(carry) if carry_broadcast else carry, on=part, how="left")
     local = Window.partitionBy(*part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1 if exclusive else 0)
     out = joined
@@ -167,6 +180,7 @@ def previous_rows(df: DataFrame, *, keys: Sequence[str], order: Sequence[str],
         for i in range(1, k + 1):
             out = out.withColumn(f"{prefix}{i}", F.lag(row, i).over(asc))
         return out
+    df = spread(df, *part, bucket=bucket)
     desc = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
     tail = (df.select(*part, row.alias("_row"), F.row_number().over(desc).alias("_rk"))
             .where(F.col("_rk") <= k))
