@@ -26,6 +26,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET = "_bucket"
 
@@ -42,7 +43,7 @@ def _agg(kind: str, value: Column) -> Column:
 
 
 # Rows that one task of a scan sorts, about; larger inputs get more tasks, not larger ones.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 250_000
 
 ROWS_PER_BUCKET_CONF = "sensorflow.scan.rowsPerBucket"
 
@@ -78,6 +79,7 @@ def add_buckets(df: DataFrame, order_key: Column | str, *, rows_per_bucket: int
 
 BUCKETS_META = "scan_buckets"
 ROWS_META = "scan_rows"
+DEALT_META = "scan_dealt_by"
 
 
 def _single_bucket(df: DataFrame, bucket: str) -> DataFrame:
@@ -91,11 +93,13 @@ def is_single_bucket(df: DataFrame, bucket: str = BUCKET) -> bool:
 
 def spread(df: DataFrame, *keys: str, bucket: str = BUCKET) -> DataFrame:
     """Deal rows with a ``bucket`` over tasks by ``keys``.  The number of tasks grows with the
-    rows, so that what a task sorts does not."""
-    if is_single_bucket(df, bucket):
+    rows, so that what a task sorts does not.  Rows already dealt by ``keys`` stay where they are."""
+    known = df.schema[bucket].metadata
+    if is_single_bucket(df, bucket) or known.get(DEALT_META) == list(keys):
         return df
-    tasks = math.ceil(df.schema[bucket].metadata.get(ROWS_META, 0) / ROWS_PER_TASK)
-    return df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    tasks = math.ceil(known.get(ROWS_META, 0) / ROWS_PER_TASK)
+    dealt = df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    return dealt.withMetadata(bucket, {**known, DEALT_META: list(keys)})
 
 
 def lexicographic_key(major: str, minor: str, minor_max: int) -> Column:
@@ -131,7 +135,10 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
                 loc = loc.cast(sum_cast)
             out = out.withColumn(name, loc)
         return out
-    partials = df.groupBy(*part).agg(
+    dealt = spread(df, *part, bucket=bucket)
+    # Spark sorts rows to find the least or largest struct, so that is left to the smaller tasks
+    structs = any(isinstance(field.dataType, StructType) for field in df.select(*[value for _, value in aggs.values()]).schema)
+    partials = (dealt if structs else df).groupBy(*part).agg(
         *[_agg(kind, value).alias(f"_p_{name}") for name, (kind, value) in aggs.items()])
     prior = Window.orderBy(bucket) if not keys else Window.partitionBy(*keys).orderBy(bucket)
     prior = prior.rowsBetween(Window.unboundedPreceding, -1)
@@ -141,13 +148,13 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
           for name, (kind, _) in aggs.items()])
     if carry_broadcast is None:
         carry_broadcast = not keys  # one row per bucket: bounded by max_buckets
-    joined = spread(df, *part, bucket=bucket).join(F.broadcast(carry) if carry_broadcast else carry, on=part, how="left")
     local = Window.partitionBy(*part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1 if exclusive else 0)
-    out = joined
-    for name, (kind, value) in aggs.items():
-        loc = _agg(kind, value).over(local)
-        car = F.col(f"_c_{name}")
+    # the window comes before the join, which can use its order: rows are sorted once
+    scanned = dealt.select("*", *[_agg(kind, value).over(local).alias(f"_l_{name}") for name, (kind, value) in aggs.items()])
+    out = scanned.join(F.broadcast(carry) if carry_broadcast else carry, on=part, how="left")
+    for name, (kind, _) in aggs.items():
+        loc, car = F.col(f"_l_{name}"), F.col(f"_c_{name}")
         if kind == "count":
             combined = F.coalesce(car, F.lit(0)) + loc
         elif kind == "sum":
@@ -159,7 +166,7 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
         else:
             combined = F.least(car, loc)
         out = out.withColumn(name, combined)
-    return out.drop(*[f"_c_{name}" for name in aggs])
+    return out.drop(*[f"_{half}_{name}" for name in aggs for half in "lc"])
 
 
 def previous_rows(df: DataFrame, *, keys: Sequence[str], order: Sequence[str],

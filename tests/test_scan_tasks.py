@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from sensorflow.operators import scan
+from sensorflow.operators import rolling, scan
 
 
 def test_larger_scans_get_more_tasks(spark, monkeypatch):
@@ -14,3 +14,24 @@ def test_larger_scans_get_more_tasks(spark, monkeypatch):
     assert summed.rdd.getNumPartitions() >= 40 and previous.rdd.getNumPartitions() >= 40
     assert summed.where("n <> floor(seq / 50) + 1").count() == 0
     assert previous.where("NOT (_prev1.seq <=> IF(seq < 50, NULL, seq - 50))").count() == 0
+
+
+def _dealt_first(df):
+    """True when rows are dealt over tasks by number, and not sorted or grouped before."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Final Plan")[-1].splitlines()
+    for leaf in (i for i, line in enumerate(plan) if " Range " in line):
+        above = next(i for i in range(leaf, -1, -1) if "Exchange " in plan[i])
+        if "REPARTITION_BY_NUM" not in plan[above] or any("Sort" in line or "Aggregate" in line for line in plan[above + 1:leaf]):
+            return False
+    return True
+
+
+def _readings(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_BUCKET", 500)
+    return spark.range(4000).selectExpr("id AS seq", "concat('s', id % 50) AS id", "10 * id AS timestamp", "1.0D AS temperature")
+
+
+def test_rows_are_not_sorted_before_they_are_dealt(spark, monkeypatch):
+    summed = rolling.rolling_sum(_readings(spark, monkeypatch))
+    assert _dealt_first(summed)
+    assert summed.where("timestamp <> 10 * (seq % 50) OR temperature_sum <> floor(seq / 50) + 1").count() == 0
