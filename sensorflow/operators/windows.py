@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.operators.scan import add_buckets, lexicographic_key, previous_rows, running
+from sensorflow.operators.scan import BUCKET, add_buckets, lexicographic_key, previous_rows, running, spread
 
 
 def event_time(df: DataFrame, seconds: str = "timestamp", out: str = "ts") -> DataFrame:
@@ -114,16 +114,14 @@ def _with_mean(sums: DataFrame) -> DataFrame:
 
 
 def _distinct_times(df: DataFrame, key: str, ts: str, value: str | None) -> DataFrame:
-    """One row per (key, event time): many readings of a sensor share a time."""
+    """One row per (key, event time), with ``_prev``: the key's time before it.  Many readings of
+    a sensor share a time."""
     aggs = [F.count(F.lit(1)).alias("_n")]
     if value:
         aggs += [F.min(value).alias("_min"), F.max(value).alias("_max")]
-    return df.where(F.col(ts).isNotNull()).groupBy(key, ts).agg(*aggs)
-
-
-def _with_previous_time(points: DataFrame, key: str, ts: str) -> DataFrame:
-    rows = add_buckets(points, ts)
-    return running(rows, keys=[key], order=[ts], exclusive=True, aggs={"_prev": ("max", F.col(ts))})
+    rows = add_buckets(df.where(F.col(ts).isNotNull()), ts)
+    points = spread(rows, key, BUCKET).groupBy(key, ts, BUCKET).agg(*aggs)
+    return running(points, keys=[key], order=[ts], exclusive=True, aggs={"_prev": ("max", F.col(ts))})
 
 
 def sessions(df: DataFrame, gap_s: int = 60, key: str = "id", ts: str = "timestamp",
@@ -136,7 +134,7 @@ def sessions(df: DataFrame, gap_s: int = 60, key: str = "id", ts: str = "timesta
     step from the previous time exceeds the gap, and each row's session is the latest
     start at or before it (a running maximum).
     """
-    points = _with_previous_time(_distinct_times(df, key, ts, value), key, ts)
+    points = _distinct_times(df, key, ts, value)
     starts = points.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") > gap_s), F.col(ts)))
     labelled = running(starts.drop("_prev"), keys=[key], order=[ts],
@@ -155,7 +153,7 @@ def sessions(df: DataFrame, gap_s: int = 60, key: str = "id", ts: str = "timesta
 def silent_gaps(df: DataFrame, gap_s: int = 1800, key: str = "id", ts: str = "timestamp") -> DataFrame:
     """Stretches of more than ``gap_s`` seconds between neighbouring distinct event times
     of a sensor: ``(id, gap_start, gap_end, gap_s)``."""
-    points = _with_previous_time(_distinct_times(df, key, ts, None), key, ts)
+    points = _distinct_times(df, key, ts, None)
     return (points.where(F.col(ts) - F.col("_prev") > gap_s)
             .select(key, F.col("_prev").alias("gap_start"), F.col(ts).alias("gap_end"),
                     (F.col(ts) - F.col("_prev")).alias("gap_s")))
@@ -188,6 +186,6 @@ def over_rows(df: DataFrame, preceding: int = 2, key: str = "id", ts: str = "tim
 def longest_gap(df: DataFrame, key: str = "id", ts: str = "timestamp") -> DataFrame:
     """Longest step in seconds between neighbouring event times of a sensor: 0 when all its
     readings share one time, null when only one reading has a time."""
-    points = _with_previous_time(_distinct_times(df, key, ts, None), key, ts)
+    points = _distinct_times(df, key, ts, None)
     longest = F.max(F.col(ts) - F.col("_prev"))
     return points.groupBy(key).agg(F.coalesce(longest, F.when(F.sum("_n") > 1, F.lit(0))).alias("longest_gap_s"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from sensorflow.operators import rolling, scan
+from sensorflow.operators import rolling, scan, windows
 
 
 def test_larger_scans_get_more_tasks(spark, monkeypatch):
@@ -35,3 +35,11 @@ def test_rows_are_not_sorted_before_they_are_dealt(spark, monkeypatch):
     summed = rolling.rolling_sum(_readings(spark, monkeypatch))
     assert _dealt_first(summed)
     assert summed.where("timestamp <> 10 * (seq % 50) OR temperature_sum <> floor(seq / 50) + 1").count() == 0
+
+
+def test_sessions_group_times_in_tasks_that_grow_in_number(spark, monkeypatch):
+    readings = _readings(spark, monkeypatch)
+    assert _dealt_first(windows.silent_gaps(readings, 400))
+    assert windows.silent_gaps(readings, 400).where("gap_s = 500").count() == 3950
+    found = windows.sessions(readings.union(readings), 500)
+    assert sorted(row["cnt"] for row in found.collect()) == [160] * 50
