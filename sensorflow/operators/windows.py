@@ -139,10 +139,12 @@ def sessions(df: DataFrame, gap_s: int = 60, key: str = "id", ts: str = "timesta
         "_start", F.when(F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") > gap_s), F.col(ts)))
     labelled = running(starts.drop("_prev"), keys=[key], order=[ts],
                        aggs={"_session": ("max", F.col("_start"))})
-    aggs = [F.sum("_n").alias("cnt")]
+    merged = {"_last": (F.max, ts), "cnt": (F.sum, "_n")}
     if value:
-        aggs += [F.min("_min").alias("min_temp"), F.max("_max").alias("max_temp")]
-    out = labelled.groupBy(key, "_session").agg(F.max(ts).alias("_last"), *aggs)
+        merged |= {"min_temp": (F.min, "_min"), "max_temp": (F.max, "_max")}
+    # most sessions are short, so there can be nearly as many as readings: they are dealt like readings
+    parts = labelled.groupBy(key, BUCKET, "_session").agg(*[merge(column).alias(name) for name, (merge, column) in merged.items()])
+    out = spread(parts, key, "_session").groupBy(key, "_session").agg(*[merge(name).alias(name) for name, (merge, _) in merged.items()])
     cols = [key, F.timestamp_seconds("_session").alias("session_start"),
             F.timestamp_seconds(F.col("_last") + gap_s).alias("session_end"), "cnt"]
     if value:

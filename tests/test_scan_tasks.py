@@ -43,3 +43,10 @@ def test_sessions_group_times_in_tasks_that_grow_in_number(spark, monkeypatch):
     assert windows.silent_gaps(readings, 400).where("gap_s = 500").count() == 3950
     found = windows.sessions(readings.union(readings), 500)
     assert sorted(row["cnt"] for row in found.collect()) == [160] * 50
+
+
+def test_more_sessions_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
+    found = windows.sessions(_readings(spark, monkeypatch), 400)  # each reading is a session of its own
+    assert found.rdd.getNumPartitions() >= 40
+    assert found.where("cnt = 1 AND min_temp = 1").count() == 4000
