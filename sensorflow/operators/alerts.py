@@ -4,20 +4,23 @@ control gate that lets a sensor's readings through while it is open.
 Jump alerts and the gate are prefix scans in arrival order (previous reading, largest
 deadline so far), computed by the two-level scan so that hot sensors split over tasks.
 The rising alert is a state machine with a timer; it walks a sensor's rows in order,
-without materialising them in memory.  Large inputs are cut into blocks where the timer's
-state does not depend on what came before, so that a hot sensor splits over tasks too.
+without materialising them in memory.  In large inputs each bucket is walked by itself, from
+where the timer's state does not depend on what came before, so that a hot sensor splits over
+tasks too.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorflow.operators.scan import BUCKET, add_buckets, is_single_bucket, running, spread
+from sensorflow.operators.scan import BUCKET, add_buckets, is_single_bucket, running, spread, tasks_for
 
 JUMP_THRESHOLD = 10.0
 RISE_INTERVAL_S = 10
@@ -110,59 +113,120 @@ class RisingState:
         self.last = v
 
 
+class UnknownTimer:
+    """What is known of a sensor's timer while its state before some reading is not: it may be
+    unset, or armed at some time from ``low`` to ``high``."""
+
+    __slots__ = ("unset", "low", "high")
+
+    def __init__(self) -> None:
+        self.unset, self.low, self.high = True, -math.inf, math.inf
+
+    def step(self, t: int, v: float, last: float | None, interval: int) -> bool:
+        """Take the reading at time ``t`` that follows ``last`` (None: not known).  False if the
+        reading changes no timer, whichever is set."""
+        oldest = t - interval + 1  # timers armed before are due
+        rises, falls = last is None or v >= last, last is None or not v >= last
+        if not self.unset and self.low >= oldest and not falls:
+            return False
+        due, waits = self.low <= self.high and self.low < oldest, self.low <= self.high and self.high >= oldest
+        armed = due and v >= 0.0 or self.unset and rises
+        unset = due and not v >= 0.0 or (waits or self.unset) and falls
+        low, high = (max(self.low, oldest), self.high) if waits and rises else (math.inf, -math.inf)
+        self.unset, self.low, self.high = unset, min(low, t) if armed else low, max(high, t) if armed else high
+        return True
+
+    def known(self) -> bool:
+        return self.low > self.high if self.unset else self.low == self.high
+
+
+_WALKED = ("id STRING, bucket INT, place BIGINT, timestamp BIGINT, temperature DOUBLE, last DOUBLE, "
+           "known BOOLEAN, armed_at BIGINT, fired_at BIGINT")
+_ARROW_WALKED = pa.schema([
+    ("id", pa.string()), ("bucket", pa.int32()), ("place", pa.int64()), ("timestamp", pa.int64()), ("temperature", pa.float64()),
+    ("last", pa.float64()), ("known", pa.bool_()), ("armed_at", pa.int64()), ("fired_at", pa.int64())])
 _ARROW_RISING = pa.schema([("id", pa.string()), ("armed_at", pa.int64()), ("fired_at", pa.int64())])
-END_OF_INPUT = (1 << 63) - 1
 
 
-def _rising_partition(interval: int):
-    """Walk rows sorted by sensor, block and arrival; a block's first row brings its state."""
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
+
+
+def _walk_buckets(interval: int):
+    """Walk rows sorted by sensor, bucket and arrival.  Gives the alerts from where a bucket's
+    state is known, the readings before that which may change a timer, and the state at its end."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, state = None, RisingState()
+        now, state, timer, last, place, fired = None, None, UnknownTimer(), None, 0, []
+
+        def end() -> tuple:
+            return (*now, place, None, None, last, state is not None, state and state.armed_at, None)
+
         for batch in batches:
-            out_id, out_fired = [], []
-            for key, number, t, v, last, armed_at in zip(*(column.to_pylist() for column in batch.columns)):
-                if (key, number) != block:
-                    block, state = (key, number), RisingState()
-                    if number >= 0:
-                        state.last = last
-                        if armed_at is not None:
-                            state.armed_at, state.due = armed_at, armed_at + interval
-                state.step(t, v, interval, out_fired)
-                if len(out_fired) > len(out_id):
-                    out_id.append(key)
-            if out_id:
-                armed, fired = zip(*out_fired)
-                yield pa.RecordBatch.from_arrays([pa.array(out_id, pa.string()), pa.array(armed, pa.int64()),
-                                                  pa.array(fired, pa.int64())], schema=_ARROW_RISING)
+            out = []
+            for key, bucket, t, v in zip(*(column.to_pylist() for column in batch.columns)):
+                if now != (key, bucket):
+                    if now:
+                        out.append(end())
+                    now, last, place = (key, bucket), None, 0
+                    state, timer = None if bucket else RisingState(), UnknownTimer()  # all sensors start in bucket 0
+                if state:
+                    state.step(t, v, interval, fired)
+                    if fired:
+                        out.append((key, bucket, None, None, None, None, None, *fired.pop()))
+                else:
+                    if timer.step(t, v, last, interval):
+                        out.append((key, bucket, place, t, v, last, None, None, None))
+                        place += 1
+                    if timer.known():
+                        state = RisingState()
+                        if not timer.unset:
+                            state.armed_at, state.due = timer.low, timer.low + interval
+                        state.last = v
+                last = v
+            if out:
+                yield _batch(out, _ARROW_WALKED)
+        if now:
+            yield _batch([end()], _ARROW_WALKED)
     return run
 
 
-def _with_blocks(rows: DataFrame, interval: int) -> DataFrame:
-    """Add ``_block``, and the state ``_last`` and ``_armed_at`` before a row where it is known.
-
-    A lower reading cancels the timer, or fires it and arms one at its own time.  If the
-    next reading is lower again and comes before that one is due, no timer is left; if it is
-    not lower and comes when that one is due, the timer is armed at its time.  Either way
-    the state is known whatever came before.  A sensor's first such row in each bucket
-    starts a block.  Block -1 starts with the sensor's first reading.
-    """
-    if is_single_bucket(rows):
-        return rows.select("*", F.lit(-1).alias("_block"), F.lit(None).cast("double").alias("_last"),
-                           F.lit(None).cast("long").alias("_armed_at"))
-    order = Window.partitionBy("id", BUCKET).orderBy("seq", "timestamp")
+def _join_buckets(interval: int):
+    """Carry each sensor's state from bucket to bucket, through the readings whose state was not
+    known; timers pending at a sensor's end fire."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, state = None, RisingState()
+        for batch in batches:
+            found = batch.column("fired_at").is_valid()
+            yield batch.filter(found).select(_ARROW_RISING.names).cast(_ARROW_RISING)
+            out, fired = [], []
+            rest = batch.filter(pc.invert(found)).select(["id", "timestamp", "temperature", "last", "known", "armed_at"])
+            for key, t, v, last, known, armed_at in zip(*(column.to_pylist() for column in rest.columns)):
+                if now != (key,):
+                    if now and state.due is not None:
+                        out.append((*now, state.armed_at, state.due))
+                    now, state = (key,), RisingState()
+                if last is not None:
+                    state.last = last
+                if t is not None:
+                    state.step(t, v, interval, fired)
+                    if fired:
+                        out.append((key, *fired.pop()))
+                elif known:
+                    state.armed_at, state.due = armed_at, None if armed_at is None else armed_at + interval
+            if out:
+                yield _batch(out, _ARROW_RISING)
+        if now and state.due is not None:
+            yield _batch([(*now, state.armed_at, state.due)], _ARROW_RISING)
+    return run
 
-    def before(column: str, rows_back: int) -> Column:
-        return F.lag(column, rows_back).over(order)
 
-    lagged = spread(rows, "id", BUCKET).select("*", before("timestamp", 1).alias("_t1"), before("timestamp", 2).alias("_t2"),
-                         *(before("temperature", back).alias(f"_v{back}") for back in (1, 2, 3)))
-    fell, due = F.col("_v2") < F.col("_v3"), F.col("_t1") >= F.col("_t2") + interval
-    cancelled = fell & ~due & (F.col("_v1") < F.col("_v2"))
-    armed = fell & due & (F.col("_v1") >= F.col("_v2")) & (F.col("_v1") >= 0) & ~F.isnan("_v1")
-    known = lagged.select("id", "seq", "timestamp", "temperature", BUCKET, F.col("_v1").alias("_last"),
-                          F.when(armed, F.col("_t1")).alias("_armed_at"), (cancelled | armed).alias("_known"))
-    return running(known, keys=["id"], order=["seq", "timestamp"],
-                   aggs={"_block": ("max", F.when(F.col("_known"), F.col(BUCKET)))}).fillna(-1, ["_block"])
+def _with_blocks(rows: DataFrame, interval: int) -> DataFrame:
+    """Walk each bucket by itself.  What later buckets may need is in a sensor's ``_block`` -1;
+    alerts that are certain already are in blocks of their own and need not meet there."""
+    dealt = rows.repartition("id") if is_single_bucket(rows) else spread(rows, "id", BUCKET)
+    walked = (dealt.sortWithinPartitions("id", BUCKET, "seq", "timestamp")
+              .select("id", BUCKET, "timestamp", "temperature").mapInArrow(_walk_buckets(interval), _WALKED))
+    return walked.withColumn("_block", F.when(F.col("fired_at").isNotNull(), F.col("bucket")).otherwise(-1))
 
 
 def rising_alerts(df: DataFrame, interval: int = RISE_INTERVAL_S, key: str = "id",
@@ -174,16 +238,13 @@ def rising_alerts(df: DataFrame, interval: int = RISE_INTERVAL_S, key: str = "id
     time ``t`` a timer due at or before ``t`` fires first (and resets ``last``); then a
     reading not below ``last`` arms a timer due ``t + interval`` if none is set, and a
     lower one cancels it; then ``last`` becomes the reading.  Timers pending at the end
-    fire.  Each task walks blocks of a key's rows in order, holding one state at a time.
-    Only a key whose temperature hardly ever falls stays in one block.
+    fire.  Each task walks a key's rows of some buckets in order, holding one state at a time.
+    The few rows of a bucket whose state depends on earlier buckets are walked afterwards.
     """
-    rows = (df.where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
-            .select(F.col(key).alias("id"), F.col(seq).alias("seq"), "timestamp", "temperature"))
-    # a last row per key, later than any timer, fires the one still pending
-    ends = rows.groupBy("id").agg(F.max("seq").alias("seq")).select(
-        "id", "seq", F.lit(END_OF_INPUT).alias("timestamp"), F.lit(float("-inf")).alias("temperature"))
-    blocks = _with_blocks(add_buckets(rows.unionByName(ends), "seq", rows_per_bucket=rows_per_bucket), interval)
-    dealt = blocks.repartition("id", "_block") if is_single_bucket(blocks) else spread(blocks, "id", "_block")
-    return (dealt.sortWithinPartitions("id", "_block", "seq", "timestamp")
-            .select("id", "_block", "timestamp", "temperature", "_last", "_armed_at")
-            .mapInArrow(_rising_partition(interval), RISING_SCHEMA))
+    rows = add_buckets(df.where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
+                       .select(F.col(key).alias("id"), F.col(seq).alias("seq"), "timestamp", "temperature"),
+                       "seq", rows_per_bucket=rows_per_bucket)
+    blocks = _with_blocks(rows, interval)
+    dealt = blocks.repartition("id", "_block") if is_single_bucket(rows) else blocks.repartition(tasks_for(rows), "id", "_block")
+    return (dealt.sortWithinPartitions("id", "_block", "bucket", "place").drop("_block")
+            .mapInArrow(_join_buckets(interval), RISING_SCHEMA))

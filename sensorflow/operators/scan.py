@@ -91,14 +91,19 @@ def is_single_bucket(df: DataFrame, bucket: str = BUCKET) -> bool:
     return df.schema[bucket].metadata.get(BUCKETS_META) == 1
 
 
+def tasks_for(df: DataFrame, rows: int | None = None) -> int:
+    """How many tasks should sort or group ``rows`` rows (default: those :func:`add_buckets` counted)."""
+    rows = df.schema[BUCKET].metadata.get(ROWS_META, 0) if rows is None else rows
+    return max(math.ceil(rows / ROWS_PER_TASK), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame, *keys: str, bucket: str = BUCKET) -> DataFrame:
     """Deal rows with a ``bucket`` over tasks by ``keys``.  The number of tasks grows with the
     rows, so that what a task sorts does not.  Rows already dealt by ``keys`` stay where they are."""
     known = df.schema[bucket].metadata
     if is_single_bucket(df, bucket) or known.get(DEALT_META) == list(keys):
         return df
-    tasks = math.ceil(known.get(ROWS_META, 0) / ROWS_PER_TASK)
-    dealt = df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    dealt = df.repartition(tasks_for(df, known.get(ROWS_META, 0)), *keys)
     return dealt.withMetadata(bucket, {**known, DEALT_META: list(keys)})
 
 

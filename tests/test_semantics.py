@@ -102,6 +102,16 @@ def test_rising_alert_splits_a_hot_sensor(spark, step):
     assert max(sizes) < 400
 
 
+def test_rising_alert_splits_a_sensor_that_repeats_its_values(spark):
+    """Made-up readings that never fall twice in a row, or for a long time not at all."""
+    for name, value in (("repeats", lambda seq: 20.0 + seq // 3 % 2), ("stuck", lambda seq: 20.0 if seq < 3900 else 19.0)):
+        rows = [(seq, name, seq // 8, value(seq)) for seq in range(4000)]
+        df = spark.createDataFrame(rows, "seq long, id string, timestamp long, temperature double")
+        assert sorted(map(tuple, alerts.rising_alerts(df, 10, rows_per_bucket=400).collect())) == rising_by_hand(rows)
+        blocks = alerts._with_blocks(alerts.add_buckets(df, "seq", rows_per_bucket=400), 10)
+        assert max(row["count"] for row in blocks.groupBy("_block").count().collect()) < 600
+
+
 def test_jump_alert_forms(spark):
     df = one_key(spark, [(i, v) for i, v in enumerate([20.0, 30.0, 41.0, 25.0])])
     cols = ("previous", "current")
