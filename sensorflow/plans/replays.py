@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import alerts, lateness
 from sensorflow.operators.routing import filter_id
+from sensorflow.operators.scan import tasks_for
 from sensorflow.session import scratch_path
 from sensorflow.sinks.files import stream_csv
 from sensorflow.sources.topic import read_topic_folder
@@ -19,10 +20,17 @@ from sensorflow.streaming.sinks import run_to_end, start
 from sensorflow.streaming.spans import GatedReadings, LateWindows, Log, RisingAlerts, gate_input
 
 
-def require_same(result: DataFrame, expected: DataFrame, what: str) -> None:
-    """Raise unless both have the same rows, each as often."""
+def differences(result: DataFrame, expected: DataFrame, rows: int = 0) -> DataFrame:
+    """Rows that one has more often than the other.  ``rows``: about how many both have at most;
+    more rows are compared in more tasks."""
     signed = result.withColumn("_n", F.lit(1)).union(expected.select(*result.columns).withColumn("_n", F.lit(-1)))
-    if differing := signed.groupBy(*result.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").count():
+    dealt = signed.repartition(tasks_for(signed, rows), *result.columns)  # first, so that no task groups more
+    return dealt.groupBy(*result.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+
+
+def require_same(result: DataFrame, expected: DataFrame, what: str, rows: int = 0) -> None:
+    """Raise unless both have the same rows, each as often."""
+    if differing := differences(result, expected, rows).count():
         raise ValueError(f"{differing} {what} differ between the stream and the batch job")
 
 
@@ -33,7 +41,8 @@ def late_data_windows(readings: DataFrame, stored: DataFrame) -> DataFrame:
     run_to_end(start(readings, windows.handle, f"{folder}/checkpoint"))
     windows.finish()
     result = windows.result()
-    require_same(result.where("cnt > 0").drop("expired"), lateness.late_window_counts(lateness.classify(stored)), "windows")
+    require_same(result.where("cnt > 0").drop("expired"), lateness.late_window_counts(lateness.classify(stored)), "windows",
+                 2 * stored.count())
     return result
 
 
@@ -42,7 +51,7 @@ def rising_alerts(readings: DataFrame, stored: DataFrame) -> DataFrame:
     folder = scratch_path(stored.sparkSession, "rising_alerts")
     rising = RisingAlerts(stored.sparkSession, folder)
     run_to_end(start(readings, rising.handle, f"{folder}/checkpoint"))
-    require_same(rising.result(), alerts.rising_alerts(stored), "alerts")
+    require_same(rising.result(), alerts.rising_alerts(stored), "alerts", 2 * stored.count())
     return rising.result()
 
 
@@ -51,7 +60,7 @@ def gated_readings(readings: DataFrame, controls: DataFrame, stored: DataFrame,
     folder = scratch_path(stored.sparkSession, "gated_readings")
     gate = GatedReadings(stored.sparkSession, folder)
     run_to_end(start(gate_input(readings, controls), gate.handle, f"{folder}/checkpoint"))
-    require_same(gate.result(), alerts.control_gate(stored, stored_controls), "readings")
+    require_same(gate.result(), alerts.control_gate(stored, stored_controls), "readings", 2 * stored.count())
     return gate.result()
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.alerts import RISE_INTERVAL_S, RisingState, control_gate
 from sensorflow.operators.lateness import DELAY_S, LATENESS_S, WINDOW_S, window_bounds
+from sensorflow.operators.scan import tasks_for
 from sensorflow.streaming.sinks import BATCH, write_batch
 
 ROWS_PER_SPAN = 1 << 20
@@ -256,7 +257,9 @@ class GatedReadings:
         if since is not None and number:
             known = self.readings.read(number - 1).where((F.col("seq") > since) & (F.col("timestamp") * 1000 < latest))
             again = control_gate(known.join(late.select("id").distinct(), "id", "left_semi"), late)
-            passing = passing.unionByName(again.join(self.passed.read(number - 1).where(F.col("seq") > since), "seq", "left_anti"))
+            passed = self.passed.read(number - 1).where(F.col("seq") > since)
+            tasks = tasks_for(passed, passed.count())
+            passing = passing.unionByName(again.repartition(tasks, "seq").join(passed.repartition(tasks, "seq"), "seq", "left_anti"))
         self.passed.add(passing, number)
 
     def result(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from sensorflow.operators import rolling, scan, windows
+from sensorflow.plans import replays
 
 
 def test_larger_scans_get_more_tasks(spark, monkeypatch):
@@ -50,3 +51,11 @@ def test_more_sessions_get_more_tasks(spark, monkeypatch):
     found = windows.sessions(_readings(spark, monkeypatch), 400)  # each reading is a session of its own
     assert found.rdd.getNumPartitions() >= 40
     assert found.where("cnt = 1 AND min_temp = 1").count() == 4000
+
+
+def test_more_rows_are_compared_in_more_tasks(spark, monkeypatch):
+    readings = _readings(spark, monkeypatch)
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
+    found = replays.differences(readings, readings.where("seq <> 7"), 8000)
+    assert found.rdd.getNumPartitions() >= 80
+    assert [(row["seq"], row["_n"]) for row in found.collect()] == [(7, 1)]
