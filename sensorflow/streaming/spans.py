@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators.alerts import RISE_INTERVAL_S, RisingState, control_gate
 from sensorflow.operators.lateness import DELAY_S, LATENESS_S, WINDOW_S, window_bounds
 from sensorflow.operators.scan import tasks_for
-from sensorflow.streaming.sinks import BATCH, write_batch
+from sensorflow.streaming.sinks import BATCH, latest_per_key, write_batch
 
 ROWS_PER_SPAN = 1 << 20
 READING = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
@@ -48,7 +48,7 @@ class Log:
 def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
     """What the last batch to write each key wrote for it."""
     last = rows.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
-    return rows.join(last, [*keys, BATCH], "left_semi")
+    return rows.join(F.broadcast(last) if keys == ["span"] else last, [*keys, BATCH], "left_semi")  # spans are few
 
 
 class Spans:
@@ -115,37 +115,46 @@ class LateWindows:
             F.max("peak").alias("peak"), F.max(F.when(F.col(BATCH) < number, F.col("peak"))).alias("old_peak"), F.max(BATCH).alias("last"))
         carried = spans.select("span", "last", F.max("peak").over(earlier).alias("before"), F.max("old_peak").over(earlier).alias("old"))
         changed = carried.where((F.col("last") == number) | ~F.col("before").eqNullSafe(F.col("old"))).select("span", "before")
-        low, high = changed.agg(F.min("span"), F.max("span")).first()
-        rows = self.rows.read(number).where(F.col("span").between(low, high)).join(changed, "span")
+        low, high, many = changed.agg(F.min("span"), F.max("span"), F.count("span")).first()
+        tasks = tasks_for(changed, many * ROWS_PER_SPAN)
+        start, end = window_bounds(F.col("timestamp"), self.window_s)
+        rows = self.rows.read(number).where(F.col("span").between(low, high)).join(F.broadcast(changed), "span")
         within = Window.partitionBy("span").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
         watermark = (F.greatest("before", F.max("timestamp").over(within)) - self.delay_s) * 1000
-        start, end = window_bounds(F.col("timestamp"), self.window_s)
-        gone = F.coalesce(watermark >= end - 1 + self.lateness_s * 1000, F.lit(False))
-        judged = rows.select("span", "seq", "id", "timestamp", "temperature", start.alias("start_ms"), end.alias("end_ms"), gone.alias("gone"))
-        self.counts.add(judged.groupBy("span", "id", "start_ms", "end_ms").agg(
-            F.count(F.when(~F.col("gone"), 1)).alias("cnt"), F.count(F.when(F.col("gone"), 1)).alias("expired")), number)
+        judged = rows.repartition(tasks, "span").withColumn("gone", watermark >= end - 1 + self.lateness_s * 1000)
         self.expired.add(judged.where("gone").select("span", "seq", "id", "timestamp", "temperature"), number)
+        # all readings count, less those found expired: only the watermark needs them in order
+        window = ["span", "id", start.alias("start_ms"), end.alias("end_ms")]
+        tally = rows.select(*window, F.lit(1).alias("cnt"), F.lit(0).alias("expired")).union(
+            self.expired.of(number).select(*window, F.lit(-1), F.lit(1)))
+        self.counts.add(tally.repartition(tasks, "span").groupBy("span", "id", "start_ms", "end_ms").agg(
+            F.sum("cnt").alias("cnt"), F.sum("expired").alias("expired")), number)
+
+    def _by_window(self, rows: DataFrame) -> DataFrame:
+        """Deal rows by sensor and window, over tasks that grow in number with the readings."""
+        return rows.repartition(tasks_for(rows, self.rows.read().count()), "id", "start_ms")
 
     def _emit(self, number: int) -> None:
         """Emit the windows that the watermark has passed, if their counts are new."""
         peak, old_peak = self.peaks.read(number).agg(F.max("peak"), F.max(F.when(F.col(BATCH) < number, F.col("peak")))).first()
         if peak is None:
             return
-        touched = self.counts.of(number).select("id", "start_ms").distinct()
         waited = -(1 << 62) if old_peak is None else (old_peak - self.delay_s) * 1000
-        first = touched.agg(F.min("start_ms")).first()[0]
+        first = self.counts.of(number).agg(F.min("start_ms")).first()[0]
         low = min(waited - self.window_s * 1000, waited if first is None else first)
         counts = newest(self.counts.read(number).where(F.col("start_ms") >= low), ["span"])
-        asked = counts.where(F.col("end_ms") - 1 > waited).select("id", "start_ms").union(touched).distinct()
         due = F.lit(number % 2 == 1) | (F.col("end_ms") - 1 <= (peak - self.delay_s) * 1000)
-        totals = counts.where(due).join(asked, ["id", "start_ms"], "left_semi").groupBy("id", "start_ms", "end_ms").agg(
-            F.sum("cnt").alias("cnt"), F.sum("expired").alias("expired"))
-        known = newest(self.emitted.read(number - 1).where(F.col("start_ms") >= low), ["id", "start_ms"])
-        self.emitted.add(totals.join(known, ["id", "start_ms", "cnt", "expired"], "left_anti"), number)
+        asked = (F.col("end_ms") - 1 > waited) | (F.col(BATCH) == number)
+        totals = self._by_window(counts.where(due)).groupBy("id", "start_ms", "end_ms").agg(
+            F.sum("cnt").alias("cnt"), F.sum("expired").alias("expired"), F.max(asked).alias("asked")).where("asked").drop("asked")
+        known = latest_per_key(self._by_window(self.emitted.read(number - 1).where(F.col("start_ms") >= low)), ["id", "start_ms"])
+        same = known.select("id", "start_ms", F.struct("cnt", "expired").alias("known"))
+        self.emitted.add(totals.join(same, ["id", "start_ms"], "left").where(
+            ~F.struct("cnt", "expired").eqNullSafe(F.col("known"))).drop("known"), number)
 
     def result(self) -> DataFrame:
         """The last emission of every window: id, start_ms, end_ms, cnt and expired."""
-        return newest(self.emitted.read(), ["id", "start_ms"]).select("id", "start_ms", "end_ms", "cnt", "expired")
+        return latest_per_key(self._by_window(self.emitted.read()), ["id", "start_ms"]).select("id", "start_ms", "end_ms", "cnt", "expired")
 
     def expired_readings(self) -> DataFrame:
         """The readings that came after their window's allowed lateness."""

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import rolling, scan, windows
 from sensorflow.plans import replays
+from sensorflow.streaming.spans import LateWindows
 
 
 def test_larger_scans_get_more_tasks(spark, monkeypatch):
@@ -59,3 +60,13 @@ def test_more_rows_are_compared_in_more_tasks(spark, monkeypatch):
     found = replays.differences(readings, readings.where("seq <> 7"), 8000)
     assert found.rdd.getNumPartitions() >= 80
     assert [(row["seq"], row["_n"]) for row in found.collect()] == [(7, 1)]
+
+
+def test_more_late_windows_get_more_tasks(spark, monkeypatch, scratch):
+    readings = _readings(spark, monkeypatch)
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
+    late = LateWindows(spark, scratch, seqs_per_span=500)
+    late.handle(readings, 0)
+    late.finish()
+    assert late.result().rdd.getNumPartitions() >= 40
+    assert late.result().where("cnt = 1 AND expired = 0").count() == 4000
