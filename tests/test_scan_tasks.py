@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import rolling, scan, windows
 from sensorflow.plans import replays
-from sensorflow.streaming.spans import LateWindows
+from sensorflow.streaming import spans
 
 
 def test_larger_scans_get_more_tasks(spark, monkeypatch):
@@ -65,7 +65,8 @@ def test_more_rows_are_compared_in_more_tasks(spark, monkeypatch):
 def test_more_late_windows_get_more_tasks(spark, monkeypatch, scratch):
     readings = _readings(spark, monkeypatch)
     monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
-    late = LateWindows(spark, scratch, seqs_per_span=500)
+    monkeypatch.setattr(spans, "ROWS_PER_SPAN", 500)
+    late = spans.LateWindows(spark, scratch, seqs_per_span=500)
     late.handle(readings, 0)
     late.finish()
     assert late.result().rdd.getNumPartitions() >= 40
