@@ -249,7 +249,9 @@ def mean_temperature_agg(spark: SparkSession, folder: str) -> DataFrame:
     name = register_aggregate(spark, "mean_temperature", MEAN, T.DoubleType())
     df = readings(spark, folder)
     partials(df, ["id"], "temperature", MEAN).createOrReplaceTempView("temperature_partials")
-    result = spark.sql(f"SELECT id, {name}(temperature) AS mean_temp FROM temperature_partials GROUP BY id")
+    path = scratch_path(spark, "mean_temperature_agg")  # the means are checked and returned, but worked out once
+    spark.sql(f"SELECT id, {name}(temperature) AS mean_temp FROM temperature_partials GROUP BY id").write.parquet(path)
+    result = spark.read.schema("id STRING, mean_temp DOUBLE").parquet(path)
     mean, built_in = F.col("mean_temp"), F.col("built_in")
     same = mean.eqNullSafe(built_in) | F.coalesce(F.abs(mean - built_in) <= 1e-9 * F.greatest(F.lit(1.0), F.abs(built_in)), F.lit(False))
     expected = df.groupBy(F.col("id").alias("other")).agg(F.avg("temperature").alias("built_in"))

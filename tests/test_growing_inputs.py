@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from sensorflow.functions.udfs import MEAN, Aggregate, partials, register_aggregate
 from sensorflow.plans import replays
+from sensorflow.plans.readings import mean_temperature_agg
 from sensorflow.sinks.console import print_stream, print_table
 from sensorflow.sinks.files import UpdatingResultError, stream_csv
 from sensorflow.streaming.jobs import stream_table
@@ -85,6 +86,28 @@ def test_an_aggregate_of_ones_own(spark):
     assert dict(map(tuple, spark.sql(f"SELECT id, {name}(t) FROM spans_ GROUP BY id").collect())) == {"a": 6.0, "b": None}
 
 
+def test_a_task_folds_the_rows_of_many_batches_at_once(spark):
+    folds = Aggregate(create=lambda: 0, add=lambda acc, x: acc + 1, merge=lambda a, b: a + b, result=float)
+    df = spark.range(0, 45_000, 1, 1).selectExpr("nullif(id % 3, 2) AS id", "CAST(id AS double) AS t")
+    name = register_aggregate(spark, "folds", folds, T.DoubleType())
+    partials(df, ["id"], "t", folds).createOrReplaceTempView("folds_")
+    assert dict(map(tuple, spark.sql(f"SELECT id, {name}(t) FROM folds_ GROUP BY id").collect())) == {0: 1.0, 1: 1.0, None: 1.0}
+
+
+def test_large_integers_keep_their_digits_beside_batches_with_nulls(spark):
+    top = Aggregate(create=lambda: 0, add=lambda acc, x: max([acc, *map(int, x)]), merge=max, result=lambda acc: acc)
+    big = (1 << 60) + 1
+    df = spark.range(0, 25_000, 1, 1).selectExpr("'a' AS id", f"CASE WHEN id < 9000 THEN {big} WHEN id < 15000 THEN 1 END AS n")
+    name = register_aggregate(spark, "top_", top, T.LongType())
+    partials(df, ["id"], "n", top).createOrReplaceTempView("tops_")
+    assert spark.sql(f"SELECT {name}(n) FROM tops_ GROUP BY id").first()[0] == big
+
+
+def test_means_are_worked_out_once(spark, data_dir):
+    plan = mean_temperature_agg(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan  # the means that were checked are read again
+
+
 def test_console_output(spark, data_dir, scratch, capfd):
     print_table(spark.createDataFrame([("sensor_1", 20.5)], "id string, temperature double"), "readings")
     query = print_stream(stream_table(spark, f"{data_dir}/sf0.001", "readings").select("id").where("id = 'sensor_1'"), "live")
