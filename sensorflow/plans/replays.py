@@ -51,7 +51,7 @@ def rising_alerts(readings: DataFrame, stored: DataFrame) -> DataFrame:
     folder = scratch_path(stored.sparkSession, "rising_alerts")
     rising = RisingAlerts(stored.sparkSession, folder)
     run_to_end(start(readings, rising.handle, f"{folder}/checkpoint"))
-    require_same(rising.result(), alerts.rising_alerts(stored), "alerts", 2 * stored.count())
+    require_same(rising.result(), alerts.rising_alerts(stored), "alerts", 2 * rising.at_most())
     return rising.result()
 
 

@@ -201,27 +201,35 @@ class RisingAlerts:
     """The rising-temperature alert, with each sensor's timer kept between batches.
 
     A sensor that gets readings before others it has sent already goes back to its state at the
-    end of the span before them, and its alerts from there on are replaced.
+    end of the span before them, and its alerts from there on are replaced.  Where each sensor of a
+    micro-batch starts is worked out once and kept, so that one small table joins the readings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: int = RISE_INTERVAL_S, seqs_per_span: int | None = None) -> None:
         self.interval, self.spans = interval, Spans(spark, f"{folder}/spans", seqs_per_span)
         self.rows = Log(spark, f"{folder}/rows", f"span BIGINT, {READING}")
+        self.starts = Log(spark, f"{folder}/starts", "id STRING, since BIGINT, last DOUBLE, armed_at BIGINT")
         self.states = Log(spark, f"{folder}/states", STATE)
 
     def handle(self, batch: DataFrame, number: int) -> None:
         valid = batch.where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
         self.rows.add(valid.select(self.spans.of(valid, number), "seq", "id", "timestamp", "temperature"), number)
         since = self.rows.of(number).groupBy("id").agg(F.min("span").alias("since"))
-        first = since.agg(F.min("since")).first()[0]
+        known = newest(self.states.read(number - 1).select("id", "span", "last", "armed_at", BATCH), ["id", "span"])
+        before = F.max_by(F.struct("last", "armed_at"), F.when(F.col("span") < F.col("since"), F.col("span")))
+        self.starts.add(since.join(known, "id", "left").groupBy("id", "since").agg(before.alias("state")).select("id", "since", "state.*"), number)
+        starts = self.starts.of(number).drop(BATCH)
+        first = starts.agg(F.min("since")).first()[0]
         if first is None:
             return
-        before = newest(self.states.read(number - 1).select("id", "span", "last", "armed_at", BATCH), ["id", "span"]).join(
-            since, "id").where("span < since").groupBy("id").agg(F.max_by(F.struct("last", "armed_at"), "span").alias("state"))
-        rows = self.rows.read(number).where(F.col("span") >= first).join(since, "id").where("span >= since").join(before, "id", "left")
-        # the joins are by id, and Spark leaves out a shuffle that repeats theirs, even where it then reads a sensor in several tasks
+        rows = self.rows.read(number).where(F.col("span") >= first).join(starts, "id").where("span >= since")
+        # the join is by id, and Spark leaves out a shuffle that repeats its own, even where it then reads a sensor in several tasks
         self.states.add(rows.repartition("id", "since").sortWithinPartitions("id", "seq").select(
-            "id", "span", "timestamp", "temperature", "state.last", "state.armed_at").mapInArrow(_walk(self.interval), STATE), number)
+            "id", "span", "timestamp", "temperature", "last", "armed_at").mapInArrow(_walk(self.interval), STATE), number)
+
+    def at_most(self) -> int:
+        """No fewer than the alerts of ``result``, counted without putting them together."""
+        return self.states.read().agg(F.sum(F.size("alerts") + 1)).first()[0] or 0
 
     def result(self) -> DataFrame:
         """All alerts (id, armed_at, fired_at), those of timers still set at the end included."""

@@ -77,6 +77,23 @@ def test_rising_alerts(spark, scratch, readings, order):
     assert rising.result().count() > 20
 
 
+def test_readings_meet_one_table_of_starts(spark, scratch, readings):
+    rising, plans = RisingAlerts(spark, scratch, seqs_per_span=400), []
+    add = rising.states.add
+    rising.states.add = lambda rows, batch: (plans.append(rows._jdf.queryExecution().optimizedPlan().toString()), add(rows, batch))
+    for number, batch in enumerate(deliveries(readings, 3, (2, 0, 1))):
+        rising.handle(batch, number)
+    assert [plan.count("Join") for plan in plans] == [1] * 4
+    assert rising.result().count() <= rising.at_most()
+
+
+def test_readings_without_a_sensor_start_nothing(spark, scratch):
+    rising = RisingAlerts(spark, scratch)
+    rising.handle(spark.createDataFrame([(1, None, 0, 20.0), (2, "a", 0, 20.0), (2, "a", 0, 20.0)], READINGS), 0)
+    rising.handle(spark.createDataFrame([(3, None, 20, 20.0), (4, "a", 20, None), (5, "a", None, 1.0)], READINGS), 1)
+    assert rows(rising.result()) == [("a", 0, 10)]
+
+
 def test_a_sensor_is_walked_in_one_task(spark, scratch):
     """Joins that turn into broadcasts while they run leave a sensor's rows where they were read."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
