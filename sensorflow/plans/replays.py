@@ -42,7 +42,7 @@ def late_data_windows(readings: DataFrame, stored: DataFrame) -> DataFrame:
     windows.finish()
     result = windows.result()
     require_same(result.where("cnt > 0").drop("expired"), lateness.late_window_counts(lateness.classify(stored)), "windows",
-                 2 * stored.count())
+                 2 * windows.readings())
     return result
 
 

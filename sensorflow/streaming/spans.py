@@ -74,31 +74,41 @@ class Spans:
         return width
 
 
+def by_window(rows: DataFrame, readings: int) -> DataFrame:
+    """Deal rows by sensor and window, over tasks that grow in number with the readings."""
+    return rows.repartition(tasks_for(rows, readings), "id", "start_ms")
+
+
 class LateWindows:
     """Counts per sensor and window that late readings update, with expired readings apart.
 
     One watermark serves all sensors: the largest event time before a row, less a delay.  A
     window is emitted once the watermark has passed its end, and again whenever a batch changes
     its counts.  ``finish`` emits the windows that are still open when the input ends.
+
+    A reading is counted once, with the batch that brings it.  Only which readings have expired
+    can change later, so only that is worked out again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window_s: int = WINDOW_S, delay_s: int = DELAY_S,
                  lateness_s: int = LATENESS_S, seqs_per_span: int | None = None) -> None:
         self.window_s, self.delay_s, self.lateness_s = window_s, delay_s, lateness_s
         self.spans = Spans(spark, f"{folder}/spans", seqs_per_span)
-        counts = "id STRING, start_ms BIGINT, end_ms BIGINT, cnt BIGINT, expired BIGINT"
+        window = "id STRING, start_ms BIGINT, end_ms BIGINT, cnt BIGINT"
         self.rows = Log(spark, f"{folder}/rows", f"span BIGINT, {READING}")
-        self.peaks = Log(spark, f"{folder}/peaks", "span BIGINT, peak BIGINT")
-        self.counts = Log(spark, f"{folder}/counts", f"span BIGINT, {counts}")
+        self.peaks = Log(spark, f"{folder}/peaks", "span BIGINT, peak BIGINT, readings BIGINT")
+        self.counts = Log(spark, f"{folder}/counts", window)
         self.expired = Log(spark, f"{folder}/expired", f"span BIGINT, {READING}")
-        self.emitted = Log(spark, f"{folder}/emitted", counts)
+        self.emitted = Log(spark, f"{folder}/emitted", f"{window}, expired BIGINT")
 
     def handle(self, batch: DataFrame, number: int) -> None:
         """Take in one micro-batch of readings.  Even numbers are batches, odd ones ends of input."""
         number *= 2
         timed = batch.where(F.col("timestamp").isNotNull())
         self.rows.add(timed.select(self.spans.of(timed, number), "seq", "id", "timestamp", "temperature"), number)
-        self.peaks.add(self.rows.of(number).groupBy("span").agg(F.max("timestamp").alias("peak")), number)
+        self.peaks.add(self.rows.of(number).groupBy("span").agg(
+            F.max("timestamp").alias("peak"), F.count("timestamp").alias("readings")), number)
+        self._count(number)
         self._judge(number)
         self._emit(number)
 
@@ -108,6 +118,24 @@ class LateWindows:
         if last is not None:
             self._emit(last + 1 - last % 2)
 
+    def readings(self) -> int:
+        """How many readings have come in."""
+        return self.peaks.read().agg(F.sum("readings")).first()[0] or 0
+
+    def _count(self, number: int) -> None:
+        """Count the new readings of each window, expired or not."""
+        new = self.peaks.of(number).agg(F.sum("readings")).first()[0] or 0
+        start, end = window_bounds(F.col("timestamp"), self.window_s)
+        windows = self.rows.of(number).select("id", start.alias("start_ms"), end.alias("end_ms"))
+        self.counts.add(by_window(windows, new).groupBy("id", "start_ms", "end_ms").agg(F.count(F.lit(1)).alias("cnt")), number)
+
+    def _counted(self, upto: int) -> DataFrame:
+        """Rows that add up to the counts of each window, with the batch that each comes from."""
+        start, end = window_bounds(F.col("timestamp"), self.window_s)
+        expired = newest(self.expired.read(upto), ["span"]).select(
+            "id", start.alias("start_ms"), end.alias("end_ms"), F.lit(-1).alias("cnt"), F.lit(1).alias("expired"), BATCH)
+        return self.counts.read(upto).select("id", "start_ms", "end_ms", "cnt", F.lit(0).alias("expired"), BATCH).union(expired)
+
     def _judge(self, number: int) -> None:
         """Judge the readings of all spans that have new rows or a new watermark before them."""
         earlier = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)  # a row per span
@@ -117,44 +145,35 @@ class LateWindows:
         changed = carried.where((F.col("last") == number) | ~F.col("before").eqNullSafe(F.col("old"))).select("span", "before")
         low, high, many = changed.agg(F.min("span"), F.max("span"), F.count("span")).first()
         tasks = tasks_for(changed, many * ROWS_PER_SPAN)
-        start, end = window_bounds(F.col("timestamp"), self.window_s)
+        _, end = window_bounds(F.col("timestamp"), self.window_s)
         rows = self.rows.read(number).where(F.col("span").between(low, high)).join(F.broadcast(changed), "span")
         within = Window.partitionBy("span").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
         watermark = (F.greatest("before", F.max("timestamp").over(within)) - self.delay_s) * 1000
         judged = rows.repartition(tasks, "span").withColumn("gone", watermark >= end - 1 + self.lateness_s * 1000)
         self.expired.add(judged.where("gone").select("span", "seq", "id", "timestamp", "temperature"), number)
-        # all readings count, less those found expired: only the watermark needs them in order
-        window = ["span", "id", start.alias("start_ms"), end.alias("end_ms")]
-        tally = rows.select(*window, F.lit(1).alias("cnt"), F.lit(0).alias("expired")).union(
-            self.expired.of(number).select(*window, F.lit(-1), F.lit(1)))
-        self.counts.add(tally.repartition(tasks, "span").groupBy("span", "id", "start_ms", "end_ms").agg(
-            F.sum("cnt").alias("cnt"), F.sum("expired").alias("expired")), number)
-
-    def _by_window(self, rows: DataFrame) -> DataFrame:
-        """Deal rows by sensor and window, over tasks that grow in number with the readings."""
-        return rows.repartition(tasks_for(rows, self.rows.read().count()), "id", "start_ms")
 
     def _emit(self, number: int) -> None:
         """Emit the windows that the watermark has passed, if their counts are new."""
-        peak, old_peak = self.peaks.read(number).agg(F.max("peak"), F.max(F.when(F.col(BATCH) < number, F.col("peak")))).first()
+        peak, old_peak, readings = self.peaks.read(number).agg(
+            F.max("peak"), F.max(F.when(F.col(BATCH) < number, F.col("peak"))), F.sum("readings")).first()
         if peak is None:
             return
         waited = -(1 << 62) if old_peak is None else (old_peak - self.delay_s) * 1000
-        first = self.counts.of(number).agg(F.min("start_ms")).first()[0]
+        first = self._counted(number).where(F.col(BATCH) == number).agg(F.min("start_ms")).first()[0]
         low = min(waited - self.window_s * 1000, waited if first is None else first)
-        counts = newest(self.counts.read(number).where(F.col("start_ms") >= low), ["span"])
+        counts = self._counted(number).where(F.col("start_ms") >= low)
         due = F.lit(number % 2 == 1) | (F.col("end_ms") - 1 <= (peak - self.delay_s) * 1000)
         asked = (F.col("end_ms") - 1 > waited) | (F.col(BATCH) == number)
-        totals = self._by_window(counts.where(due)).groupBy("id", "start_ms", "end_ms").agg(
+        totals = by_window(counts.where(due), readings).groupBy("id", "start_ms", "end_ms").agg(
             F.sum("cnt").alias("cnt"), F.sum("expired").alias("expired"), F.max(asked).alias("asked")).where("asked").drop("asked")
-        known = latest_per_key(self._by_window(self.emitted.read(number - 1).where(F.col("start_ms") >= low)), ["id", "start_ms"])
+        known = latest_per_key(by_window(self.emitted.read(number - 1).where(F.col("start_ms") >= low), readings), ["id", "start_ms"])
         same = known.select("id", "start_ms", F.struct("cnt", "expired").alias("known"))
         self.emitted.add(totals.join(same, ["id", "start_ms"], "left").where(
             ~F.struct("cnt", "expired").eqNullSafe(F.col("known"))).drop("known"), number)
 
     def result(self) -> DataFrame:
         """The last emission of every window: id, start_ms, end_ms, cnt and expired."""
-        return latest_per_key(self._by_window(self.emitted.read()), ["id", "start_ms"]).select("id", "start_ms", "end_ms", "cnt", "expired")
+        return latest_per_key(by_window(self.emitted.read(), self.readings()), ["id", "start_ms"]).select("id", "start_ms", "end_ms", "cnt", "expired")
 
     def expired_readings(self) -> DataFrame:
         """The readings that came after their window's allowed lateness."""

@@ -55,6 +55,16 @@ def test_late_windows(spark, scratch, readings, order):
     assert windows.expired_readings().count() > 5
     emissions = windows.emitted.read().groupBy("id", "start_ms").count()
     assert emissions.where("count > 1").count() > 5  # late rows emit their window again
+    counted = windows.counts.read().agg(F.sum("cnt")).first()[0]
+    assert counted == windows.readings() == readings.where("timestamp is not null").count()  # each reading once
+
+
+def test_repeated_readings_and_those_without_a_sensor_count(spark, scratch):
+    windows = LateWindows(spark, scratch)
+    windows.handle(spark.createDataFrame([(5, None, 3, 0.0), (5, None, 3, 0.0), (6, "", 4, 0.0), (7, "", None, 0.0)], READINGS), 0)
+    windows.handle(spark.createDataFrame([(1, None, 5, 0.0), (2, "a", 75, 0.0)], READINGS), 1)
+    windows.finish()
+    assert rows(windows.result()) == [("", 0, 10000, 0, 1), ("a", 70000, 80000, 1, 0), (None, 0, 10000, 1, 2)]
 
 
 def test_late_windows_by_hand(spark, scratch):
